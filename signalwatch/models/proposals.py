@@ -1,0 +1,128 @@
+"""The shape of one boosted tree: proposed on a shard, then settled by sums over all shards."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+import numpy as np
+
+BINS = 64
+_LEAST_GAIN = 1e-6
+
+
+class Penalty(NamedTuple):
+    """Ridge penalty on leaf values, and the least curvature that a leaf may rest on."""
+
+    l2: float
+    least_weight: float
+
+    def step(self, sums: np.ndarray) -> np.ndarray:
+        """The Newton step for sums of gradient (``sums[0]``) and curvature (``sums[1]``)."""
+        return -sums[0] / (sums[1] + self.l2)
+
+    def gain(self, left: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """The fall in loss from splitting ``left`` off ``total``; 0 if a side is too light."""
+        right = total - left
+        gain = total[0] * self.step(total) - left[0] * self.step(left) - right[0] * self.step(right)
+        return gain * (np.minimum(left[1], right[1]) >= self.least_weight)
+
+
+@dataclass
+class Tree:
+    """One tree in the stored layout. Children always come after their parent."""
+
+    left_child: list[int] = field(default_factory=list)
+    right_child: list[int] = field(default_factory=list)
+    split_feature: list[int] = field(default_factory=list)
+    split_cut: list[float] = field(default_factory=list)
+    leaf_value: list[float] = field(default_factory=list)
+
+    def add(self, feature: int = -1, cut: float = 0.0, value: float = 0.0) -> int:
+        self.left_child.append(-1)
+        self.right_child.append(-1)
+        self.split_feature.append(int(feature))
+        self.split_cut.append(float(cut))
+        self.leaf_value.append(float(value))
+        return len(self.leaf_value) - 1
+
+
+class Binned(NamedTuple):
+    """Inputs as quantile bins: a value is below ``edges[f, b]`` if its bin is at most ``b``."""
+
+    bins: np.ndarray
+    edges: np.ndarray
+
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> Binned:
+        bins = np.zeros(matrix.shape, np.uint8)
+        edges = np.full((matrix.shape[1], BINS), np.finfo(np.float64).max)
+        ranks = np.linspace(0, len(matrix), BINS + 1)[1:-1]
+        for feature, column in enumerate(matrix.T.astype(np.float64, order="C")):
+            values, counts = np.unique(column, return_counts=True)
+            if len(values) > 1:
+                nearest = np.interp(ranks, np.cumsum(counts[:-1]), np.arange(len(values) - 1))
+                gaps = np.unique(nearest.round().astype(int))
+                edges[feature, : len(gaps)] = (values[gaps] + values[gaps + 1]) / 2
+                bins[:, feature] = np.searchsorted(edges[feature], column, side="right")
+        return cls(bins, edges)
+
+
+def propose(
+    binned: Binned, slopes: np.ndarray, features: np.ndarray, max_depth: int, penalty: Penalty
+) -> Tree:
+    """Grow a tree greedily. ``slopes`` has each row's gradient and curvature, 0 if it sits out."""
+    tree = Tree()
+    cells = binned.bins[:, features] + (np.arange(len(features)) * BINS).astype(np.int32)
+    cells = np.ascontiguousarray(cells)
+
+    def sums_up_to_bin(rows: np.ndarray) -> np.ndarray:
+        hit = cells[rows].astype(np.intp).ravel()
+        sums = [np.bincount(hit, s[rows].repeat(len(features)), len(features) * BINS) for s in slopes]
+        return np.reshape(sums, (2, -1, BINS)).cumsum(axis=2)
+
+    def grow(rows: np.ndarray, below: np.ndarray | None, depth: int) -> int:
+        total = slopes[:, rows].sum(axis=1)
+        if below is None or len(rows) < 2 or total[1] < 2 * penalty.least_weight:
+            return tree.add(value=penalty.step(total))
+        gains = penalty.gain(below, total[:, None, None])
+        place, last_bin = divmod(int(gains.argmax()), BINS)
+        if gains[place, last_bin] <= _LEAST_GAIN:
+            return tree.add(value=penalty.step(total))
+        feature = features[place]
+        goes_left = binned.bins[rows, feature] <= last_bin
+        sides, sums = (rows[goes_left], rows[~goes_left]), [None, None]
+        if depth + 1 < max_depth:
+            smaller = int(len(sides[1]) < len(sides[0]))
+            sums[smaller] = sums_up_to_bin(sides[smaller])
+            sums[1 - smaller] = below - sums[smaller]
+        node = tree.add(feature, binned.edges[feature, last_bin])
+        tree.left_child[node] = grow(sides[0], sums[0], depth + 1)
+        tree.right_child[node] = grow(sides[1], sums[1], depth + 1)
+        return node
+
+    taking_part = np.flatnonzero(slopes[0])
+    grow(taking_part, sums_up_to_bin(taking_part), 0)
+    return tree
+
+
+def settle(proposal: Tree, leaf_sums: np.ndarray, rate: float, penalty: Penalty) -> Tree:
+    """Keep the proposed splits that all epochs bear out, and give the leaves their values."""
+    sums = leaf_sums.copy()
+    for node in reversed(range(sums.shape[1])):
+        if proposal.left_child[node] >= 0:
+            sums[:, node] = sums[:, proposal.left_child[node]] + sums[:, proposal.right_child[node]]
+    holds = penalty.gain(sums[:, proposal.left_child] * (np.array(proposal.left_child) >= 0), sums)
+    values = rate * penalty.step(sums)
+    tree = Tree()
+
+    def copy(source: int) -> int:
+        if proposal.left_child[source] < 0 or holds[source] <= _LEAST_GAIN:
+            return tree.add(value=values[source])
+        node = tree.add(proposal.split_feature[source], proposal.split_cut[source])
+        tree.left_child[node] = copy(proposal.left_child[source])
+        tree.right_child[node] = copy(proposal.right_child[source])
+        return node
+
+    copy(0)
+    return tree
