@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from signalwatch.functions.text import formulas
+
 # Speed of light in m/s, and the frequency in Hz and wavelength in m of the L1 carrier.
 SPEED_OF_LIGHT = 299792458
 L1_FREQUENCY = 1575420000
 L1_WAVELENGTH = SPEED_OF_LIGHT / L1_FREQUENCY
 
 
-def formulas(**sql: str) -> dict[str, Column]:
-    """Named SQL expressions as columns."""
-    return {name: F.expr(text) for name, text in sql.items()}
-
-
 def correlator_shape() -> dict[str, Column]:
     """How distorted the correlation peak is. A counterfeit on top of a real signal skews it.
 

@@ -13,10 +13,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+from signalwatch.defaults import SEED, WINDOW_EPOCHS
 from signalwatch.models.recurrent import LATENT, RecurrentAutoencoder, Tensors
 from signalwatch.models.shards import Shards
-from signalwatch.operators.splits import SEED
-from signalwatch.operators.windows import WINDOW_EPOCHS
 
 _WINDOWS_PER_CHUNK = 128
 _ADAM_DECAYS = (0.9, 0.999)
@@ -158,7 +157,8 @@ class RecurrentFit:
             state = {name: total / np.float32(windows) for name, total in weighted.items()}
             steps = taken / windows
         model = RecurrentAutoencoder({name: stacked[0] for name, stacked in state.items()})
-        return model, [*losses, PassLoss.from_sums(self.passes, shards.summarize(_error_sums, model))]
+        losses.append(PassLoss.from_sums(self.passes, shards.summarize(_error_sums, model)))
+        return model, losses
 
     def _train(self, shard: WindowShard, progress: tuple[Tensors, float, int]) -> tuple:
         """Measure the last pass's result, then train on. Sums are weighted by the windows."""
@@ -168,13 +168,15 @@ class RecurrentFit:
         sums = _error_sums(shard, model) if done else 0
         random = np.random.default_rng([self.seed, done, shard.number])
         first_decay, second_decay = _ADAM_DECAYS
-        for batch in window_batches(shard.epochs, random.permutation(shard.fitting), self.batch_size):
+        shuffled = random.permutation(shard.fitting)
+        for batch in window_batches(shard.epochs, shuffled, self.batch_size):
             steps += 1
             rate = self.learning_rate / (1 - first_decay**steps)
             for name, gradient in model.gradients(batch, self.dropout, random).items():
                 weights, trend, power = state[name]
                 trend += (1 - first_decay) * (gradient - trend)
                 power += (1 - second_decay) * (gradient * gradient - power)
-                weights -= rate * trend / (np.sqrt(power / (1 - second_decay**steps)) + _ADAM_EPSILON)
+                usual_size = np.sqrt(power / (1 - second_decay**steps))
+                weights -= rate * trend / (usual_size + _ADAM_EPSILON)
         windows = len(shard.fitting)
         return windows, {name: windows * s for name, s in state.items()}, windows * steps, sums

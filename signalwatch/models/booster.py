@@ -9,14 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalwatch.models.isolation import ISOLATION_SCORE
+from signalwatch.columns import ISOLATION_SCORE
 from signalwatch.models.shards import as_matrix
-from signalwatch.models.trees import MAX_BROADCAST_NODES, TREE_SCHEMA, Trees, node_values
+from signalwatch.models.trees import MAX_BROADCAST_NODES, Trees, node_values
 from signalwatch.runtime import ship_package
 from signalwatch.sources.tables import small_table
 
-BOOSTER_SCHEMA = f"{TREE_SCHEMA}, leaf_value array<double>"
-
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.maximum(margin, -700)))
@@ -113,7 +111,7 @@ def _changes(
 ) -> np.ndarray:
     """The absolute change in probability per row and replaced input.
 
-    Replacing an input matters only where it turns a row off its path. Just those detours are walked,
+    Replacing an input matters only where it turns a row off its path. Only such detours are walked,
     which costs about as much as three scorings rather than one per input.
     """
     count, width = matrix.shape

@@ -13,16 +13,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalwatch.columns import ISOLATION_SCORE
 from signalwatch.models.booster import Booster
-from signalwatch.models.isolation import ISOLATION_SCORE, IsolationForest
+from signalwatch.models.forest import IsolationForest
 from signalwatch.models.sequence import SequenceModel, network_table, read_network
 from signalwatch.operators.blending import blend
 from signalwatch.operators.cleaning import clean
-from signalwatch.operators.features import epoch_features, feature_vectors
+from signalwatch.operators.features import aligned, epoch_vectors
 from signalwatch.operators.scaling import Scaler
 from signalwatch.runtime import concurrently, materialize
 from signalwatch.sources.runs import Run, latest_run, publish
-from signalwatch.sources.tables import small_table
+from signalwatch.sources.tables import read_table, small_table
 
 CONFIG_SCHEMA = (
     "bundle_name string, threshold double, lstm_thresh double, feat_cols array<string>, "
@@ -52,6 +53,11 @@ class StoredDetector:
         if not all(0 < scale < math.inf for scale in self.scaler.scales):
             raise ValueError("the scaler's scales must be positive and finite")
 
+    @classmethod
+    def in_tables(cls, spark: SparkSession, folder: str) -> StoredDetector:
+        """The detector that lies in a folder as loose tables named ``saved_<part>``."""
+        return cls(lambda part: read_table(spark, folder, f"saved_{part}"))
+
     def forest(self) -> IsolationForest:
         forest = IsolationForest(self._table("forest"), len(self.features))
         forest.check()
@@ -83,20 +89,21 @@ class Detector:
     def features(self) -> tuple[str, ...]:
         return self.sequence_model.scaler.names
 
-    def classify(self, epochs: DataFrame) -> DataFrame:
-        """Pack epoch features in the saved order, and add ``iso_score`` and ``probability``."""
-        return self.booster.score(self.forest.score(feature_vectors(epochs, self.features)))
+    def classify(self, vectors: DataFrame) -> DataFrame:
+        """Put epoch vectors in the saved order, and add ``iso_score`` and ``probability``."""
+        return self.booster.score(self.forest.score(aligned(vectors, self.features)))
 
     def score(self, log: DataFrame) -> DataFrame:
         """One row per epoch of a raw log, with both branches' scores and their ``confidence``."""
-        classified = materialize(self.classify(epoch_features(clean(log))))
+        classified = materialize(self.classify(epoch_vectors(clean(log))))
         return blend(materialize(self.sequence_model.score(classified)))
 
     def write(self, run: Run) -> None:
         """Add the four tables to a run."""
         sequence, scaler = self.sequence_model, self.sequence_model.scaler
         inputs = (self.features, (*self.features, ISOLATION_SCORE))
-        config = (self.name, self.threshold, sequence.alarm_level, *inputs, scaler.means, scaler.scales)
+        levels = (self.threshold, sequence.alarm_level)
+        config = (self.name, *levels, *inputs, scaler.means, scaler.scales)
         run.write_all(
             {
                 "config": small_table(run.spark, [config], CONFIG_SCHEMA),

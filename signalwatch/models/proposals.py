@@ -9,6 +9,7 @@ import numpy as np
 
 BINS = 64
 _LEAST_GAIN = 1e-6
+_ROWS_PER_CHUNK = 256
 
 
 class Penalty(NamedTuple):
@@ -54,12 +55,13 @@ class Binned(NamedTuple):
     edges: np.ndarray
 
     @classmethod
-    def of(cls, matrix: np.ndarray) -> Binned:
+    def of(cls, matrix: np.ndarray, fitting: np.ndarray) -> Binned:
+        """Bin all rows by the quantiles of those marked as ``fitting``."""
         bins = np.zeros(matrix.shape, np.uint8)
         edges = np.full((matrix.shape[1], BINS), np.finfo(np.float64).max)
-        ranks = np.linspace(0, len(matrix), BINS + 1)[1:-1]
+        ranks = np.linspace(0, fitting.sum(), BINS + 1)[1:-1]
         for feature, column in enumerate(matrix.T.astype(np.float64, order="C")):
-            values, counts = np.unique(column, return_counts=True)
+            values, counts = np.unique(column[fitting], return_counts=True)
             if len(values) > 1:
                 nearest = np.interp(ranks, np.cumsum(counts[:-1]), np.arange(len(values) - 1))
                 gaps = np.unique(nearest.round().astype(int))
@@ -73,13 +75,16 @@ def propose(
 ) -> Tree:
     """Grow a tree greedily. ``slopes`` has each row's gradient and curvature, 0 if it sits out."""
     tree = Tree()
-    cells = binned.bins[:, features] + (np.arange(len(features)) * BINS).astype(np.int32)
-    cells = np.ascontiguousarray(cells)
+    bins, offsets = binned.bins.take(features, axis=1), np.arange(len(features)) * BINS
 
     def sums_up_to_bin(rows: np.ndarray) -> np.ndarray:
-        hit = cells[rows].astype(np.intp).ravel()
-        sums = [np.bincount(hit, s[rows].repeat(len(features)), len(features) * BINS) for s in slopes]
-        return np.reshape(sums, (2, -1, BINS)).cumsum(axis=2)
+        sums = np.zeros((2, len(features) * BINS))
+        for start in range(0, len(rows), _ROWS_PER_CHUNK):
+            chunk = rows[start : start + _ROWS_PER_CHUNK]
+            cells = (bins.take(chunk, axis=0) + offsets).ravel()
+            for total, values in zip(sums, slopes):
+                total += np.bincount(cells, values.take(chunk).repeat(len(features)), len(total))
+        return sums.reshape(2, -1, BINS).cumsum(axis=2)
 
     def grow(rows: np.ndarray, below: np.ndarray | None, depth: int) -> int:
         total = slopes[:, rows].sum(axis=1)

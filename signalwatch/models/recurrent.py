@@ -22,7 +22,7 @@ _Backward = Callable[[np.ndarray, Tensors], np.ndarray]
 
 @dataclass(frozen=True)
 class RecurrentAutoencoder:
-    """Matrices have one row per output. An LSTM's rows are its input, forget, cell and output gate."""
+    """Matrices have a row per output. An LSTM's are its input, forget, cell and output gates."""
 
     tensors: Tensors
 
@@ -34,7 +34,8 @@ class RecurrentAutoencoder:
             for layer in range(LAYERS):
                 inputs = width if (part, layer) == ("encoder", 0) else HIDDEN
                 columns = {"weight_ih": inputs, "weight_hh": HIDDEN, "bias_ih": 1, "bias_hh": 1}
-                shapes |= {f"{part}.{kind}_l{layer}": (4 * HIDDEN, n) for kind, n in columns.items()}
+                for kind, count in columns.items():
+                    shapes[f"{part}.{kind}_l{layer}"] = (4 * HIDDEN, count)
         dense = {"enc_fc": (LATENT, HIDDEN), "dec_fc": (HIDDEN, LATENT), "out_fc": (width, HIDDEN)}
         for name, shape in dense.items():
             shapes |= {f"{name}.weight": shape, f"{name}.bias": (shape[0], 1)}
@@ -53,7 +54,9 @@ class RecurrentAutoencoder:
         """The network's copy of an array of (window, step, feature)."""
         return self._forward(windows)[0]
 
-    def gradients(self, windows: np.ndarray, dropout: float, random: np.random.Generator) -> Tensors:
+    def gradients(
+        self, windows: np.ndarray, dropout: float, random: np.random.Generator
+    ) -> Tensors:
         """The slope of the windows' mean squared error by every tensor."""
         rebuilt, way_back = self._forward(windows, dropout, random)
         slope = np.ascontiguousarray((2 * (rebuilt - windows) / windows.size).transpose(1, 2, 0))

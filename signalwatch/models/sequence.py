@@ -1,4 +1,4 @@
-"""The sequence model: it learns genuine windows, and scores an epoch by how badly it rebuilds one."""
+"""The sequence model learns genuine windows, and scores epochs by how badly it rebuilds theirs."""
 
 from __future__ import annotations
 
@@ -9,10 +9,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalwatch.columns import EPOCH_KEY, RECEIVER
+from signalwatch.defaults import WINDOW_EPOCHS
 from signalwatch.models.autoencoders import (
     Autoencoder,
     LinearFit,
@@ -27,7 +27,7 @@ from signalwatch.models.shards import Shards, as_matrix, shard_count
 from signalwatch.operators.blocks import LEAD_IN, Blocks
 from signalwatch.operators.evaluation import alarm_level
 from signalwatch.operators.scaling import Scaler
-from signalwatch.operators.windows import WINDOW_COST, WINDOW_EPOCHS, is_held_out
+from signalwatch.operators.windows import WINDOW_COST, is_held_out
 from signalwatch.runtime import materialize, ship_package
 from signalwatch.sources.tables import small_table
 
@@ -77,7 +77,7 @@ class SequenceModel:
         return self._score(vectors, by, None)
 
     def rescore(self, vectors: DataFrame, is_new: str) -> DataFrame:
-        """:meth:`score` for just the epochs whose window holds one flagged in the column ``is_new``.
+        """:meth:`score` for just the epochs whose window holds one that is flagged in ``is_new``.
 
         The input may leave out epochs that are more than a window's length from any flagged one.
         """
@@ -196,7 +196,8 @@ def fit_sequence_model(
 def _pack(scaler: Scaler, number: int, table: pa.Table) -> WindowShard:
     table = table.sort_by([(name, "ascending") for name in (*RECEIVER, "segment", "position")])
     position, held_out = table["position"].to_numpy(), table["held_out"].to_numpy()
-    ends_window = (position >= _EARLIER) & (position // _SEGMENT_WINDOWS == table["segment"].to_numpy())
+    is_repeat = position // _SEGMENT_WINDOWS != table["segment"].to_numpy()
+    ends_window = (position >= _EARLIER) & ~is_repeat
     return WindowShard(
         number,
         _standardized(scaler, table).astype(np.float32),

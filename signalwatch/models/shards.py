@@ -25,6 +25,7 @@ from signalwatch.runtime import ship_package
 
 _CACHE = StorageLevel.MEMORY_AND_DISK
 _WORTHWHILE_SHARDS = 8
+_TASKS_PER_CORE = 4
 _MERGE_FAN_IN = 32
 _UPDATES_PER_CHECKPOINT = 25
 
@@ -71,15 +72,17 @@ class Shards:
 
         ship_package(rows.sparkSession)
         self._context = rows.sparkSession.sparkContext
+        # The fewest tasks that keep the cluster busy, each with a bounded number of shards.
+        busy = _TASKS_PER_CORE * self._context.defaultParallelism
+        self._tasks = min(count, max(busy, count // _MERGE_FAN_IN))
         self._data = (
             rows.withColumn("shard_no", F.pmod(F.xxhash64(*by), F.lit(count)).cast("int"))
-            .repartitionById(count, "shard_no")
+            .repartitionById(self._tasks, "shard_no")
             .groupBy("shard_no")
             .applyInArrow(packed, "shard binary")
             .rdd.map(lambda row: pickle.loads(row.shard))
             .persist(_CACHE)
         )
-        self._count = count
         self._updates = 0
         self._outdated = []
 
@@ -94,10 +97,10 @@ class Shards:
         """One pass: ``work(shard, parameters)`` on every shard, merged into one result."""
         shared = self._context.broadcast(parameters)
         summaries = self._data.map(lambda shard: work(shard, shared.value))
-        if self._count <= _MERGE_FAN_IN:
+        if self._tasks <= _MERGE_FAN_IN:
             result = summaries.reduce(merge)
         else:
-            result = summaries.treeReduce(merge, math.ceil(math.log(self._count, _MERGE_FAN_IN)))
+            result = summaries.treeReduce(merge, math.ceil(math.log(self._tasks, _MERGE_FAN_IN)))
         shared.destroy()
         self._release()
         return result

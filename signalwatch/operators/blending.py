@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalwatch.columns import EPOCH_KEY, LABEL, RECEIVER
+from signalwatch.defaults import CLASSIFIER_WEIGHT
+from signalwatch.functions.text import double_sql
 from signalwatch.operators.percentiles import (
     approximate_percentiles,
     exact_percentiles,
     list_percentiles,
 )
 
-CLASSIFIER_WEIGHT = 0.7
 CLIP_FRACTIONS = (0.01, 0.99)
 
 
@@ -88,7 +89,7 @@ def fit_logistic_blend(labelled: DataFrame, tolerance: float = 1e-6) -> dict[str
     ]
 
     def loss_and_step(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        margin = " + ".join(f"double('{weight}') * {x}" for weight, x in zip(weights, inputs))
+        margin = " + ".join(f"{double_sql(weight)} * {x}" for weight, x in zip(weights, inputs))
         totals = np.array(
             labelled.selectExpr("*", f"{margin} AS margin")
             .selectExpr("*", "1 / (1 + exp(-margin)) AS chance")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -56,11 +57,10 @@ class Blocks:
 
         sizes = rows.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").collect()[0]
         total, longest = (size or 0 for size in sizes)
-        block_rows = max(_block_rows(rows.sparkSession, total, row_cost), least_rows)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        self.tasks = max(cores, math.ceil(total / max(block_rows, _MIN_BLOCK_ROWS // row_cost)))
-        if longest > block_rows:
-            self._cut(block_rows, least_rows)
+        limits = _Limits.choose(rows.sparkSession, total, row_cost)
+        self.tasks = limits.tasks
+        if longest > limits.whole_group:
+            self._cut(max(limits.block, least_rows), least_rows)
 
     def window(self, *within: str | Column) -> WindowSpec:
         """The ordered window of one block, or of the subgroups ``within`` it."""
@@ -222,10 +222,23 @@ class Blocks:
         )
 
 
-def _block_rows(spark: SparkSession, total: int, row_cost: int) -> int:
-    """Rows per block: few enough to keep all cores busy, and enough to stay within the cuts."""
-    wanted = spark.conf.get(BLOCK_ROWS_SETTING, None)
-    if wanted is None:
-        even_share = total // (_BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
-        wanted = min(max(even_share, _MIN_BLOCK_ROWS // row_cost), _MAX_BLOCK_ROWS // row_cost)
-    return max(int(wanted), 2 * total // _MAX_CUTS)
+class _Limits(NamedTuple):
+    """The rows up to which a group stays whole, the rows per block, and the number of tasks."""
+
+    whole_group: int
+    block: int
+    tasks: int
+
+    @classmethod
+    def choose(cls, spark: SparkSession, total: int, row_cost: int) -> _Limits:
+        """A group is cut once it exceeds one core's share of the work, or what suits a task."""
+        cores = spark.sparkContext.defaultParallelism
+
+        def bounded(rows: int) -> int:
+            return min(max(rows, _MIN_BLOCK_ROWS // row_cost), _MAX_BLOCK_ROWS // row_cost)
+
+        whole_group, block = bounded(total // cores), bounded(total // cores // _BLOCKS_PER_CORE)
+        tasks = max(cores, math.ceil(total / block))
+        if forced := spark.conf.get(BLOCK_ROWS_SETTING, None):
+            whole_group = block = int(forced)
+        return cls(whole_group, max(block, 2 * total // _MAX_CUTS), min(tasks, _MAX_CUTS))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalwatch.columns import RECEIVER, SIGNALS
-from signalwatch.functions.signals import formulas
+from signalwatch.functions.text import formulas
 from signalwatch.operators.blocks import BLOCK, Blocks
 from signalwatch.operators.tracks import TRACK_ORDER
 

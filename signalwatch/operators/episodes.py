@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signalwatch.columns import EPOCH_KEY, LABEL, RECEIVER
 from signalwatch.operators.blending import is_flagged
-from signalwatch.operators.blocks import BLOCK, Blocks
+from signalwatch.operators.blocks import Blocks
 from signalwatch.runtime import materialize
 
 MAX_ALARM_GAP = 20
@@ -23,7 +23,8 @@ def _attack_epochs(labelled: DataFrame) -> DataFrame:
 
 def _attacks(labelled: DataFrame, *figures: str) -> DataFrame:
     extent = ("min(time) AS start_time", "max(time) AS end_time", "count(*) AS n_epochs")
-    return _attack_epochs(labelled).groupBy(*RECEIVER, "attack_no").agg(*map(F.expr, extent + figures))
+    attacks = _attack_epochs(labelled).groupBy(*RECEIVER, "attack_no")
+    return attacks.agg(*map(F.expr, extent + figures))
 
 
 def attack_ranges(labelled: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def alarm_episodes(blended: DataFrame, threshold: float, max_gap: int = MAX_ALAR
 
 
 def with_episode_start(spans: DataFrame, max_gap: int = MAX_ALARM_GAP) -> DataFrame:
-    """Chain spans of time that lie at most ``max_gap`` apart, and add the chain's ``episode_start``.
+    """Chain spans of time at most ``max_gap`` apart, and add their chain's ``episode_start``.
 
     Within a receiver no two spans may share their ``start_time``, nor their ``end_time``.
     """

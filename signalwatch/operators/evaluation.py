@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalwatch.columns import LABEL
+from signalwatch.defaults import DEFAULT_THRESHOLD
 from signalwatch.functions.metrics import f1, log_loss, outcome_counts, ratio
 from signalwatch.operators.blending import is_flagged
 from signalwatch.operators.blocks import Blocks
 from signalwatch.operators.percentiles import exact_percentiles
-from signalwatch.operators.thresholds import DEFAULT_THRESHOLD
 from signalwatch.runtime import materialize
 from signalwatch.sources.tables import small_table
 
@@ -76,7 +76,7 @@ def classifier_metrics(labelled: DataFrame, by: Sequence[str] = ("fold",)) -> Da
 
 
 def ranking_quality(labelled: DataFrame, score: str, by: str, groups: Sequence[str]) -> DataFrame:
-    """Exact ROC AUC and average precision of each group in ``by``; null unless both classes occur."""
+    """Exact ROC AUC and average precision per value of ``by``; null unless both classes occur."""
     even_if_empty = small_table(labelled.sparkSession, zip(groups), f"{by} string")
     ties = (
         labelled.unionByName(even_if_empty, allowMissingColumns=True)
@@ -92,7 +92,7 @@ def ranking_quality(labelled: DataFrame, score: str, by: str, groups: Sequence[s
     )
     figures = {
         "roc_auc": "sum(negatives * (tp - positives / 2)) / sum(positives) / sum(negatives)",
-        "average_precision": "sum(positives * tp / (tp + fp)) / sum(positives)",
+        "average_precision": "sum(positives * try_divide(tp, tp + fp)) / sum(positives)",
     }
     both = "sum(positives) > 0 AND sum(negatives) > 0"
     return curve.groupBy(by).agg(

@@ -54,7 +54,9 @@ def drift(training: DataFrame, field: DataFrame) -> DataFrame:
     scale = f"if(train_std < {CONSTANT_BELOW}, 1, train_std)"
     figures = _compare(periods, {"train": "is_training", "field": "NOT is_training"}, "stddev_pop")
     return figures.selectExpr(
-        "*", f"(field_mean - train_mean) / {scale} AS mean_shift", f"field_std / {scale} AS std_ratio"
+        "*",
+        f"(field_mean - train_mean) / {scale} AS mean_shift",
+        f"field_std / {scale} AS std_ratio",
     )
 
 
@@ -89,8 +91,8 @@ def correlations(vectors: DataFrame) -> DataFrame:
     coefficients = {}
     if varying:
         # Unscaled, MLlib would take features measured in microseconds for constants.
-        scaled = Scaler.from_moments(EPOCH_FEATURES, moments).standardized_vector()
-        result = Correlation.corr(vectors.select(array_to_vector(scaled).alias("scaled")), "scaled")
+        scaled = Scaler.from_moments(EPOCH_FEATURES, moments).standardize(vectors)
+        result = Correlation.corr(scaled.select(array_to_vector("features").alias("z")), "z")
         matrix = np.clip(result.collect()[0][0].toArray(), -1, 1).tolist()
         coefficients = {
             (a, b): matrix[varying[a]][varying[b]] for a, b in combinations(sorted(varying), 2)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from signalwatch.operators.blocks import BLOCK, Blocks
 from signalwatch.operators.cross_sections import across_satellites
 from signalwatch.operators.tracks import TRACK_ORDER, along_tracks
 
-_AGGREGATES = dict(zip(STATISTICS, ("avg", "stddev_samp", "min", "max")))
+_POSITIONS = {name: position for position, name in enumerate(EPOCH_FEATURES)}
 
 
 def with_row_features(measurements: DataFrame) -> DataFrame:
@@ -46,48 +48,75 @@ def channel_features(measurements: DataFrame, by: Sequence[str] = RECEIVER) -> D
     return _with_all_features(measurements, by).selectExpr(*columns).fillna(0)
 
 
-def epoch_features(measurements: DataFrame, by: Sequence[str] = RECEIVER) -> DataFrame:
-    """One row per ``by`` and ``time`` with the 119 features, and the label if there is one."""
+def epoch_vectors(measurements: DataFrame, by: Sequence[str] = RECEIVER) -> DataFrame:
+    """One row per epoch with the array ``features``, and the label if there is one.
+
+    The array holds doubles in the order of ``EPOCH_FEATURES``.
+    """
     return roll_up(_with_all_features(measurements, by), by)
 
 
+def epoch_features(measurements: DataFrame, by: Sequence[str] = RECEIVER) -> DataFrame:
+    """:func:`epoch_vectors` with one column per feature."""
+    return as_columns(epoch_vectors(measurements, by))
+
+
 def roll_up(rows: DataFrame, by: Sequence[str] = RECEIVER) -> DataFrame:
     """Summarise each epoch's channel rows, which must still hold their nulls. These count as 0.
 
     A stalled clock puts an epoch into several cross-sections. That of its lowest satellite is used.
     """
-    summaries = [
-        f"{_AGGREGATES[statistic]}({feature}) AS {feature}_{statistic}"
-        for feature in CHANNEL_FEATURES
-        for statistic in STATISTICS
-    ]
-    section = f"min_by(struct({', '.join(SECTION_FEATURES)}), seniority) AS section"
-    label = [f"max({LABEL}) AS {LABEL}"] if LABEL in rows.columns else []
-    epochs = (
-        rows.withColumn("seniority", F.expr("struct(isnull(prn), prn, isnull(rx_time), rx_time)"))
-        .fillna(0, list(CHANNEL_FEATURES))
-        .groupBy(*dict.fromkeys((*EPOCH_KEY, *by)))
-        .agg(*map(F.expr, (*summaries, section, *label)))
+
+    def filled(names: Iterable[str]) -> str:
+        return f"array({', '.join(f'nanvl(coalesce({name}, 0D), 0D)' for name in names)})"
+
+    key = list(dict.fromkeys((*EPOCH_KEY, *by)))
+    label = [LABEL] if LABEL in rows.columns else []
+    # One vector aggregate does the work of 112 scalar ones, which every task would have to compile.
+    summary = Summarizer.metrics(*STATISTICS).summary(array_to_vector(F.col("channel_values")))
+    grouped = "transform(arrays_zip(mean, std, min, max), s -> array(s.mean, s.std, s.min, s.max))"
+    features = f"transform(concat(flatten({grouped}), section), x -> nanvl(x, 0D))"
+    return (
+        rows.selectExpr(
+            *key,
+            *label,
+            f"{filled(CHANNEL_FEATURES)} AS channel_values",
+            f"{filled(SECTION_FEATURES)} AS section",
+            "struct(isnull(prn), prn, isnull(rx_time), rx_time) AS seniority",
+        )
+        .groupBy(*key)
+        .agg(
+            summary.alias("summary"),
+            F.expr("min_by(section, seniority) AS section"),
+            *(F.max(name).alias(name) for name in label),
+        )
+        .withColumns({name: vector_to_array(F.col(f"summary.{name}")) for name in STATISTICS})
+        .selectExpr(*key, f"{features} AS features", *label)
     )
-    unpacked = ("section.*" if name == "section" else name for name in epochs.columns)
-    return epochs.selectExpr(*unpacked).fillna(0)
 
 
-def feature_vectors(
-    epochs: DataFrame, names: Sequence[str] = EPOCH_FEATURES, element_type: str = "float"
-) -> DataFrame:
-    """Replace the feature columns by one array ``features`` in the order of ``names``.
+def aligned(vectors: DataFrame, names: Sequence[str] = EPOCH_FEATURES) -> DataFrame:
+    """Put ``features`` in the order of a model's ``names``, in the single precision it works in.
 
     A model may name features that are no longer computed. Those are 0.
     """
-    present = set(EPOCH_FEATURES) & set(epochs.columns)
-    elements = ", ".join(f"{element_type}({name if name in present else 0})" for name in names)
-    others = (name for name in epochs.columns if name not in present)
-    return epochs.selectExpr(*others, f"array({elements}) AS features")
+    picked = (f"features[{_POSITIONS[name]}]" if name in _POSITIONS else "0D" for name in names)
+    packed = F.expr(f"CAST(array({', '.join(picked)}) AS ARRAY<FLOAT>)")
+    return vectors.withColumn("features", packed)
+
+
+def as_columns(vectors: DataFrame, count_type: str = "bigint") -> DataFrame:
+    """Replace ``features`` by one column per feature. Scaling makes ``prn_count`` a double."""
+    features = {name: f"features[{position}]" for name, position in _POSITIONS.items()}
+    features["prn_count"] = f"{count_type}({features['prn_count']})"
+    columns = vectors.columns
+    place = columns.index("features")
+    named = (f"{element} AS {name}" for name, element in features.items())
+    return vectors.selectExpr(*columns[:place], *named, *columns[place + 1 :])
 
 
 def group_statistics(epochs: DataFrame) -> DataFrame:
-    """Show each channel feature as one array of its mean, deviation, minimum and maximum."""
+    """Show each channel feature's four columns as one array: mean, deviation, minimum, maximum."""
     arrays = {}
     for feature in CHANNEL_FEATURES:
         members = [f"{feature}_{statistic}" for statistic in STATISTICS]

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from signalwatch.functions.text import double_sql
+
 _GRID = 500
 _SKETCH_ACCURACY = 10 * _GRID
 _GRID_SQL = "array({})".format(", ".join(f"{step / _GRID}D" for step in range(_GRID + 1)))
@@ -44,13 +46,14 @@ class _Bracket:
     result: float | None = None
 
     def probe(self, max_gathered: int) -> Column:
-        inside = f"if(value > double('{self.low}') AND value < double('{self.high}'), value, NULL)"
+        low, high = double_sql(self.low), double_sql(self.high)
+        inside = f"if(value > {low} AND value < {high}, value, NULL)"
         if self.most_inside <= max_gathered:
             detail = f"sort_array(collect_list({inside})) AS gathered"
         else:
             detail = f"percentile_approx({inside}, {_GRID_SQL}, {_SKETCH_ACCURACY}) AS grid"
         return F.expr(
-            f"""struct(count(value) AS total, count_if(value <= double('{self.low}')) AS below,
+            f"""struct(count(value) AS total, count_if(value <= {low}) AS below,
                        count({inside}) AS inside, {detail})"""
         )
 

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalwatch.columns import EPOCH_KEY, LABEL, MEASUREMENTS, RECEIVER
+from signalwatch.defaults import SEED
 from signalwatch.functions import parsing
 from signalwatch.functions.metrics import ratio
 from signalwatch.functions.signals import early_late_difference
 from signalwatch.operators.blocks import Blocks
 from signalwatch.operators.cleaning import audit_counts, clean, readings
-from signalwatch.operators.splits import SEED, epoch_census
+from signalwatch.operators.splits import epoch_census
 from signalwatch.operators.tracks import track_features
 
 CHANNELS = 8

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalwatch.columns import EPOCH_FEATURES
+from signalwatch.functions.text import double_sql
 from signalwatch.sources.tables import small_table
 
 CONSTANT_BELOW = 1e-9
@@ -52,18 +53,10 @@ class Scaler:
         rows = zip(range(len(self.names)), self.names, self.means, self.scales)
         return small_table(spark, rows, "position int, feature string, mean double, scale double")
 
-    def standardize(self, epochs: DataFrame) -> DataFrame:
-        """Standardise a table with one column per feature."""
-        scaled = dict(zip(self.names, self._scaled(self.names)))
-        return epochs.selectExpr(*(f"{scaled.get(name, name)} AS {name}" for name in epochs.columns))
-
-    def standardized_vector(self) -> Column:
-        """The ``features`` array, standardised."""
-        elements = [f"features[{position}]" for position in range(len(self.names))]
-        return F.expr(f"array({', '.join(self._scaled(elements))})")
-
-    def _scaled(self, values: Sequence[str]) -> list[str]:
-        return [
-            f"({value} - double('{mean}')) / double('{scale}')"
-            for value, mean, scale in zip(values, self.means, self.scales)
-        ]
+    def standardize(self, vectors: DataFrame) -> DataFrame:
+        """Standardise ``features``, in double precision."""
+        means, scales = (
+            f"array({', '.join(map(double_sql, values))})" for values in (self.means, self.scales)
+        )
+        scaled = f"transform(features, (x, i) -> (x - {means}[i]) / {scales}[i])"
+        return vectors.withColumn("features", F.expr(scaled))

@@ -22,6 +22,7 @@ from signalwatch.sources.tables import small_table
 SERIES_KEY = ["receiver_id", "prn"]
 SIGMAS = 3.0
 
+_READINGS = ("cn0", "pseudorange_m", "carrier_doppler_hz")
 _LEAST_EXCESS = 1e-9
 _MAX_LONG_SERIES = 1 << 20
 
@@ -45,7 +46,7 @@ def satellite_series(log: DataFrame) -> DataFrame:
         _series(log)
         .numbered()
         .withColumns({"series_pos": F.col("position") + 1, **timing})
-        .select(*ROW_KEY, "prn", "series_pos", "cn0", "pseudorange_m", "carrier_doppler_hz", *timing)
+        .select(*ROW_KEY, "prn", "series_pos", *_READINGS, *timing)
     )
 
 
@@ -63,7 +64,7 @@ def sigma_jumps(log: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
 
 def satellite_summary(log: DataFrame, jumps: DataFrame) -> DataFrame:
     """One row per series with its extent, its means and its number of rows in ``jumps``."""
-    averaged = ("cn0", "pseudorange_m", "carrier_doppler_hz", "timing_residual", "elcd")
+    averaged = (*_READINGS, "timing_residual", "elcd")
     return (
         _series_rows(log)
         .withColumns({"elcd": early_late_difference(), **signed_timing()})
@@ -87,7 +88,6 @@ def iterated_sigma_jumps(
     A series of up to ``jumps_per_task`` jumps runs all its rounds in one task. Longer ones stay
     spread over the cluster and take one aggregation per round.
     """
-    spark = log.sparkSession
     series = _series(log)
     jumps = materialize(
         series.with_group_aggregates(_jumps(series), {"n_jumps": F.count("jump")})
@@ -100,17 +100,19 @@ def iterated_sigma_jumps(
     def limits_of(lists: pd.Series) -> pd.Series:
         return lists.map(lambda values: _limits_in_memory(np.sort(values), sigmas))
 
-    ship_package(spark)
-    limits = (
-        jumps.where(~is_long)
-        .groupBy(*SERIES_KEY)
-        .agg(limits_of(F.collect_list("jump")).alias("limits"))
-        .unionByName(_limits_by_passes(jumps.where(is_long), sigmas))
-    )
+    ship_package(log.sparkSession)
+    short, long = jumps.where(~is_long), jumps.where(is_long)
+    short_limits = short.groupBy(*SERIES_KEY).agg(limits_of(F.collect_list("jump")).alias("limits"))
+    long_limits = F.broadcast(_limits_by_passes(long, sigmas))
+    return _flag(short, short_limits).unionByName(_flag(long, long_limits))
+
+
+def _flag(jumps: DataFrame, limits: DataFrame) -> DataFrame:
+    """The jumps that exceed one of their series' ``limits``, with the first that they exceed."""
     first_exceeded = f"array_position(transform(limits, x -> jump - x > {_LEAST_EXCESS}), true)"
     return (
-        jumps.join(limits.withColumn("lowest", F.array_min("limits")), SERIES_KEY)
-        .where(f"jump - lowest > {_LEAST_EXCESS}")
+        jumps.join(limits, SERIES_KEY)
+        .where(f"jump - array_min(limits) > {_LEAST_EXCESS}")
         .withColumn("round_no", F.expr(f"int({first_exceeded})"))
         .selectExpr(*ROW_KEY, "prn", "round_no", "jump", "limits[round_no - 1] AS jump_limit")
     )

@@ -8,17 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalwatch.columns import EPOCH_KEY, LABEL, RECEIVER
+from signalwatch.defaults import FOLDS, SEED, TRAIN_SHARE
 from signalwatch.functions import parsing
 from signalwatch.operators.blocks import Blocks
 from signalwatch.operators.cleaning import clean, is_clean
-from signalwatch.operators.features import epoch_features
+from signalwatch.operators.features import epoch_vectors
 from signalwatch.runtime import broadcast_if_small, materialize
 
 TRAIN, VALIDATION = "train", "validation"
 SPLIT_LOG = ("receiver_id", "split")
-TRAIN_SHARE = 0.8
-FOLDS = 5
-SEED = 42
 
 
 def epoch_census(log: DataFrame) -> DataFrame:
@@ -41,7 +39,7 @@ def _is_early(train_share: float) -> Column:
 
 
 def split_epochs(log: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
-    """The census with a ``split``: per receiver and class, the earliest train and the rest validate.
+    """The census with a ``split``: per receiver and class, early epochs train and late validate.
 
     Attacks are few and long, so one cut in time would often leave validation without any.
     """
@@ -61,9 +59,9 @@ def with_split(rows: DataFrame, split: DataFrame) -> DataFrame:
     )
 
 
-def split_epoch_features(log: DataFrame, split: DataFrame) -> DataFrame:
+def split_epoch_vectors(log: DataFrame, split: DataFrame) -> DataFrame:
     """Epoch features built within each split, so that no validation row shapes a training epoch."""
-    return epoch_features(with_split(clean(log), split), by=SPLIT_LOG)
+    return epoch_vectors(with_split(clean(log), split), by=SPLIT_LOG)
 
 
 def split_audit(split: DataFrame) -> DataFrame:
@@ -88,7 +86,7 @@ def split_audit(split: DataFrame) -> DataFrame:
 
 
 def naive_split_check(census: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
-    """Per receiver, the spoofed validation epochs of one cut in time and of the stratified split."""
+    """Per receiver, the spoofed validation epochs of one cut in time and of the split by class."""
     spoofed, attacked = F.col(LABEL) == 1, F.col("spoofed_epochs")
     return (
         Blocks(materialize(census.select(*EPOCH_KEY, LABEL)), RECEIVER, ["time"])
@@ -151,7 +149,7 @@ def stratified_folds(epochs: DataFrame, folds: int = FOLDS, seed: int = SEED) ->
 
 
 def with_receiver_folds(epochs: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Add a ``fold`` that keeps each receiver whole. Receivers are dealt in turn by ascending id."""
+    """Add a ``fold`` that keeps each receiver whole. Receivers are dealt in the order of ids."""
     fleet = epochs.select(*RECEIVER).distinct().withColumn("fleet", F.lit(0))
     dealt = (
         Blocks(materialize(fleet), ["fleet"], RECEIVER)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from signalwatch.columns import RECEIVER, SIGNALS
-from signalwatch.functions.signals import L1_WAVELENGTH, formulas
+from signalwatch.functions.signals import L1_WAVELENGTH
+from signalwatch.functions.text import formulas
 from signalwatch.operators.blocks import BLOCK, Blocks
 
 TRACK_KEY = ("receiver_id", "prn")
@@ -41,7 +42,7 @@ def along_tracks(logs: Blocks, rolling_rows: int = ROLLING_ROWS) -> DataFrame:
 
 
 def revised_track_features(measurements: DataFrame, is_new: str) -> DataFrame:
-    """:func:`track_features` of just the rows that depend on one flagged in the column ``is_new``."""
+    """:func:`track_features` of just the rows that depend on a row flagged in ``is_new``."""
     logs = Blocks(measurements, RECEIVER, TRACK_ORDER)
     track = logs.window("prn", _LONE_ROW)
     follows_new = F.max(is_new).over(track.rowsBetween(-reach(), 0))

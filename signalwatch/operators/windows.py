@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalwatch.columns import EPOCH_KEY, RECEIVER
+from signalwatch.defaults import HOLDOUT_SHARE, WINDOW_EPOCHS
 from signalwatch.operators.blocks import Blocks
 from signalwatch.operators.scaling import Scaler
 from signalwatch.runtime import materialize
 
-WINDOW_EPOCHS = 20
-HOLDOUT_SHARE = 0.15
 # A window of feature vectors is about this much more work than a row in a SQL window.
 WINDOW_COST = 16
 
@@ -56,10 +55,10 @@ def standardized_windows(
 
     Epochs are shuffled once, and the much larger windows are formed afterwards.
     """
-    scaled = vectors.withColumn("scaled", scaler.standardized_vector()).selectExpr(
+    scaled = scaler.standardize(vectors).selectExpr(
         *EPOCH_KEY,
-        "CAST(scaled AS ARRAY<FLOAT>) AS step",
-        "aggregate(scaled, 0D, (total, x) -> total + x * x) / size(scaled) AS power",
+        "CAST(features AS ARRAY<FLOAT>) AS step",
+        "aggregate(features, 0D, (total, x) -> total + x * x) / size(features) AS power",
     )
     logs = Blocks(materialize(scaled), RECEIVER, ["time"], row_cost=WINDOW_COST)
     windows = _windows(logs, length, steps=F.collect_list("step"), mean_square=F.avg("power"))

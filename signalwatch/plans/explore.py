@@ -15,18 +15,19 @@ from signalwatch.sources.runs import Run, publish
 def explore_log(log: DataFrame, output: str, log_name: str = "log") -> Run:
     """Publish profiles, series and jumps of a labelled log, and a ``satellite_summary`` of them."""
     log = as_log(log, labelled=True)
+    named = {log_name: log}
     data_sets = {
-        "column_profile": lambda rows: profiling.for_logs(profiling.column_profile, {log_name: rows}),
-        "time_extent": lambda rows: profiling.for_logs(profiling.time_extent, {log_name: rows}),
-        "class_counts": profiling.class_counts,
-        "distinct_satellites_channels": profiling.distinct_ids,
-        "satellite_series": series.satellite_series,
-        "early_late_intervals": profiling.early_late_intervals,
+        "column_profile": partial(profiling.for_logs, profiling.column_profile, named),
+        "time_extent": partial(profiling.for_logs, profiling.time_extent, named),
+        "class_counts": partial(profiling.class_counts, log),
+        "distinct_satellites_channels": partial(profiling.distinct_ids, log),
+        "satellite_series": partial(series.satellite_series, log),
+        "early_late_intervals": partial(profiling.early_late_intervals, log),
     }
     with publish(log.sparkSession, output) as run:
 
         def write(name: str) -> None:
-            run.write(name, data_sets[name](log))
+            run.write(name, data_sets[name]())
 
         def write_jumps_and_summary() -> None:
             jumps = run.write("sigma_jumps", series.sigma_jumps(log))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from signalwatch.columns import EPOCH_KEY, RECEIVER
 from signalwatch.operators.blocks import BLOCK, Blocks
 from signalwatch.operators.cleaning import clean
-from signalwatch.operators.features import epoch_features
+from signalwatch.operators.features import as_columns, epoch_vectors
 from signalwatch.runtime import broadcast_if_small
 from signalwatch.sources.changes import BATCH, ChangeTable, keep_latest
 from signalwatch.sources.logs import as_log
@@ -37,7 +37,7 @@ class EpochStore:
         self._epochs = ChangeTable(spark, f"{folder}/epoch_features", keep_latest(*EPOCH_KEY))
 
     def read(self) -> DataFrame:
-        return self._epochs.read().drop("is_inserted", BATCH)
+        return as_columns(self._epochs.read().drop("is_inserted", BATCH))
 
     def apply(self, delivery: DataFrame) -> dict[str, int]:
         """Merge raw rows in, and return the numbers of inserted and updated epochs.
@@ -53,12 +53,14 @@ class EpochStore:
 
         if merged:
             receivers = self._receivers(self._rows.changes_since(merged))
-            fresh = epoch_features(self._rows.read(matching=receivers))
+            fresh = epoch_vectors(self._rows.read(matching=receivers))
             changes = _differences(fresh, self._epochs.read(matching=receivers))
         else:
-            changes = epoch_features(self._rows.read()).withColumn("is_inserted", F.lit(True))
-        counts = self._epochs.write(number, changes).selectExpr(
-            "count_if(is_inserted) AS inserted_epochs", "count_if(NOT is_inserted) AS updated_epochs"
+            changes = epoch_vectors(self._rows.read()).withColumn("is_inserted", F.lit(True))
+        self._epochs.write(number, changes)
+        counts = self._epochs.changes_since(number).selectExpr(
+            "count_if(is_inserted) AS inserted_epochs",
+            "count_if(NOT is_inserted) AS updated_epochs",
         )
         report = counts.collect()[0].asDict()
         _log.info("merged delivery %d: %s", number, report)
@@ -70,7 +72,7 @@ class EpochStore:
 
 
 def _differences(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    content = f"array({', '.join(name for name in fresh.columns if name not in EPOCH_KEY)})"
+    content = f"struct({', '.join(name for name in fresh.columns if name not in EPOCH_KEY)})"
     return (
         fresh.join(stored.selectExpr(*EPOCH_KEY, f"{content} AS stored"), list(EPOCH_KEY), "left")
         .where(f"NOT {content} <=> stored")

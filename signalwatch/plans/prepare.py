@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from signalwatch.columns import EPOCH_FEATURES, EPOCH_KEY, LABEL
+from signalwatch.defaults import TRAIN_SHARE
 from signalwatch.operators import splits
 from signalwatch.operators.cleaning import clean, is_startup
-from signalwatch.operators.features import channel_features, epoch_features, feature_vectors
+from signalwatch.operators.features import (
+    aligned,
+    as_columns,
+    channel_features,
+    epoch_features,
+    epoch_vectors,
+)
 from signalwatch.operators.scaling import Scaler
-from signalwatch.operators.splits import TRAIN, TRAIN_SHARE, VALIDATION
+from signalwatch.operators.splits import TRAIN, VALIDATION
 from signalwatch.operators.windows import standardized_windows
 from signalwatch.runtime import materialize
 from signalwatch.sources.logs import as_log
@@ -60,7 +67,7 @@ def build_epoch_features(log: DataFrame, output: str) -> Run:
 
 
 def split_log(log: DataFrame, output: str, train_share: float = TRAIN_SHARE) -> Run:
-    """Publish each epoch's split as ``epochs``, and the unchanged ``rows`` in a folder per split."""
+    """Publish each epoch's split as ``epochs``, and the raw ``rows`` in a folder per split."""
     log = as_log(log, labelled=True)
     with publish(log.sparkSession, output) as run:
         split = run.write("epochs", splits.split_epochs(log, train_share))
@@ -68,15 +75,16 @@ def split_log(log: DataFrame, output: str, train_share: float = TRAIN_SHARE) ->
     return run
 
 
-def _split_features(log: DataFrame, train_share: float) -> DataFrame:
+def _split_vectors(log: DataFrame, train_share: float) -> DataFrame:
     log = as_log(log, labelled=True)
-    return splits.split_epoch_features(log, splits.split_epochs(log, train_share))
+    return splits.split_epoch_vectors(log, splits.split_epochs(log, train_share))
 
 
 def build_split_features(log: DataFrame, output: str, train_share: float = TRAIN_SHARE) -> Run:
     """Publish ``epoch_features`` in a folder per split. The report lists the features in order."""
     with publish(log.sparkSession, output) as run:
-        epochs = run.write("epoch_features", _split_features(log, train_share), ["split"])
+        features = as_columns(_split_vectors(log, train_share))
+        epochs = run.write("epoch_features", features, partition_by=["split"])
         sizes = epochs.groupBy("split").agg(F.count("*"), F.sum(LABEL)).collect()
         counts = {TRAIN: (0, 0), VALIDATION: (0, 0)} | {row[0]: row[1:] for row in sizes}
         run.report["splits"] = {
@@ -88,19 +96,20 @@ def build_split_features(log: DataFrame, output: str, train_share: float = TRAIN
 
 
 def standardize_features(log: DataFrame, output: str, train_share: float = TRAIN_SHARE) -> Run:
-    """Publish a ``scaler`` of the genuine training epochs, and all epochs ``standardized`` by it."""
-    columns = (*EPOCH_KEY, "split", LABEL, *EPOCH_FEATURES)
-    epochs = materialize(_split_features(log, train_share).selectExpr(*columns))
-    genuine = epochs.where(f"split = '{TRAIN}' AND {LABEL} = 0")
-    scaler = Scaler.fit(feature_vectors(genuine, element_type="double"))
+    """Publish the genuine training epochs' ``scaler``, and all epochs ``standardized`` by it."""
+    vectors = materialize(_split_vectors(log, train_share))
+    scaler = Scaler.fit(vectors.where(f"split = '{TRAIN}' AND {LABEL} = 0"))
+    scaled = scaler.standardize(vectors.select(*EPOCH_KEY, "split", LABEL, "features"))
     with publish(log.sparkSession, output) as run:
-        run.write_all({"scaler": scaler.to_table(run.spark), "standardized": scaler.standardize(epochs)})
+        run.write_all(
+            {"scaler": scaler.to_table(run.spark), "standardized": as_columns(scaled, "double")}
+        )
     return run
 
 
 def build_windows(log: DataFrame, scaler: Scaler, output: str) -> Run:
     """Publish every standardised window of a log as ``windows``, for models trained elsewhere."""
-    vectors = feature_vectors(epoch_features(clean(as_log(log))), scaler.names)
+    vectors = aligned(epoch_vectors(clean(as_log(log))), scaler.names)
     with publish(log.sparkSession, output) as run:
         run.write("windows", standardized_windows(vectors, scaler))
     return run

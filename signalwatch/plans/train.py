@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalwatch.columns import EPOCH_FEATURES, EPOCH_KEY, LABEL
+from signalwatch.defaults import FOLDS, SEED, TRAIN_SHARE
 from signalwatch.models.autoencoders import LinearFit, RecurrentFit
 from signalwatch.models.booster import Booster, score_by
 from signalwatch.models.boosting import BoostingSettings, Fit, fit_boosters
 from signalwatch.models.detector import Detector
-from signalwatch.models.isolation import ForestSettings, IsolationForest, fit_isolation_forest
+from signalwatch.models.forest import IsolationForest
+from signalwatch.models.isolation import ForestSettings, fit_isolation_forest
 from signalwatch.models.sequence import fit_sequence_model
 from signalwatch.operators import evaluation, splits
 from signalwatch.operators.blending import blend, is_flagged
-from signalwatch.operators.features import feature_vectors
 from signalwatch.operators.splits import TRAIN, VALIDATION, ClassBalance
 from signalwatch.operators.thresholds import tune
 from signalwatch.runtime import concurrently, materialize
@@ -31,9 +32,9 @@ IS_GENUINE = f"{LABEL} = 0"
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    train_share: float = splits.TRAIN_SHARE
-    folds: int = splits.FOLDS
-    fold_seed: int = splits.SEED
+    train_share: float = TRAIN_SHARE
+    folds: int = FOLDS
+    fold_seed: int = SEED
     sequence: LinearFit | RecurrentFit = LinearFit()
     forest: ForestSettings = ForestSettings()
     boosting: BoostingSettings = BoostingSettings()
@@ -59,8 +60,7 @@ class Refit(NamedTuple):
 
 def training_epochs(log: DataFrame, split: DataFrame) -> DataFrame:
     """Key, split, label and ``features`` of every epoch, computed once for all models."""
-    epochs = splits.split_epoch_features(log, split)
-    return materialize(feature_vectors(epochs, element_type="double"))
+    return materialize(splits.split_epoch_vectors(log, split))
 
 
 def positive_weight(epochs: DataFrame) -> float:
@@ -87,14 +87,21 @@ def with_folds(training: DataFrame, settings: TrainingSettings) -> DataFrame:
     return materialize(training.join(folds.drop(LABEL), list(EPOCH_KEY)))
 
 
-def cross_validate(training: DataFrame, weight: float, settings: TrainingSettings) -> CrossValidation:
+def held_out_scores(folded: DataFrame, boosters: dict[int, Booster]) -> DataFrame:
+    """Score each epoch by the classifier that is listed under its fold."""
+    scores = score_by(folded, boosters, F.col("fold"))
+    return scores.select(*EPOCH_KEY, LABEL, "fold", "probability")
+
+
+def cross_validate(
+    training: DataFrame, weight: float, settings: TrainingSettings
+) -> CrossValidation:
     """Fit one classifier per fold, each stopping early on the fold that it holds out."""
     folded, folds = with_folds(training, settings), range(1, settings.folds + 1)
     fits = [Fit(weight, held_fold=fold, stop_early=True) for fold in folds]
     fitted = fit_boosters(folded, fits, settings.boosting)
     boosters = {fold: model.booster for fold, model in zip(folds, fitted)}
-    scores = score_by(folded, boosters, F.col("fold"))
-    return CrossValidation(fitted[-1].booster, scores.select(*EPOCH_KEY, LABEL, "fold", "probability"))
+    return CrossValidation(fitted[-1].booster, held_out_scores(folded, boosters))
 
 
 def refit(epochs: DataFrame, weight: float, settings: TrainingSettings) -> Refit:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalwatch.operators import episodes, feature_reports, profiling, series
 from signalwatch.operators.cleaning import clean
-from signalwatch.operators.features import epoch_features, feature_vectors
+from signalwatch.operators.features import epoch_vectors
 from signalwatch.operators.splits import epoch_census
 from signalwatch.plans import explore
 from signalwatch.runtime import scratch_path
+from signalwatch.sources.logs import read_log_table
 from signalwatch.sources.tables import read_table
 
 
@@ -18,8 +19,7 @@ def _both_logs(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
 
 
 def _vectors(spark: SparkSession, sf_dir: str, log_name: str = "train_log") -> DataFrame:
-    epochs = epoch_features(clean(read_table(spark, sf_dir, log_name)))
-    return feature_vectors(epochs, element_type="double")
+    return epoch_vectors(clean(read_log_table(spark, sf_dir, log_name)))
 
 
 def explore_log(spark: SparkSession, sf_dir: str) -> DataFrame:

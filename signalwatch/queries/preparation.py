@@ -13,6 +13,7 @@ from signalwatch.plans import prepare
 from signalwatch.plans.incremental import EpochStore, with_lateness
 from signalwatch.runtime import materialize, scratch_path
 from signalwatch.sources import uploads
+from signalwatch.sources.logs import read_log_table
 from signalwatch.sources.tables import read_table
 
 
@@ -21,7 +22,8 @@ def _measurements(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _along_tracks(spark: SparkSession, sf_dir: str, *features: str) -> DataFrame:
-    return tracks.track_features(_measurements(spark, sf_dir)).select(*ROW_KEY, *features)
+    measurements = clean(read_log_table(spark, sf_dir, "train_log"))
+    return tracks.track_features(measurements).select(*ROW_KEY, *features)
 
 
 def ingest_log_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,25 +97,28 @@ def cross_satellite_deviation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def channel_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every clean row with all derived features."""
-    log = read_table(spark, sf_dir, "train_log")
+    log = read_log_table(spark, sf_dir, "train_log")
     return prepare.build_channel_features(log, scratch_path(spark)).read("channel_features")
 
 
 def epoch_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 119 features of every epoch, with each channel feature's four statistics in an array."""
-    run = prepare.build_epoch_features(read_table(spark, sf_dir, "train_log"), scratch_path(spark))
+    log = read_log_table(spark, sf_dir, "train_log")
+    run = prepare.build_epoch_features(log, scratch_path(spark))
     return group_statistics(run.read("epoch_features"))
 
 
 def split_epoch_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Epoch features built apart for the training and the validation split."""
-    run = prepare.build_split_features(read_table(spark, sf_dir, "train_log"), scratch_path(spark))
+    log = read_log_table(spark, sf_dir, "train_log")
+    run = prepare.build_split_features(log, scratch_path(spark))
     return group_statistics(run.read("epoch_features"))
 
 
 def standardize_epochs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The features of both splits on the scale of the genuine training epochs."""
-    run = prepare.standardize_features(read_table(spark, sf_dir, "train_log"), scratch_path(spark))
+    log = read_log_table(spark, sf_dir, "train_log")
+    run = prepare.standardize_features(log, scratch_path(spark))
     return group_statistics(run.read("standardized"))
 
 

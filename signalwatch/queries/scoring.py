@@ -8,46 +8,47 @@ from signalwatch.columns import EPOCH_KEY, RECEIVER
 from signalwatch.models.detector import Detector, StoredDetector
 from signalwatch.operators.cleaning import clean
 from signalwatch.operators.evaluation import outcomes
-from signalwatch.operators.features import epoch_features, feature_vectors
+from signalwatch.operators.features import aligned, epoch_vectors
 from signalwatch.plans import prepare, score
 from signalwatch.runtime import materialize, scratch_path
+from signalwatch.sources.logs import read_log_table
 from signalwatch.sources.predictions import read_predictions
 from signalwatch.sources.tables import read_table
 
 
-def saved_detector(spark: SparkSession, sf_dir: str) -> StoredDetector:
-    return StoredDetector(lambda part: read_table(spark, sf_dir, f"saved_{part}"))
+def _detector(spark: SparkSession, sf_dir: str) -> Detector:
+    return StoredDetector.in_tables(spark, sf_dir).load()
 
 
 def _field_vectors(spark: SparkSession, sf_dir: str) -> tuple[StoredDetector, DataFrame]:
-    saved = saved_detector(spark, sf_dir)
-    epochs = epoch_features(clean(read_table(spark, sf_dir, "field_log")))
-    return saved, feature_vectors(epochs, saved.features)
+    saved = StoredDetector.in_tables(spark, sf_dir)
+    vectors = epoch_vectors(clean(read_log_table(spark, sf_dir, "field_log")))
+    return saved, aligned(vectors, saved.features)
 
 
 def score_field_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the prediction files for the field log, and return their rows."""
-    log, detector = read_table(spark, sf_dir, "field_log"), saved_detector(spark, sf_dir).load()
+    log, detector = read_log_table(spark, sf_dir, "field_log"), _detector(spark, sf_dir)
     return read_predictions(score.score_log(log, detector, scratch_path(spark)))
 
 
 def score_log_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the prediction files for the uploaded files, and return their rows."""
-    files, detector = read_table(spark, sf_dir, "log_files"), saved_detector(spark, sf_dir).load()
+    files, detector = read_table(spark, sf_dir, "log_files"), _detector(spark, sf_dir)
     return read_predictions(score.score_uploads(files, detector, scratch_path(spark)))
 
 
 def evaluate_saved_detector(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The detector's right and wrong calls on the training log, per receiver."""
-    detector = saved_detector(spark, sf_dir).load()
-    scores = detector.score(read_table(spark, sf_dir, "train_log"))
+    detector = _detector(spark, sf_dir)
+    scores = detector.score(read_log_table(spark, sf_dir, "train_log"))
     return outcomes(scores, detector.threshold, by=RECEIVER)
 
 
 def bundle_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save the detector as a model folder, and return the checksums of a fresh load."""
     folder = scratch_path(spark)
-    saved_detector(spark, sf_dir).load().save(folder)
+    _detector(spark, sf_dir).save(folder)
     return Detector.load(spark, folder).checksums()
 
 
@@ -77,7 +78,7 @@ def classifier_feature_reliance(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sliding_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the field log's standardised windows, and return one line about each."""
-    log, saved = read_table(spark, sf_dir, "field_log"), saved_detector(spark, sf_dir)
+    log, saved = read_log_table(spark, sf_dir, "field_log"), StoredDetector.in_tables(spark, sf_dir)
     run = prepare.build_windows(log, saved.scaler, scratch_path(spark))
     return run.read("windows").drop("steps")
 

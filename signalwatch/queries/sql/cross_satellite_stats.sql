@@ -1 +1 @@
-SELECT * EXCLUDE (split) FROM {sections}
+SELECT * EXCLUDE (split, scope) FROM {sections}

@@ -1,4 +1,4 @@
-SELECT receiver_id, split, rx_time,
+SELECT receiver_id, split, scope, rx_time,
        avg(cn0) AS cn0_mean_time,
        coalesce(stddev_samp(cn0), 0) AS cn0_std_time,
        avg(carrier_doppler_hz) AS carrier_doppler_hz_mean_time,
@@ -8,4 +8,4 @@ SELECT receiver_id, split, rx_time,
        count(prn) AS prn_count
 FROM {typed_rows}
 WHERE is_clean AND rx_time IS NOT NULL
-GROUP BY receiver_id, split, rx_time
+GROUP BY receiver_id, split, scope, rx_time

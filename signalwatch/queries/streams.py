@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from signalwatch.columns import ROW_KEY
-from signalwatch.queries.scoring import saved_detector
+from signalwatch.models.detector import StoredDetector
 from signalwatch.runtime import scratch_path
 from signalwatch.sources.tables import read_table
 from signalwatch.streaming.alarms import AlarmEpisodes
@@ -58,7 +58,7 @@ def stream_track_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_score_epochs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each epoch's scores and label under the saved detector."""
-    job = EpochScoring(spark, scratch_path(spark), saved_detector(spark, sf_dir).load())
+    job = EpochScoring(spark, scratch_path(spark), StoredDetector.in_tables(spark, sf_dir).load())
     return job.backfill(read_table(spark, sf_dir, "field_log"))
 
 

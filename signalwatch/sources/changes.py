@@ -54,7 +54,9 @@ class ChangeTable:
     so the parts to read stay logarithmic in the batches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, merge: Merge | None = None, fan_in: int = 16):
+    def __init__(
+        self, spark: SparkSession, folder: str, merge: Merge | None = None, fan_in: int = 16
+    ):
         self._spark, self._folder, self._fan_in = spark, folder, fan_in
         self._merge = merge or (lambda rows: rows)
         self._schema = None
@@ -63,15 +65,21 @@ class ChangeTable:
         """The number after that of the last committed batch."""
         return max((part.last + 1 for part in self._parts()), default=0)
 
-    def write(self, batch_no: int, changes: DataFrame) -> DataFrame:
-        """Commit a batch unless it was committed before, and return its stored rows."""
-        if batch_no >= self.next_batch():
-            self._commit(batch_no, batch_no, 0, changes.withColumn(BATCH, F.lit(batch_no).cast("long")))
-            while len(pile := self._parts()[-self._fan_in :]) == self._fan_in:
-                if pile[0].tier != pile[-1].tier:
-                    break
-                self._commit(pile[0].first, batch_no, pile[0].tier + 1, self._merge(self._scan(pile)))
-        return self.changes_since(batch_no)
+    def newest_share(self) -> float:
+        """The share of the table's bytes that the last batch added; 0 once it has been merged."""
+        parts = self._parts()
+        sizes = [files.size_in_bytes(self._spark, f"{self._folder}/{part.name}") for part in parts]
+        return 0.0 if parts[-1].tier else sizes[-1] / sum(sizes)
+
+    def write(self, batch_no: int, changes: DataFrame) -> None:
+        """Commit a batch unless it was committed before."""
+        if batch_no < self.next_batch():
+            return
+        self._commit(batch_no, batch_no, 0, changes.selectExpr("*", f"{batch_no}L AS {BATCH}"))
+        pile = self._parts()[-self._fan_in :]
+        while len(pile) == self._fan_in and pile[0].tier == pile[-1].tier:
+            self._commit(pile[0].first, batch_no, pile[0].tier + 1, self._merge(self._scan(pile)))
+            pile = self._parts()[-self._fan_in :]
 
     def changes_since(self, batch_no: int) -> DataFrame:
         """The unmerged rows of that batch and all later ones."""

@@ -29,6 +29,11 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def committed(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders that :func:`committing` completed."""
     system, location = _locate(spark, f"{folder}/{_COMMITS}")

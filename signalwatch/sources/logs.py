@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signalwatch.columns import LABEL, MEASUREMENTS
 from signalwatch.functions.parsing import counter
 from signalwatch.runtime import scratch_path
-from signalwatch.sources.tables import require_columns, small_table
+from signalwatch.sources.tables import read_table, require_columns, small_table
 
 REQUIRED_COLUMNS = ("time", "channel", *MEASUREMENTS)
 LOG_TYPES = {
@@ -22,6 +22,7 @@ LOG_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in LOG_TYPES.item
 
 # monotonically_increasing_id counts the rows of a task in this many bits.
 _ROW_BITS = 33
+_FEW_SPLITS = 4
 
 
 def read_log(
@@ -31,8 +32,24 @@ def read_log(
     if file_format is None:
         file_format = "csv" if ".csv" in path.rstrip("/").rpartition("/")[2].lower() else "parquet"
     if file_format == "csv":
-        return _read_csv_log(spark, path, labelled)
-    return as_log(spark.read.format(file_format).load(path), labelled=labelled)
+        return _spread(_read_csv_log(spark, path, labelled))
+    return _spread(as_log(spark.read.format(file_format).load(path), labelled=labelled))
+
+
+def read_log_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A stored log, for work that follows each receiver's tracks."""
+    return _spread(read_table(spark, folder, name))
+
+
+def _spread(scan: DataFrame) -> DataFrame:
+    """Shuffle a small log by receiver before it is parsed, so that all cores share the parsing.
+
+    This takes the place of the shuffle that its tracks need. A larger log has enough splits, and is
+    better shuffled after parsing, at half the size.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_small = scan.rdd.getNumPartitions() <= min(_FEW_SPLITS, cores // 2)
+    return scan.repartition(cores, "receiver_id") if is_small else scan
 
 
 def as_log(rows: DataFrame, *, labelled: bool = False) -> DataFrame:

@@ -24,7 +24,7 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Model parameters or a report as a DataFrame. Arrow spares it a trip through Python workers."""
+    """Model parameters or a report as a DataFrame. Through Arrow, it needs no Python workers."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(layout.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, layout))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from signalwatch.columns import LABEL
 from signalwatch.functions.parsing import counter
-from signalwatch.functions.signals import formulas
+from signalwatch.functions.text import formulas
 from signalwatch.sources.logs import REQUIRED_COLUMNS, with_split_no
 from signalwatch.sources.tables import require_columns
 
@@ -52,7 +52,7 @@ def _with_headers(uploads: DataFrame) -> DataFrame:
     """One row per file with its ``lines``, its ``status`` and the ``places`` of known columns."""
     require_columns(uploads, ("file_id", "receiver_id", "body"), "the upload table")
     text = F.regexp_replace(F.coalesce("body", F.lit("")), "^\ufeff", "")
-    header = F.expr("coalesce(get(lines, header_no - 1), '')")
+    header = F.expr("coalesce(get(lines, int(header_no) - 1), '')")
     required = ", ".join(map(repr, sorted(REQUIRED_COLUMNS)))
     known = ", ".join(map(repr, _COLUMNS))
     layout = formulas(
@@ -68,7 +68,7 @@ def _with_headers(uploads: DataFrame) -> DataFrame:
              ELSE 'accepted' END"""
     return (
         uploads.select("file_id", "receiver_id", F.split(text, r"\r?\n").alias("lines"))
-        .withColumn("header_no", F.expr("int(array_position(transform(lines, x -> x != ''), true))"))
+        .withColumn("header_no", F.expr("array_position(transform(lines, x -> x != ''), true)"))
         .withColumn("names", F.transform(_fields(header), lambda name: F.lower(F.trim(name))))
         .withColumns(layout)
         .withColumn("status", F.expr(status))
@@ -85,7 +85,8 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         _with_headers(uploads)
         .selectExpr("* EXCEPT (lines)", "posexplode(array_prepend(lines, NULL)) AS (index, line)")
         .where("index = 0 OR (index > header_no AND line != '')")
-        .withColumn("fields", _fields(F.col("line")))
+        # Filters can't pass a generator. Otherwise each one would split the line all over again.
+        .withColumn("fields", F.explode(F.array(_fields(F.col("line")))))
     )
     values = (
         f"nullif(get(fields, places[{position}]), '') AS {name}"

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalwatch.columns import EPOCH_KEY, RECEIVER
+from signalwatch.defaults import DEFAULT_THRESHOLD
 from signalwatch.operators.episodes import MAX_ALARM_GAP, with_episode_start
-from signalwatch.operators.thresholds import DEFAULT_THRESHOLD
 from signalwatch.runtime import materialize
 from signalwatch.sources.changes import BATCH, ChangeTable, keep_first, keep_latest
 from signalwatch.sources.tables import archived_scores
@@ -31,11 +31,13 @@ class AlarmEpisodes(StreamJob):
     ):
         super().__init__(spark, folder)
         self._threshold, self._max_gap = threshold, max_gap
-        self._alarms = History(spark, f"{folder}/alarms", RECEIVER, TIME_CELL, keep_first(*EPOCH_KEY))
-        self._episodes = ChangeTable(spark, f"{folder}/episodes", keep_latest(*RECEIVER, "start_time"))
+        once, latest = keep_first(*EPOCH_KEY), keep_latest(*RECEIVER, "start_time")
+        self._alarms = History(spark, f"{folder}/alarms", RECEIVER, TIME_CELL, once)
+        self._episodes = ChangeTable(spark, f"{folder}/episodes", latest)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        alarms = batch.select(*EPOCH_KEY, "probability").where(F.col("probability") >= self._threshold)
+        is_alarm = F.col("probability") >= self._threshold
+        alarms = batch.where(is_alarm).select(*EPOCH_KEY, "probability")
         self._alarms.add(batch_no, archived_scores(alarms, "probability"))
         if batch_no >= self._episodes.next_batch():
             self._episodes.write(batch_no, self._changes(batch_no))

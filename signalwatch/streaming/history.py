@@ -7,12 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalwatch.functions.signals import formulas
+from signalwatch.functions.text import formulas
 from signalwatch.runtime import MAX_BROADCAST_KEYS, materialize
 from signalwatch.sources.changes import BATCH, ChangeTable, Merge
 
 IS_NEW = "is_new"
 
+# A batch with more than this share of the history gains nothing from the index.
+_WORTH_READING_ALL = 0.2
+
 
 class History:
     """A table of groups (``keys``) whose order is divided into short stretches, called cells.
@@ -34,15 +37,14 @@ class History:
         self._index = ChangeTable(spark, f"{folder}/index")
 
     def add(self, batch_no: int, rows: DataFrame) -> None:
-        stored = self._rows.write(batch_no, rows.withColumns(formulas(**self._cell)))
-        self._index.write(batch_no, stored.groupBy(*self._keys, *self._cell).count())
+        self._rows.write(batch_no, rows.withColumns(formulas(**self._cell)))
 
     def read(self) -> DataFrame:
         return self._rows.read().drop(BATCH, *self._cell)
 
     def around(self, batch_no: int, depth: int) -> DataFrame:
-        """The newest batch's rows, flagged ``is_new``, with at least ``depth`` rows on either side."""
-        if batch_no == 0:
+        """The last batch's rows, flagged ``is_new``, and at least ``depth`` rows on each side."""
+        if self._rows.newest_share() > _WORTH_READING_ALL:
             rows = self._rows.read()
         else:
             cells = materialize(self._cells_around(batch_no, depth))
@@ -52,15 +54,26 @@ class History:
                 .collect()[0]
             )
             wanted = cells.drop("batches")
-            rows = self._rows.read(F.broadcast(wanted) if count <= MAX_BROADCAST_KEYS else wanted, batches)
+            if count <= MAX_BROADCAST_KEYS:
+                wanted = F.broadcast(wanted)
+            rows = self._rows.read(wanted, batches)
         return rows.withColumn(IS_NEW, F.col(BATCH) == batch_no).drop(BATCH, *self._cell)
 
     def _cells_around(self, batch_no: int, depth: int) -> DataFrame:
-        # A row may be written by several batches, so only the largest count is sure not to overstate.
-        cells = self._index.read().groupBy(*self._keys, *self._cell).agg(
-            F.max("count").alias("least_rows"),
-            F.collect_set(BATCH).alias("batches"),
-            F.expr(f"max({BATCH}) = {batch_no} AS is_touched"),
+        place = [*self._keys, *self._cell]
+        if (indexed := self._index.next_batch()) <= batch_no:
+            recent = self._rows.changes_since(indexed)
+            entries = recent.groupBy(*place, F.col(BATCH).alias("writer")).count()
+            self._index.write(batch_no, entries)
+        # Several batches may write the same row, so adding their counts could overstate.
+        cells = (
+            self._index.read()
+            .groupBy(*place)
+            .agg(
+                F.max("count").alias("least_rows"),
+                F.collect_set("writer").alias("batches"),
+                F.expr(f"max(writer) = {batch_no} AS is_touched"),
+            )
         )
         is_near = F.col("is_touched")
         if depth:
@@ -72,4 +85,4 @@ class History:
                 "rows_between", F.least(start - behind, ahead - stop)
             )
             is_near = F.col("rows_between") < depth
-        return cells.where(is_near).select(*self._keys, *self._cell, "batches")
+        return cells.where(is_near).select(*place, "batches")

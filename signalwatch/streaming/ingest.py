@@ -1,4 +1,4 @@
-"""Streams that store what arrives: typed rows from uploads, and the current version of each line."""
+"""Streams that store what arrives: typed rows from uploads, and each line's current version."""
 
 from __future__ import annotations
 
@@ -26,14 +26,11 @@ class UploadIngest(StreamJob):
         self._quarantine = ChangeTable(spark, f"{folder}/quarantine")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        parsed = parse_uploads(batch).persist()
-        try:
-            rows = clean(accepted_lines(parsed, "has_label"))
-            known_label = F.when(F.col("has_label"), F.col(LABEL))
-            self._measurements.write(batch_no, rows.withColumn(LABEL, known_label).drop("has_label"))
-            self._quarantine.write(batch_no, quarantine(parsed))
-        finally:
-            parsed.unpersist()
+        parsed = parse_uploads(batch)
+        rows = clean(accepted_lines(parsed, "has_label"))
+        rows = rows.withColumn(LABEL, F.expr(f"if(has_label, {LABEL}, NULL)")).drop("has_label")
+        self._measurements.write(batch_no, rows)
+        self._quarantine.write(batch_no, quarantine(parsed))
 
     def read(self) -> DataFrame:
         return self._measurements.read().drop(BATCH)
@@ -48,16 +45,16 @@ def _newest_line(lines: DataFrame, *aggregates: str) -> DataFrame:
     return merged.select(*("line.*" if name == "line" else name for name in merged.columns))
 
 
+def _merge_versions(rows: DataFrame) -> DataFrame:
+    return _newest_line(rows, "sum(versions) AS versions", f"max({BATCH}) AS {BATCH}")
+
+
 class LatestMeasurements(StreamJob):
     """The last-logged raw line per receiver, epoch and channel, and how many versions were seen."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._lines = ChangeTable(
-            spark,
-            f"{folder}/lines",
-            lambda rows: _newest_line(rows, "sum(versions) AS versions", f"max({BATCH}) AS {BATCH}"),
-        )
+        self._lines = ChangeTable(spark, f"{folder}/lines", _merge_versions)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         self._lines.write(batch_no, _newest_line(batch, "count(*) AS versions"))

@@ -52,6 +52,7 @@ class StreamJob(ABC):
         """Stream a stored table's rows, unchanged, through a new job and return its result."""
         landing = f"{self.folder}/_backfill"
         files_per_batch = max(1, -(-table.rdd.getNumPartitions() // batches))
-        table.repartitionByRange(batches * files_per_batch, *self.arrival_order).write.parquet(landing)
+        deliveries = table.repartitionByRange(batches * files_per_batch, *self.arrival_order)
+        deliveries.write.parquet(landing)
         self.start(landing, files_per_batch).awaitTermination()
         return self.read()

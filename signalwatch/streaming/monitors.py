@@ -1,4 +1,4 @@
-"""Running statistics. Each batch stores its own sums, which merge with earlier ones in any order."""
+"""Running statistics. Each batch stores its own sums, which merge with the others in any order."""
 
 from __future__ import annotations
 
@@ -63,7 +63,7 @@ class CrossSatelliteStats(StreamJob):
         self._moments = ChangeTable(spark, f"{folder}/sections", _merge_moments)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        moments = []
+        moments = ["count(prn) AS prn_count"]
         for name in SIGNALS:
             moments += [
                 f"count({name}) AS {name}_count",
@@ -71,13 +71,14 @@ class CrossSatelliteStats(StreamJob):
                 f"count({name}) * var_pop({name}) AS {name}_spread",
             ]
         sections = clean(batch).where("rx_time IS NOT NULL").groupBy(*SECTION_KEY)
-        self._moments.write(batch_no, sections.agg(*map(F.expr, (*moments, "count(prn) AS prn_count"))))
+        self._moments.write(batch_no, sections.agg(*map(F.expr, moments)))
 
     def read(self) -> DataFrame:
         statistics = []
         for name in SIGNALS:
+            variance = f"try_divide({name}_spread, {name}_count - 1)"
             statistics += [
                 f"{name}_mean AS {name}_mean_time",
-                f"if({name}_count > 1, sqrt({name}_spread / ({name}_count - 1)), 0) AS {name}_std_time",
+                f"coalesce(sqrt({variance}), 0) AS {name}_std_time",
             ]
         return self._moments.read().selectExpr(*SECTION_KEY, *statistics, "prn_count")

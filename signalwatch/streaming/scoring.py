@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from signalwatch.columns import EPOCH_KEY, LABEL, RECEIVER
+from signalwatch.defaults import WINDOW_EPOCHS
 from signalwatch.models.detector import Detector
 from signalwatch.operators.blending import ErrorBounds, blend, is_flagged
 from signalwatch.operators.cross_sections import section_features
 from signalwatch.operators.features import roll_up, with_row_features
-from signalwatch.operators.windows import WINDOW_EPOCHS
 from signalwatch.runtime import materialize
 from signalwatch.sources.changes import BATCH, ChangeTable, keep_latest
 from signalwatch.streaming.history import IS_NEW, History
@@ -29,8 +29,9 @@ class EpochScoring(StreamJob):
         super().__init__(spark, folder)
         self._detector = detector
         self._tracks = TrackFeatures(spark, folder)
-        self._epochs = History(spark, f"{folder}/epochs", RECEIVER, TIME_CELL, keep_latest(*EPOCH_KEY))
-        self._predictions = ChangeTable(spark, f"{folder}/predictions", keep_latest(*EPOCH_KEY))
+        latest = keep_latest(*EPOCH_KEY)
+        self._epochs = History(spark, f"{folder}/epochs", RECEIVER, TIME_CELL, latest)
+        self._predictions = ChangeTable(spark, f"{folder}/predictions", latest)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         self._tracks.apply(batch, batch_no)

@@ -57,13 +57,19 @@ def assert_same_rows(actual, expected, rtol: float = 1e-9, atol: float = 1e-7) -
 
 
 @contextmanager
-def blocks_of(spark, rows: int):
-    """Make every group longer than ``rows`` count as hot, so that small tables get cut."""
-    spark.conf.set(BLOCK_ROWS_SETTING, str(rows))
+def session_settings(spark, settings: dict[str, str]):
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(BLOCK_ROWS_SETTING)
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def blocks_of(spark, rows: int):
+    """Make every group longer than ``rows`` count as hot, so that small tables get cut."""
+    return session_settings(spark, {BLOCK_ROWS_SETTING: str(rows)})
 
 
 def roc_auc(labels: pd.Series, scores: pd.Series) -> float:
@@ -74,3 +80,10 @@ def roc_auc(labels: pd.Series, scores: pd.Series) -> float:
 
 def f1_score(labels: pd.Series, flagged: pd.Series) -> float:
     return 2 * ((labels == 1) & flagged).sum() / max((labels == 1).sum() + flagged.sum(), 1)
+
+
+def assert_rank_within(estimate: float, values: pd.Series, fraction: float, error: float) -> None:
+    """The estimate's rank is off by at most ``error`` of the values, plus one."""
+    slack = 1e-7 + 1e-9 * abs(estimate)
+    assert (values < estimate - slack).sum() <= (fraction + error) * len(values) + 1
+    assert (values <= estimate + slack).sum() >= max((fraction - error) * len(values) - 1, 1)
