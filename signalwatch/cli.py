@@ -15,7 +15,7 @@ from signalwatch.models.detector import Detector, StoredDetector
 from signalwatch.models.isolation import ForestSettings
 from signalwatch.plans import experiments, explore, prepare, score, train
 from signalwatch.plans.incremental import EpochStore
-from signalwatch.runtime import CHECKPOINT_SETTING, build_session
+from signalwatch.runtime import build_session
 from signalwatch.sources.logs import read_log
 from signalwatch.sources.runs import Run
 from signalwatch.sources.uploads import read_uploads
@@ -134,7 +134,9 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="signalwatch", description="Detect spoofed signals.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    parser.add_argument("--checkpoint-dir", help=f"a shared folder; sets {CHECKPOINT_SETTING}")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
 
     def add(name: str, action: Callable, described: Callable, *parents) -> None:
@@ -162,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and print where its output lies and its report as JSON."""
     options = _parser().parse_args(arguments)
-    settings = {CHECKPOINT_SETTING: options.checkpoint_dir} if options.checkpoint_dir else {}
+    settings = dict(setting.split("=", 1) for setting in options.conf)
     result = options.action(build_session(options.master, settings), options)
     report = {"path": result.path, **result.report} if isinstance(result, Run) else result
     print(json.dumps(report, indent=2))

@@ -17,7 +17,7 @@ from signalwatch.defaults import SEED, WINDOW_EPOCHS
 from signalwatch.models.recurrent import LATENT, RecurrentAutoencoder, Tensors
 from signalwatch.models.shards import Shards
 
-_WINDOWS_PER_CHUNK = 128
+_WINDOWS_PER_CHUNK = 32
 _ADAM_DECAYS = (0.9, 0.999)
 _ADAM_EPSILON = 1e-8
 

@@ -1,6 +1,8 @@
 """A recurrent autoencoder: LSTM layers squeeze a window into 16 numbers and unfold it again.
 
-Inside, arrays run (step, unit, window), which keeps each gate contiguous in memory.
+Inside, arrays run (step, unit, window), which keeps each gate contiguous in memory. Arithmetic has
+the precision of the windows: single in training for speed, and double in scoring, where a score
+must not depend on which windows share its batch.
 """
 
 from __future__ import annotations
@@ -69,9 +71,8 @@ class RecurrentAutoencoder:
         self, windows: np.ndarray, dropout: float = 0.0, random: np.random.Generator | None = None
     ) -> tuple[np.ndarray, list[_Backward]]:
         steps, way_back = windows.shape[1], []
-        # Far beyond the point where gates saturate, but safe from overflow in single precision.
-        signal = np.clip(windows, -1e30, 1e30).transpose(1, 2, 0)
-        signal = signal.astype(self.tensors["out_fc.bias"].dtype, order="C")
+        signal = np.ascontiguousarray(windows.transpose(1, 2, 0))
+        tensors = {name: t.astype(signal.dtype, copy=False) for name, t in self.tensors.items()}
 
         def through(layer: Callable, *arguments) -> None:
             nonlocal signal
@@ -83,19 +84,19 @@ class RecurrentAutoencoder:
             for layer in range(LAYERS):
                 if layer and dropout:
                     through(_dropout, dropout, random)
-                through(_lstm, self.tensors, f"{part}.{{}}_l{layer}", steps)
+                through(_lstm, tensors, f"{part}.{{}}_l{layer}", steps)
 
         stack("encoder")
         through(_last_step)
-        through(_dense, self.tensors, "enc_fc")
-        through(_dense, self.tensors, "dec_fc")
+        through(_dense, tensors, "enc_fc")
+        through(_dense, tensors, "dec_fc")
         stack("decoder")
-        through(_dense, self.tensors, "out_fc")
+        through(_dense, tensors, "out_fc")
         return signal.transpose(2, 0, 1), way_back
 
 
 def _weight_slope(slope: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    return np.tensordot(slope, inputs, axes=((0, 2), (0, 2)))
+    return (slope @ inputs.transpose(0, 2, 1)).sum(axis=0)
 
 
 def _bias_slope(slope: np.ndarray) -> np.ndarray:

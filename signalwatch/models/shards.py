@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -93,10 +95,23 @@ class Shards:
         self._outdated.append(self._data)
         self._release()
 
-    def summarize(self, work: Callable, parameters: Any = None, merge: Callable = add_up) -> Any:
-        """One pass: ``work(shard, parameters)`` on every shard, merged into one result."""
+    def summarize(self, work: Callable, parameters: Any = None) -> Any:
+        """One pass: the sum of ``work(shard, parameters)`` over all shards."""
+
+        def per_task(shards: Iterator, shared: Any) -> Any:
+            return reduce(add_up, (work(shard, shared) for shard in shards))
+
+        return self.summarize_by_task(per_task, parameters, add_up)
+
+    def summarize_by_task(self, work: Callable, parameters: Any, merge: Callable) -> Any:
+        """A pass in which ``work`` takes all of a task's shards, to fill one large summary."""
         shared = self._context.broadcast(parameters)
-        summaries = self._data.map(lambda shard: work(shard, shared.value))
+
+        def unless_empty(shards: Iterator) -> Iterator:
+            for first in shards:
+                yield work(chain([first], shards), shared.value)
+
+        summaries = self._data.mapPartitions(unless_empty)
         if self._tasks <= _MERGE_FAN_IN:
             result = summaries.reduce(merge)
         else:

@@ -5,34 +5,47 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from signalwatch.columns import RECEIVER, SIGNALS
+from signalwatch.columns import RECEIVER, SECTION_FEATURES, SIGNALS
 from signalwatch.functions.text import formulas
 from signalwatch.operators.blocks import BLOCK, Blocks
 from signalwatch.operators.tracks import TRACK_ORDER
 
 SECTION_KEY = ("receiver_id", "rx_time")
 
+# A long sum of ranges would lose digits, so their whole metres and the rest are averaged apart.
+RANGE_MEAN_PARTS = {
+    "whole_metres": "avg(rint(pseudorange_m))",
+    "part_metres": "avg(pseudorange_m - rint(pseudorange_m))",
+}
 
-def _statistics() -> dict[str, Column]:
-    sql = {}
-    for name in SIGNALS:
-        sql[f"{name}_mean_time"] = f"avg({name})"
-        sql[f"{name}_std_time"] = f"stddev_samp({name})"
-    return formulas(**sql, prn_count="count(prn)")
+
+def _aggregates() -> dict[str, Column]:
+    return formulas(
+        cn0_mean_time="avg(cn0)",
+        carrier_doppler_hz_mean_time="avg(carrier_doppler_hz)",
+        prn_count="count(prn)",
+        **RANGE_MEAN_PARTS,
+        **{f"{name}_std_time": f"stddev_samp({name})" for name in SIGNALS},
+    )
 
 
-def _zero_for_lone_values(rows: DataFrame) -> DataFrame:
-    return rows.fillna(0, [f"{name}_std_time" for name in SIGNALS])
+def _statistics() -> dict[str, str]:
+    """The seven statistics as SQL over the aggregates. A lone value has deviation 0."""
+    return (
+        {name: name for name in SECTION_FEATURES}
+        | {f"{name}_std_time": f"coalesce({name}_std_time, 0)" for name in SIGNALS}
+        | {"pseudorange_m_mean_time": " + ".join(RANGE_MEAN_PARTS)}
+    )
 
 
 def section_statistics(measurements: DataFrame) -> DataFrame:
     """One row per cross-section: mean and deviation of each signal, and the satellite count."""
-    return _zero_for_lone_values(
+    return (
         measurements.where("rx_time IS NOT NULL")
         .groupBy(*SECTION_KEY)
-        .agg(*(value.alias(name) for name, value in _statistics().items()))
+        .agg(*(value.alias(name) for name, value in _aggregates().items()))
+        .selectExpr(*SECTION_KEY, *(f"{sql} AS {name}" for name, sql in _statistics().items()))
     )
 
 
@@ -47,12 +60,15 @@ def section_features(measurements: DataFrame, by: Sequence[str] = RECEIVER) -> D
 
 def across_satellites(logs: Blocks, rows: DataFrame) -> DataFrame:
     """:func:`section_features` for rows that already lie in the blocks of ``logs``."""
-    statistics = _statistics()
-    clocked = {name: F.expr(f"if(rx_time IS NULL, NULL, {name})") for name in statistics}
+    clocked = {name: f"if(rx_time IS NULL, NULL, {sql})" for name, sql in _statistics().items()}
     deviations = formulas(
         cn0_dev="cn0 - cn0_mean_time",
         doppler_dev="abs(carrier_doppler_hz - carrier_doppler_hz_mean_time)",
         pseudo_dev="abs(pseudorange_m - pseudorange_m_mean_time)",
     )
-    rows = _zero_for_lone_values(logs.with_peer_aggregates(rows, statistics))
-    return rows.withColumns(clocked).withColumns(deviations)
+    return (
+        logs.with_peer_aggregates(rows, _aggregates())
+        .withColumns(formulas(**clocked))
+        .withColumns(deviations)
+        .drop(*RANGE_MEAN_PARTS)
+    )

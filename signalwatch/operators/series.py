@@ -81,7 +81,7 @@ def satellite_summary(log: DataFrame, jumps: DataFrame) -> DataFrame:
 
 
 def iterated_sigma_jumps(
-    log: DataFrame, sigmas: float = SIGMAS, jumps_per_task: int = 1_000_000
+    log: DataFrame, sigmas: float = SIGMAS, jumps_per_task: int = 200_000
 ) -> DataFrame:
     """Repeat the sigma test without the jumps found so far, since huge ones hide smaller ones.
 

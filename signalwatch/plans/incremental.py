@@ -7,8 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalwatch.columns import EPOCH_KEY, RECEIVER
-from signalwatch.operators.blocks import BLOCK, Blocks
+from signalwatch.columns import EPOCH_KEY, RECEIVER, ROW_KEY
+from signalwatch.operators.blocks import Blocks
 from signalwatch.operators.cleaning import clean
 from signalwatch.operators.features import as_columns, epoch_vectors
 from signalwatch.runtime import broadcast_if_small
@@ -18,11 +18,12 @@ from signalwatch.sources.logs import as_log
 _log = logging.getLogger(__name__)
 
 
-def with_lateness(log: DataFrame) -> DataFrame:
-    """Add ``is_late``: whether the receiver had already logged a later epoch."""
-    logs = Blocks(log, RECEIVER, ["row_id"])
+def punctual_and_late(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide a log's rows. A row is late if its receiver had already logged a later epoch."""
+    logs = Blocks(log.select(*ROW_KEY), RECEIVER, ["row_id"])
     rows = logs.with_running_maxima(logs.rows, {"latest_time": F.col("time")})
-    return rows.withColumn("is_late", F.expr("time < latest_time")).drop("latest_time", BLOCK)
+    late = broadcast_if_small(rows.where("time < latest_time").select("row_id"))
+    return log.join(late, "row_id", "left_anti"), log.join(late, "row_id", "left_semi")
 
 
 class EpochStore:

@@ -10,8 +10,8 @@ from signalwatch.operators import cross_sections, tracks
 from signalwatch.operators.cleaning import clean
 from signalwatch.operators.features import group_statistics
 from signalwatch.plans import prepare
-from signalwatch.plans.incremental import EpochStore, with_lateness
-from signalwatch.runtime import materialize, scratch_path
+from signalwatch.plans.incremental import EpochStore, punctual_and_late
+from signalwatch.runtime import scratch_path
 from signalwatch.sources import uploads
 from signalwatch.sources.logs import read_log_table
 from signalwatch.sources.tables import read_table
@@ -124,8 +124,7 @@ def standardize_epochs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def incremental_epoch_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored epoch features after a delivery of the punctual lines and one of the late ones."""
-    log = materialize(with_lateness(read_table(spark, sf_dir, "train_log")))
     store = EpochStore(spark, scratch_path(spark))
-    store.apply(log.where("NOT is_late"))
-    store.apply(log.where("is_late"))
+    for delivery in punctual_and_late(read_table(spark, sf_dir, "train_log")):
+        store.apply(delivery)
     return group_statistics(store.read())

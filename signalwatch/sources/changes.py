@@ -44,7 +44,7 @@ class _Part(NamedTuple):
     first: int
     last: int
     tier: int
-    name: str
+    path: str
 
 
 class ChangeTable:
@@ -59,6 +59,7 @@ class ChangeTable:
     ):
         self._spark, self._folder, self._fan_in = spark, folder, fan_in
         self._merge = merge or (lambda rows: rows)
+        self._own_parts: list[_Part] | None = None
         self._schema = None
 
     def next_batch(self) -> int:
@@ -68,7 +69,7 @@ class ChangeTable:
     def newest_share(self) -> float:
         """The share of the table's bytes that the last batch added; 0 once it has been merged."""
         parts = self._parts()
-        sizes = [files.size_in_bytes(self._spark, f"{self._folder}/{part.name}") for part in parts]
+        sizes = [files.size_in_bytes(self._spark, part.path) for part in parts]
         return 0.0 if parts[-1].tier else sizes[-1] / sum(sizes)
 
     def write(self, batch_no: int, changes: DataFrame) -> None:
@@ -103,14 +104,21 @@ class ChangeTable:
         return self._merge(rows) if len(parts) > 1 else rows
 
     def _commit(self, first: int, last: int, tier: int, rows: DataFrame) -> None:
+        kept = [part for part in self._parts() if part.last < first]
+        self._own_parts = None
         with files.committing(self._spark, self._folder, f"{first:09d}-{last:09d}-{tier}") as path:
             rows.write.parquet(path)
+        self._own_parts = [*kept, _Part(first, last, tier, path)]
         self._schema = self._schema or rows.schema
 
     def _parts(self) -> list[_Part]:
-        """The parts that no merged part supersedes, oldest first."""
-        names = files.committed(self._spark, self._folder)
-        found = (_Part(*map(int, name.split("-")[:3]), name) for name in names)
+        """The parts that no merged part supersedes, oldest first. The writer needs no listing."""
+        if self._own_parts is not None:
+            return self._own_parts
+        found = (
+            _Part(*map(int, name.split("-")[:3]), f"{self._folder}/{name}")
+            for name in files.committed(self._spark, self._folder)
+        )
         parts: list[_Part] = []
         for part in sorted(found, key=lambda part: (part.first, -part.last)):
             if not parts or part.first > parts[-1].last:
@@ -121,4 +129,4 @@ class ChangeTable:
         if not parts:
             raise FileNotFoundError(f"{self._folder} holds no committed batch")
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*(f"{self._folder}/{part.name}" for part in parts))
+        return reader.parquet(*(part.path for part in parts))

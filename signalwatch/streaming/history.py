@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalwatch.functions.text import formulas
+from signalwatch.operators.blocks import BLOCK, Blocks
 from signalwatch.runtime import MAX_BROADCAST_KEYS, materialize
 from signalwatch.sources.changes import BATCH, ChangeTable, Merge
 
@@ -75,14 +76,19 @@ class History:
                 F.expr(f"max(writer) = {batch_no} AS is_touched"),
             )
         )
-        is_near = F.col("is_touched")
-        if depth:
-            along = Window.partitionBy(*self._keys).orderBy(*self._cell)
-            stop, start = F.col("stop"), F.expr("stop - least_rows")
-            behind = F.max(F.when(is_near, stop)).over(along.rowsBetween(-depth, 0))
-            ahead = F.min(F.when(is_near, start)).over(along.rowsBetween(0, depth))
-            cells = cells.withColumn("stop", F.sum("least_rows").over(along)).withColumn(
-                "rows_between", F.least(start - behind, ahead - stop)
-            )
-            is_near = F.col("rows_between") < depth
-        return cells.where(is_near).select(*place, "batches")
+        nearby = self._within_reach(cells, depth) if depth else cells.where("is_touched")
+        return nearby.select(*place, "batches")
+
+    def _within_reach(self, cells: DataFrame, depth: int) -> DataFrame:
+        """The cells that fewer than ``depth`` rows may separate from a touched one."""
+        forwards = Blocks(materialize(cells), self._keys, list(self._cell))
+        placed = forwards.with_running_sums(forwards.rows, {"stop": F.col("least_rows")})
+        behind = {"last_stop": F.expr("if(is_touched, stop, NULL)")}
+        placed = forwards.with_running_maxima(placed, behind).drop(BLOCK)
+        # Negated, a cell's start is its stop on the way back.
+        mirrored = placed.withColumn("stop_back", F.expr("least_rows - stop"))
+        backwards = Blocks(materialize(mirrored), self._keys, ["stop_back"])
+        ahead = {"last_stop_back": F.expr("if(is_touched, stop_back, NULL)")}
+        rows_between = "least(stop - last_stop, stop_back - last_stop_back) - least_rows"
+        placed = backwards.with_running_maxima(backwards.rows, ahead)
+        return placed.where(f"{rows_between} < {depth}")

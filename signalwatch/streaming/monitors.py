@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from signalwatch.columns import RECEIVER, SIGNALS
 from signalwatch.functions import parsing
 from signalwatch.operators.cleaning import audit_counts, clean, is_clean
-from signalwatch.operators.cross_sections import SECTION_KEY
+from signalwatch.operators.cross_sections import RANGE_MEAN_PARTS, SECTION_KEY
 from signalwatch.sources.changes import BATCH, ChangeTable
 from signalwatch.streaming.job import StreamJob
 
 _MINUTE_KEY = (*RECEIVER, "minute_start")
+_RANGE_MEAN = " + ".join(RANGE_MEAN_PARTS.values())
 
 
 def _merge_minutes(rows: DataFrame) -> DataFrame:
@@ -65,9 +66,10 @@ class CrossSatelliteStats(StreamJob):
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         moments = ["count(prn) AS prn_count"]
         for name in SIGNALS:
+            mean = _RANGE_MEAN if name == "pseudorange_m" else f"avg({name})"
             moments += [
                 f"count({name}) AS {name}_count",
-                f"avg({name}) AS {name}_mean",
+                f"{mean} AS {name}_mean",
                 f"count({name}) * var_pop({name}) AS {name}_spread",
             ]
         sections = clean(batch).where("rx_time IS NOT NULL").groupBy(*SECTION_KEY)

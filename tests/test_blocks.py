@@ -42,14 +42,16 @@ def test_results_do_not_depend_on_the_cuts(spark, block_rows):
     with blocks_of(spark, block_rows):
         blocks = Blocks(rows, ["key"], ORDER)
     recent = F.sum("value").over(blocks.window("lane").rowsBetween(-4, -1))
-    actual = blocks.look_back(4, lambda r: r.withColumn("recent", recent), within=["lane"])
-    actual = blocks.with_running_sums(actual, {"total": F.col("value")})
-    actual = blocks.with_running_maxima(actual, {"record": F.col("id")})
-    actual = blocks.with_group_aggregates(actual, {"size": F.count("*")})
-    actual = blocks.with_peer_aggregates(actual, {"peers": F.sum("value")})
-
-    columns = ("id", "recent", "total", "record", "size", "if(clock IS NULL, 0, peers) AS peers")
-    assert_same_rows(actual.selectExpr(*columns), expected.selectExpr(*columns))
+    results = {
+        "recent": blocks.look_back(4, lambda r: r.withColumn("recent", recent), within=["lane"]),
+        "total": blocks.with_running_sums(blocks.rows, {"total": F.col("value")}),
+        "record": blocks.with_running_maxima(blocks.rows, {"record": F.col("id")}),
+        "size": blocks.with_group_aggregates(blocks.rows, {"size": F.count("*")}),
+        "peers": blocks.with_peer_aggregates(blocks.rows, {"peers": F.sum("value")}),
+    }
+    for name, actual in results.items():
+        defined = "clock IS NOT NULL" if name == "peers" else "true"
+        assert_same_rows(*(table.where(defined).select("id", name) for table in (actual, expected)))
 
 
 def test_a_hot_group_with_a_stuck_clock_is_cut_evenly(spark):

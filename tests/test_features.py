@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signalwatch.columns import EPOCH_FEATURES, MEASUREMENTS
 from signalwatch.operators import splits
 from signalwatch.operators.cleaning import clean
-from signalwatch.operators.cross_sections import section_features
+from signalwatch.operators.cross_sections import section_features, section_statistics
 from signalwatch.operators.features import epoch_features, with_row_features
 from signalwatch.operators.tracks import track_features
 from signalwatch.sources.tables import small_table
@@ -66,6 +66,13 @@ def test_a_cross_section_counts_rows_and_leaves_out_those_without_a_clock(spark)
     assert found["cn0_dev"] == [-2, 0, 2, None]
 
 
+def test_the_mean_range_of_a_huge_cross_section_keeps_its_digits(spark):
+    line = measurements(spark, pseudorange_m=[21938398.759])
+    copies = line.withColumn("row_id", F.explode(F.sequence(F.lit(1), F.lit(500_000))))
+    mean = section_statistics(copies).first().pseudorange_m_mean_time
+    assert mean == pytest.approx(21938398.759, rel=0, abs=1e-8)
+
+
 def test_later_rows_never_change_earlier_track_features(odd_log):
     rows, early = clean(odd_log), "rx_time < 700"
     assert_same_rows(track_features(rows).where(early), track_features(rows.where(early)))
@@ -91,7 +98,7 @@ def test_all_features_take_one_shuffle_and_no_python(odd_log):
     assert "Python" not in plan_of(epochs)
 
 
-def test_hot_receivers_need_no_single_task_and_are_rescanned_alone(spark, odd_log):
+def test_hot_receivers_are_cut_and_need_no_single_task(spark, odd_log):
     with blocks_of(spark, 900):
         plan = plan_of(epoch_features(clean(odd_log)))
     assert "hashpartitioning(receiver_id" in plan and "block_no" in plan

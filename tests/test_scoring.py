@@ -16,8 +16,6 @@ from tests.brute_force import SlowDetector, read_upload
 from tests.support import assert_same_rows, blocks_of, sql_result
 
 KEY = ["receiver_id", "time"]
-# The network's weights and arithmetic are in single precision.
-NETWORK_PRECISION = 1e-6
 
 
 @pytest.fixture(scope="module")
@@ -46,21 +44,21 @@ def expected(slow, vectors) -> pd.DataFrame:
 )
 def test_scores_per_epoch(spark, odd_tables, expected, query, columns):
     assert expected[columns[0]].nunique() > 1
-    assert_same_rows(query(spark, odd_tables), expected[KEY + columns], NETWORK_PRECISION)
+    assert_same_rows(query(spark, odd_tables), expected[KEY + columns])
 
 
 def test_a_full_size_detector(spark, sample_tables):
     vectors = sql_result(sample_tables, "aligned_feature_vectors")
     expected = SlowDetector(sample_tables).score(vectors)
     found = scoring.score_field_log(spark, sample_tables)
-    assert_same_rows(found, expected[found.columns], NETWORK_PRECISION)
+    assert_same_rows(found, expected[found.columns])
 
 
 def test_windows_run_across_blocks(spark, odd_tables, expected):
     windows = expected[~expected.padded].rename(columns={"time": "end_time"})
     with blocks_of(spark, 25):
         found = scoring.recurrent_window_errors(spark, odd_tables)
-    assert_same_rows(found, windows[found.columns], NETWORK_PRECISION)
+    assert_same_rows(found, windows[found.columns])
 
 
 def test_a_forest_too_large_to_broadcast_is_applied_in_groups(spark, detector, vectors, expected):
@@ -85,7 +83,7 @@ def test_worst_features_of_anomalous_windows(spark, odd_tables, slow, expected):
         for window in alarms.itertuples()
         for place, position in enumerate(np.argsort(-window.feature_errors)[:3], 1)
     ]
-    assert_same_rows(scoring.anomaly_top_features(spark, odd_tables), worst, NETWORK_PRECISION)
+    assert_same_rows(scoring.anomaly_top_features(spark, odd_tables), worst)
 
 
 def test_reliance_equals_scoring_again_for_each_feature(spark, odd_tables, slow, expected):
@@ -112,7 +110,7 @@ def test_uploads_are_scored_as_one_log_per_receiver(spark, odd_tables, slow, tmp
     log = [line | {"row_id": number} for number, line in enumerate(lines)]
     expected = scores_of(pa.Table.from_pylist(log, made_up.LOG_LAYOUT), slow, tmp_path)
     found = scoring.score_log_files(spark, odd_tables)
-    assert_same_rows(found, expected[found.columns], NETWORK_PRECISION)
+    assert_same_rows(found, expected[found.columns])
 
 
 def test_evaluation_counts_each_receivers_calls(spark, odd_tables, odd_log, slow, tmp_path):

@@ -121,7 +121,7 @@ def test_late_rows_revise_just_the_predictions_they_change(spark, odd_tables, de
     slow = SlowDetector(odd_tables)
     vectors = sql_result(odd_tables, "live_feature_vectors")
     expected = slow.score(vectors, bounds=(0, slow.config["lstm_thresh"]))
-    assert_same_rows(job.read(), expected[job.read().columns], rtol=1e-6)
+    assert_same_rows(job.read(), expected[job.read().columns])
     (last_batch,) = (tmp_path / "predictions").glob("000000002-*")
     assert 20 <= pq.read_table(last_batch).num_rows < 60
 
