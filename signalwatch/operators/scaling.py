@@ -51,7 +51,8 @@ class Scaler:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = zip(range(len(self.names)), self.names, self.means, self.scales)
-        return small_table(spark, rows, "position int, feature string, mean double, scale double")
+        schema = "position int, feature string, mean double, scale double"
+        return small_table(spark, rows, schema).coalesce(1)
 
     def standardize(self, vectors: DataFrame) -> DataFrame:
         """Standardise ``features``, in double precision."""
