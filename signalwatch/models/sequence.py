@@ -34,6 +34,7 @@ from signalwatch.sources.tables import small_table
 NETWORK_SCHEMA = "tensor_name string, n_rows int, n_cols int, weights array<float>"
 
 _EARLIER = WINDOW_EPOCHS - 1
+_LARGEST = float(np.finfo(np.float32).max)
 _SEGMENT_WINDOWS = 64
 _SHARD_WINDOWS = 1 << 14
 
@@ -165,7 +166,9 @@ def fit_sequence_model(
     genuine: DataFrame, names: Sequence[str], method: LinearFit | RecurrentFit = LinearFit()
 ) -> tuple[SequenceModel, list[PassLoss]]:
     """Fit on materialized genuine epochs. Each receiver's latest windows are only measured."""
-    scaler = Scaler.fit(genuine, names)
+    # The model sees an overflowed feature as the largest float, and so must its scaler.
+    finite = f"transform(features, x -> least(greatest(x, -{_LARGEST}), {_LARGEST})) AS features"
+    scaler = Scaler.fit(genuine.selectExpr(finite), names)
     vectors = genuine.selectExpr(*EPOCH_KEY, "CAST(features AS ARRAY<FLOAT>) AS features")
     epochs = materialize(
         Blocks(vectors, RECEIVER, ["time"], row_cost=WINDOW_COST)

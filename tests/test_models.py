@@ -186,6 +186,13 @@ class TestSequenceModel:
         errors = [((saved.rebuild(kind) - kind) ** 2).mean() for kind in (fitting, held_out)]
         assert errors == pytest.approx(losses[-1][3:], rel=1e-4)
 
+    def test_overflowed_features_leave_all_errors_finite(self, spark):
+        matrix = self.waves().astype(float)
+        matrix[7] = np.inf, -1e300, 1e39
+        epochs = epochs_of(spark, matrix)
+        model, _ = fit_sequence_model(epochs, self.NAMES)
+        assert np.isfinite([model.alarm_level, *model.score(epochs).toPandas().recon_error]).all()
+
     def test_twenty_epochs_leave_no_window_to_fit_on(self, spark):
         with pytest.raises(ValueError, match="no window"):
             fit_sequence_model(epochs_of(spark, noise(20, 3)), self.NAMES)
