@@ -9,8 +9,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -72,6 +73,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so that readers fetch only the columns they use."""
+    path = path or scratch_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a :func:`stored` whose tables go to a new folder that is removed after the block.
+
+    A result that is needed after the block must be materialized inside it.
+    """
+    folder = scratch_path(spark)
+    try:
+        yield lambda rows: stored(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        files.remove(spark, folder)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Count a narrow table of join keys and mark it for broadcast if it is small enough."""
     keys = materialize(keys)

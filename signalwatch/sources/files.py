@@ -29,6 +29,12 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that the caller named and made itself in this run."""
+    system, location = _locate(spark, own_folder)
+    system.delete(location, True)
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     system, location = _locate(spark, folder)
     return system.getContentSummary(location).getLength()
