@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalwatch.columns import ISOLATION_SCORE
+from signalwatch.columns import EPOCH_KEY, ISOLATION_SCORE
 from signalwatch.models.shards import as_matrix
-from signalwatch.models.trees import MAX_BROADCAST_NODES, TREE_SCHEMA, Trees, node_values
-from signalwatch.runtime import materialize, ship_package
-
-FOREST_SCHEMA = f"{TREE_SCHEMA}, leaf_size array<int>, sample_size int"
+from signalwatch.models.trees import MAX_BROADCAST_NODES, Trees, node_values
+from signalwatch.runtime import materialize, ship_package, stored
 
 _EULER_GAMMA = 0.5772156649
 
@@ -53,26 +52,26 @@ class IsolationForest:
     def score(self, vectors: DataFrame) -> DataFrame:
         """Add ``iso_score``, from -1 (most unusual) to just below 0.
 
-        A forest too large for one broadcast is applied in groups of trees, one pass each.
+        A forest too large for one broadcast is applied in groups of trees, one pass each. The
+        passes leave only keys and sums of depths behind, which are then joined to the vectors.
         """
-        ship_package(vectors.sparkSession)
-        vectors = vectors.withColumn("depths", self._depths(self._groups[0]))
-        for group in self._groups[1:]:
-            total = F.col("depths") + self._depths(group)
-            vectors = materialize(vectors).withColumn("depths", total)
+        spark = vectors.sparkSession
+        ship_package(spark)
+        if len(self._groups) == 1:
+            shared = spark.sparkContext.broadcast(self._load(self._groups[0]))
+            vectors = vectors.withColumn("depths", _depths(shared))
+        else:
+            vectors, passes = stored(vectors), []
+            for group in self._groups:
+                shared = spark.sparkContext.broadcast(self._load(group))
+                part = _depths(shared).alias("part")
+                passes.append(materialize(vectors.select(*EPOCH_KEY, part)))
+                shared.destroy()
+            parts = reduce(DataFrame.union, passes).groupBy(*EPOCH_KEY)
+            vectors = vectors.join(parts.agg(F.sum("part").alias("depths")), list(EPOCH_KEY))
         score = F.expr(f"-pow(2, -depths / {self._tree_count})")
         return vectors.withColumn(ISOLATION_SCORE, score).drop("depths")
 
-    def _depths(self, group: tuple[int, int]) -> Column:
-        shared = self.table.sparkSession.sparkContext.broadcast(self._load(group))
-
-        @F.arrow_udf("double")
-        def relative_depths(features: pa.Array) -> pa.Array:
-            trees, values = shared.value
-            return pa.array(trees.sum_leaves(as_matrix(features), values))
-
-        return relative_depths("features")
-
     def _read_group(self, group: tuple[int, int]) -> tuple[Trees, np.ndarray]:
         """The trees, and each leaf's path length relative to the one expected in its tree."""
         table = self.table.where(F.col("tree_id").between(*group)).toArrow().sort_by("tree_id")
@@ -86,3 +85,12 @@ class IsolationForest:
             moves[level] = depth
         expected = np.repeat(_expected_depth(sample_sizes), np.diff([*trees.roots, len(moves)]))
         return trees, (moves + _expected_depth(node_values(table, "leaf_size"))) / expected
+
+
+def _depths(shared: Broadcast) -> Column:
+    @F.arrow_udf("double")
+    def relative_depths(features: pa.Array) -> pa.Array:
+        trees, values = shared.value
+        return pa.array(trees.sum_leaves(as_matrix(features), values))
+
+    return relative_depths("features")
