@@ -1,12 +1,14 @@
 """The two forms of the sequence model, and how each is fitted on shards of windows.
 
 Both squeeze a window through 16 numbers under squared error. The linear form is solved in a few
-passes. The recurrent form is trained on all shards at once, which average their weights after
-every pass (local SGD; McMahan et al., 2017).
+passes. The recurrent form is trained on all shards at once, which average their weights every
+few steps (local SGD; McMahan et al., 2017).
 """
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,6 +19,9 @@ from signalwatch.defaults import SEED, WINDOW_EPOCHS
 from signalwatch.models.recurrent import LATENT, RecurrentAutoencoder, Tensors
 from signalwatch.models.shards import Shards
 
+_log = logging.getLogger(__name__)
+
+_WINDOWS_PER_SHARD = 2048
 _WINDOWS_PER_CHUNK = 32
 _ADAM_DECAYS = (0.9, 0.999)
 _ADAM_EPSILON = 1e-8
@@ -111,6 +116,9 @@ class LinearFit:
     passes: int = 8
     seed: int = SEED
 
+    def shard_count(self, windows: int) -> int:
+        return math.ceil(windows / _WINDOWS_PER_SHARD)
+
     def fit(self, shards: Shards, width: int) -> tuple[Autoencoder, list[PassLoss]]:
         cells = WINDOW_EPOCHS * width
         spread = np.random.default_rng(self.seed).normal(size=(cells, min(3 * LATENT, cells)))
@@ -137,39 +145,52 @@ def _times_scatter(shard: WindowShard, basis: np.ndarray) -> tuple[int, np.ndarr
 
 @dataclass(frozen=True)
 class RecurrentFit:
-    """Adam on shuffled batches in every shard. Weights and moments are averaged after each pass."""
+    """Adam on shuffled batches in every worker. Every pass uses every fitting window.
+
+    Workers step side by side, so a pass has as many steps as one worker has batches. Unless
+    ``workers`` is given, there is one for every 2,048 windows or part of it: a small log is trained
+    as by a single solver, and no larger one gets fewer than 16 default steps a pass. Weights and
+    moments are averaged after ``steps_per_average`` steps, and at the end of each pass.
+    """
 
     passes: int = 40
     batch_size: int = 64
     learning_rate: float = 0.001
     dropout: float = 0.1
     seed: int = SEED
+    workers: int | None = None
+    steps_per_average: int = 48
+
+    def shard_count(self, windows: int) -> int:
+        return self.workers or math.ceil(windows / _WINDOWS_PER_SHARD)
 
     def fit(self, shards: Shards, width: int) -> tuple[Autoencoder, list[PassLoss]]:
         # Each tensor travels with Adam's two moments, stacked behind it.
         start = RecurrentAutoencoder.random(width, self.seed).tensors
         state = {name: np.stack([tensor, 0 * tensor, 0 * tensor]) for name, tensor in start.items()}
+        most = shards.summarize_by_task(lambda own, _: max(len(s.fitting) for s in own), None, max)
         steps, losses = 0.0, []
         for done in range(self.passes):
-            windows, weighted, taken, sums = shards.summarize(self._train, (state, steps, done))
-            if done:
-                losses.append(PassLoss.from_sums(done, sums))
-            state = {name: total / np.float32(windows) for name, total in weighted.items()}
-            steps = taken / windows
-        model = RecurrentAutoencoder({name: stacked[0] for name, stacked in state.items()})
-        losses.append(PassLoss.from_sums(self.passes, shards.summarize(_error_sums, model)))
-        return model, losses
-
-    def _train(self, shard: WindowShard, progress: tuple[Tensors, float, int]) -> tuple:
-        """Measure the last pass's result, then train on. Sums are weighted by the windows."""
-        received, steps, done = progress
+            for first in range(0, most, self.steps_per_average * self.batch_size):
+                progress = state, steps, done, first
+                windows, weighted, taken = shards.summarize(self._train, progress)
+                state = {name: total / np.float32(windows) for name, total in weighted.items()}
+                steps = taken / windows
+            errors = shards.summarize(_error_sums, _model(state))
+            losses.append(PassLoss.from_sums(done + 1, errors))
+            _log.info("%s", losses[-1])
+        return _model(state), losses
+
+    def _train(self, shard: WindowShard, progress: tuple[Tensors, float, int, int]) -> tuple:
+        """Step through the next stretch of this pass. Sums are weighted by the windows in it."""
+        received, steps, done, first = progress
         state = {name: stacked.copy() for name, stacked in received.items()}
-        model = RecurrentAutoencoder({name: stacked[0] for name, stacked in state.items()})
-        sums = _error_sums(shard, model) if done else 0
-        random = np.random.default_rng([self.seed, done, shard.number])
+        model = _model(state)
+        shuffled = np.random.default_rng([self.seed, done, shard.number]).permutation(shard.fitting)
+        ends = shuffled[first : first + self.steps_per_average * self.batch_size]
+        random = np.random.default_rng([self.seed, done, shard.number, first + 1])
         first_decay, second_decay = _ADAM_DECAYS
-        shuffled = random.permutation(shard.fitting)
-        for batch in window_batches(shard.epochs, shuffled, self.batch_size):
+        for batch in window_batches(shard.epochs, ends, self.batch_size):
             steps += 1
             rate = self.learning_rate / (1 - first_decay**steps)
             for name, gradient in model.gradients(batch, self.dropout, random).items():
@@ -178,5 +199,8 @@ class RecurrentFit:
                 power += (1 - second_decay) * (gradient * gradient - power)
                 usual_size = np.sqrt(power / (1 - second_decay**steps))
                 weights -= rate * trend / (usual_size + _ADAM_EPSILON)
-        windows = len(shard.fitting)
-        return windows, {name: windows * s for name, s in state.items()}, windows * steps, sums
+        return len(ends), {name: len(ends) * s for name, s in state.items()}, len(ends) * steps
+
+
+def _model(state: Tensors) -> RecurrentAutoencoder:
+    return RecurrentAutoencoder({name: stacked[0] for name, stacked in state.items()})

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from signalwatch.columns import EPOCH_KEY, RECEIVER
 from signalwatch.defaults import WINDOW_EPOCHS
+from signalwatch.errors import InsufficientData
 from signalwatch.models.autoencoders import (
     Autoencoder,
     LinearFit,
@@ -23,7 +24,7 @@ from signalwatch.models.autoencoders import (
     feature_errors,
 )
 from signalwatch.models.recurrent import RecurrentAutoencoder
-from signalwatch.models.shards import Shards, as_matrix, shard_count
+from signalwatch.models.shards import Shards, as_matrix
 from signalwatch.operators.blocks import LEAD_IN, Blocks
 from signalwatch.operators.evaluation import alarm_level
 from signalwatch.operators.scaling import Scaler
@@ -36,7 +37,6 @@ NETWORK_SCHEMA = "tensor_name string, n_rows int, n_cols int, weights array<floa
 _EARLIER = WINDOW_EPOCHS - 1
 _LARGEST = float(np.finfo(np.float32).max)
 _SEGMENT_WINDOWS = 64
-_SHARD_WINDOWS = 1 << 14
 
 
 def read_network(table: DataFrame, width: int) -> Autoencoder:
@@ -177,7 +177,7 @@ def fit_sequence_model(
     )
     windows = epochs.where(f"position >= {_EARLIER} AND NOT held_out").count()
     if windows == 0:
-        raise ValueError(
+        raise InsufficientData(
             f"no window is left for fitting: no receiver has over {WINDOW_EPOCHS} genuine epochs"
         )
 
@@ -187,7 +187,7 @@ def fit_sequence_model(
         f"""explode(sequence(position DIV {_SEGMENT_WINDOWS},
                              (position + {_EARLIER}) DIV {_SEGMENT_WINDOWS})) AS segment""",
     )
-    count = shard_count(windows, 2 * _SEGMENT_WINDOWS, _SHARD_WINDOWS)
+    count = method.shard_count(windows)
     with Shards(segments, (*RECEIVER, "segment"), count, partial(_pack, scaler)) as shards:
         autoencoder, losses = method.fit(shards, len(names))
 

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from signalwatch.runtime import ship_package
 
 _CACHE = StorageLevel.MEMORY_AND_DISK
-_WORTHWHILE_SHARDS = 8
 _TASKS_PER_CORE = 4
-_MERGE_FAN_IN = 32
+_SHARDS_PER_TASK = 32
+_MERGE_FAN_IN = 16
 _UPDATES_PER_CHECKPOINT = 25
 
 
@@ -40,11 +40,6 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.nan_to_num(values).reshape(len(vectors), -1)
 
 
-def shard_count(rows: int, least_rows: int, most_rows: int) -> int:
-    """How many shards to deal. It ignores the cluster's size, so that a seed fixes the model."""
-    return max(1, min(_WORTHWHILE_SHARDS, rows // least_rows), math.ceil(rows / most_rows))
-
-
 def add_up(left: Any, right: Any) -> Any:
     """Sum two summaries made of dicts, tuples and numbers. A key in only one dict is kept."""
     if isinstance(left, dict):
@@ -73,10 +68,11 @@ class Shards:
             return pa.table({"shard": [pickle.dumps(shard)]})
 
         ship_package(rows.sparkSession)
-        self._context = rows.sparkSession.sparkContext
+        self.count, self._spark = count, rows.sparkSession
+        self._context = self._spark.sparkContext
         # The fewest tasks that keep the cluster busy, each with a bounded number of shards.
         busy = _TASKS_PER_CORE * self._context.defaultParallelism
-        self._tasks = min(count, max(busy, count // _MERGE_FAN_IN))
+        self._tasks = min(count, max(busy, count // _SHARDS_PER_TASK))
         self._data = (
             rows.withColumn("shard_no", F.pmod(F.xxhash64(*by), F.lit(count)).cast("int"))
             .repartitionById(self._tasks, "shard_no")
@@ -95,6 +91,18 @@ class Shards:
         self._outdated.append(self._data)
         self._release()
 
+    def steer(self, fit: Callable[[Shards | LoneShard], Any]) -> Any:
+        """Run a fit of many passes. A lone shard's task steers it too, to spare a job per pass."""
+        if self.count > 1:
+            return fit(self)
+        return self._data.map(lambda shard: fit(LoneShard(shard))).collect()[0]
+
+    def rows(self, work: Callable, parameters: Any, schema: str) -> DataFrame:
+        """The rows that ``work(shard, parameters)`` yields, to be used before the shards close."""
+        shared = self._context.broadcast(parameters)
+        rows = self._data.flatMap(lambda shard: work(shard, shared.value))
+        return self._spark.createDataFrame(rows, schema, verifySchema=False)
+
     def summarize(self, work: Callable, parameters: Any = None) -> Any:
         """One pass: the sum of ``work(shard, parameters)`` over all shards."""
 
@@ -132,3 +140,19 @@ class Shards:
     def _release(self) -> None:
         while self._outdated:
             self._outdated.pop().unpersist()
+
+
+class LoneShard:
+    """The passes of :class:`Shards` over one shard that the running task already holds."""
+
+    def __init__(self, shard: Any):
+        self._shard = shard
+
+    def summarize(self, work: Callable, parameters: Any = None) -> Any:
+        return work(self._shard, parameters)
+
+    def summarize_by_task(self, work: Callable, parameters: Any, merge: Callable) -> Any:
+        return work(iter([self._shard]), parameters)
+
+    def update(self, work: Callable, parameters: Any) -> None:
+        self._shard = work(self._shard, parameters)

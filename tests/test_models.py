@@ -46,7 +46,8 @@ class TestIsolationForest:
     def test_every_node_obeys_the_growing_rule(self, spark):
         matrix = np.zeros((700, 30), np.float32)
         matrix[:, :2] = noise(700, 2).round()
-        forest = fit_isolation_forest(epochs_of(spark, matrix), ForestSettings(6, sample_share=1))
+        settings = ForestSettings(6, sample_share=1, shard_epochs=200, task_walks=300)
+        forest = fit_isolation_forest(epochs_of(spark, matrix), settings)
         for tree in forest.table.toArrow().to_pylist():
             reached = pd.DataFrame([(*walk(tree, row, True), tuple(row)) for row in matrix])
             assert len(set(reached[0])) == tree["left_child"].count(-1)
@@ -57,7 +58,7 @@ class TestIsolationForest:
     def test_samples_are_exact_and_outliers_score_lowest(self, spark):
         matrix = noise(999, 4)
         matrix[:5] += 8
-        epochs, settings = epochs_of(spark, matrix), ForestSettings(20, broadcast_nodes=12_000)
+        epochs, settings = epochs_of(spark, matrix), ForestSettings(20, shard_epochs=400)
         forest = fit_isolation_forest(epochs, settings)
         trees = forest.table.orderBy("tree_id").collect()
         assert [(t.tree_id, sum(t.leaf_size), t.sample_size) for t in trees] == [
@@ -68,13 +69,27 @@ class TestIsolationForest:
         again = fit_isolation_forest(epochs.repartition(7), settings)
         assert again.table.orderBy("tree_id").collect() == trees
 
+    def test_the_forest_is_the_same_wherever_its_nodes_grow(self, spark, monkeypatch):
+        epochs, passes, run = epochs_of(spark, noise(300, 4)), [], Shards.summarize_by_task
+        monkeypatch.setattr(Shards, "summarize_by_task", lambda *a: passes.append(1) or run(*a))
+
+        def fit(**sizes) -> tuple[list, int]:
+            passes.clear()
+            forest = fit_isolation_forest(epochs, ForestSettings(5, **sizes))
+            return forest.table.orderBy("tree_id").collect(), len(passes)
+
+        trees, usual_passes = fit()
+        assert usual_passes == 2 and fit(broadcast_nodes=10) == (trees, 2)
+        mostly_shared, more_passes = fit(task_walks=100)
+        assert mostly_shared == trees and more_passes > 2
+
     def test_two_epochs_are_too_few(self, spark):
         with pytest.raises(ValueError, match="2 genuine epochs"):
             fit_isolation_forest(epochs_of(spark, noise(2, 3)))
 
 
 class TestBoosting:
-    SETTINGS = BoostingSettings(rounds=64, learning_rate=0.2, rounds_per_stage=16)
+    SETTINGS = BoostingSettings(rounds=64, learning_rate=0.2)
 
     @staticmethod
     def margins(booster, matrix: np.ndarray) -> np.ndarray:
@@ -86,8 +101,8 @@ class TestBoosting:
 
     def test_leaf_values_are_newton_steps_over_all_shards(self, spark):
         matrix = noise(3000, 5)
-        labels = self.labels(matrix)
-        settings = BoostingSettings(rounds=3, max_depth=3, row_share=1, rounds_per_stage=1)
+        labels = self.labels(matrix + noise(3000, 5, seed=2) / 2)
+        settings = BoostingSettings(rounds=12, row_share=1, shard_epochs=1000)
         epochs = epochs_of(spark, matrix, spoofed=labels)
         ((booster, _),) = fit_boosters(epochs, [Fit(3.0)], settings)
         margins, weights = np.zeros(3000), 1 + 2 * labels
@@ -96,9 +111,36 @@ class TestBoosting:
             chance = sigmoid(margins)
             slope, curvature = weights * (chance - labels), weights * chance * (1 - chance)
             steps = -0.05 * np.bincount(leaves, slope) / (np.bincount(leaves, curvature) + 1)
-            assert tree["leaf_value"] == pytest.approx(list(steps)) and depths.max() == 3
+            assert tree["leaf_value"] == pytest.approx(list(steps), abs=1e-8) and depths.max() == 7
             margins += steps[leaves]
 
+    def test_the_first_split_is_the_best_over_all_epochs(self, spark):
+        matrix = noise(2000, 5).round()
+        labels = self.labels(matrix + noise(2000, 5, seed=2))
+        settings = BoostingSettings(1, 1, row_share=1, feature_share=1, shard_epochs=500)
+        epochs = epochs_of(spark, matrix, spoofed=labels)
+        ((booster, _),) = fit_boosters(epochs, [Fit(1.0)], settings)
+
+        def gain(feature: int, cut: float) -> float:
+            sides = (labels[matrix[:, feature] < cut], labels[matrix[:, feature] >= cut])
+            return sum((0.5 - side).sum() ** 2 / (len(side) / 4 + 1) for side in sides)
+
+        (tree,) = booster.table.to_pylist()
+        best = max(gain(feature, cut) for feature in range(5) for cut in np.arange(-2.5, 3))
+        assert gain(tree["split_feature"][0], tree["split_cut"][0]) == best
+
+    def test_one_seed_gives_one_model_on_any_number_of_shards(self, spark):
+        matrix, folds = noise(2400, 6), np.arange(2400, dtype=np.int32) % 5 + 1
+        labels = self.labels(matrix + noise(2400, 6, seed=2) / 2)
+        epochs = epochs_of(spark, matrix, spoofed=labels, fold=folds)
+        fits = [Fit(1.7, held_fold=5, stop_early=True), Fit(1.0, inputs=(0, 1, 2))]
+
+        def fit(shards: int) -> list:
+            settings = BoostingSettings(rounds=3, max_depth=3, shard_epochs=2400 // shards)
+            return [(model.table, losses) for model, losses in fit_boosters(epochs, fits, settings)]
+
+        assert fit(1) == fit(8) == fit(600)
+
     def test_models_learn_from_their_own_inputs_only(self, spark):
         matrix, unseen = noise(3000, 6), noise(1000, 6, seed=1)
         epochs = epochs_of(spark, matrix, spoofed=self.labels(matrix))
@@ -186,6 +228,14 @@ class TestSequenceModel:
         errors = [((saved.rebuild(kind) - kind) ** 2).mean() for kind in (fitting, held_out)]
         assert errors == pytest.approx(losses[-1][3:], rel=1e-4)
 
+    def test_workers_that_average_often_learn_as_much_as_one(self, spark):
+        epochs, fitting, _ = self.two_logs(spark, self.waves())
+        alone = RecurrentFit(passes=8, batch_size=24, learning_rate=0.004)
+        together = replace(alone, workers=2, batch_size=12, steps_per_average=6)
+        one, two = (fit_sequence_model(epochs, self.NAMES, fit)[1][-1] for fit in (alone, together))
+        assert one.fit_windows == two.fit_windows == len(fitting)
+        assert two.fit_loss < 1.1 * one.fit_loss
+
     def test_overflowed_features_leave_all_errors_finite(self, spark):
         matrix = self.waves().astype(float)
         matrix[7] = np.inf, -1e300, 1e39
