@@ -97,10 +97,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
+def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Count a narrow table of join keys and mark it for broadcast if it is small enough."""
     keys = materialize(keys)
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    return F.broadcast(keys) if keys.count() <= max_rows else keys
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

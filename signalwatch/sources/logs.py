@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalwatch.columns import LABEL, MEASUREMENTS
-from signalwatch.functions.parsing import counter
-from signalwatch.runtime import scratch_path
-from signalwatch.sources.tables import read_table, require_columns, small_table
+from signalwatch.runtime import scratch_path, scratch_tables
+from signalwatch.sources.csv_lines import LINE_KEY, REQUIRED_COLUMNS, read_data_lines, with_values
+from signalwatch.sources.runs import Run, publish
+from signalwatch.sources.tables import read_table, require_columns
 
-REQUIRED_COLUMNS = ("time", "channel", *MEASUREMENTS)
 LOG_TYPES = {
     "row_id": "bigint",
     "receiver_id": "bigint",
@@ -20,20 +22,72 @@ LOG_TYPES = {
 }
 LOG_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in LOG_TYPES.items())
 
-# monotonically_increasing_id counts the rows of a task in this many bits.
-_ROW_BITS = 33
+_log = logging.getLogger(__name__)
+_LINE_BITS = 36
 _FEW_SPLITS = 4
 
 
 def read_log(
-    spark: SparkSession, path: str, *, labelled: bool = False, file_format: str | None = None
+    spark: SparkSession,
+    path: str,
+    *,
+    labelled: bool = False,
+    file_format: str | None = None,
+    ingest_folder: str | None = None,
 ) -> DataFrame:
-    """Read a file or folder. The format is CSV if the name says so, and otherwise Parquet."""
+    """Read a file or folder. The format is CSV if the name says so, and otherwise Parquet.
+
+    CSV goes through :func:`ingest_csv` once. Name an ``ingest_folder`` to keep what it sets aside.
+    It is an error if no file has all columns.
+    """
     if file_format is None:
         file_format = "csv" if ".csv" in path.rstrip("/").rpartition("/")[2].lower() else "parquet"
-    if file_format == "csv":
-        return _spread(_read_csv_log(spark, path, labelled))
-    return _spread(as_log(spark.read.format(file_format).load(path), labelled=labelled))
+    if file_format != "csv":
+        return _spread(as_log(spark.read.format(file_format).load(path), labelled=labelled))
+    run = ingest_csv(spark, path, ingest_folder or scratch_path(spark), labelled=labelled)
+    if not run.report["accepted_files"] and run.report["missing_columns"]:
+        raise ValueError(f"the log lacks the column(s) {', '.join(run.report['missing_columns'])}")
+    if run.report["quarantined_lines"]:
+        _log.warning("lines set aside in %s: %s", run.path, run.report["quarantined_lines"])
+    return _spread(as_log(run.read("raw_lines"), labelled=labelled))
+
+
+def ingest_csv(spark: SparkSession, path: str, output: str, *, labelled: bool = False) -> Run:
+    """Read CSV logs to the end, and publish their ``raw_lines`` and a ``quarantine`` of the rest.
+
+    Each file has its own header, and no damaged line affects another. A log as one receiver writes
+    it needs no ids: it is receiver 0, in the order of file names and lines. The report counts the
+    accepted lines and those of each reason.
+    """
+    required, columns = (*REQUIRED_COLUMNS, *([LABEL] if labelled else [])), (*LOG_TYPES, LABEL)
+    optional = ("received_at", LABEL)
+    defaults = {
+        "row_id": F.expr(f"coalesce(row_id, shiftleft(file_id, {_LINE_BITS}) + line_no)"),
+        "receiver_id": F.expr("coalesce(receiver_id, 0)"),
+        "received_at": F.col("received_at").try_cast("timestamp"),
+    }
+    with scratch_tables(spark) as store, publish(spark, output) as run:
+        lines, layouts = read_data_lines(spark, path, columns, required, store)
+        found = layouts.selectExpr(
+            "count(DISTINCT file_name) FILTER (WHERE status = 'accepted') AS accepted",
+            "collect_set(missing_columns) AS missing",
+            *(f"max(places[{columns.index(name)}]) >= 0 AS {name}" for name in optional),
+        ).first()
+        parsed = with_values(lines, columns, ids=("row_id", "receiver_id"))
+        kept = [name for name in columns if name not in optional or found[name]]
+        accepted = parsed.where("problem IS NULL").withColumns(defaults)
+        set_aside = parsed.where("problem IS NOT NULL").selectExpr(
+            "file_name", *LINE_KEY, "problem AS reason", "missing_columns", "line AS line_text"
+        )
+        raw_lines = accepted.select("file_name", *LINE_KEY, *kept)
+        run.write_all({"raw_lines": raw_lines, "quarantine": set_aside})
+        run.report |= {
+            "accepted_files": found.accepted,
+            "missing_columns": sorted(set(",".join(found.missing).split(",")) - {""}),
+            "accepted_lines": run.read("raw_lines").count(),
+            "quarantined_lines": dict(run.read("quarantine").groupBy("reason").count().collect()),
+        }
+    return run
 
 
 def read_log_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,40 +124,3 @@ def as_log(rows: DataFrame, *, labelled: bool = False) -> DataFrame:
 def _with_plain_names(rows: DataFrame) -> DataFrame:
     renamed = {name: name.strip().lower() for name in rows.columns if name != name.strip().lower()}
     return rows.withColumnsRenamed(renamed) if renamed else rows
-
-
-def with_split_no(scan: DataFrame) -> DataFrame:
-    """Number the pieces that Spark reads a file source in, by file name and offset.
-
-    The list of pieces is collected. It is no longer than the one Spark holds to plan the scan.
-    """
-    piece = ["file_path", "file_block_start"]
-    rows = scan.select("*", *(f"_metadata.{name}" for name in piece))
-    pieces = sorted(rows.select(*piece).distinct().collect())
-    numbers = small_table(
-        scan.sparkSession,
-        [(*found, number) for number, found in enumerate(pieces)],
-        "file_path string, file_block_start bigint, split_no bigint",
-    )
-    return rows.join(numbers, piece).drop(*piece)
-
-
-def _read_csv_log(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
-    """A log as one receiver writes it needs no ids: it is receiver 0, with its lines in order.
-
-    All files must share one header. They are parsed once, into Parquet in the shared folder.
-    """
-    scan = spark.read.csv(path, header=True, enforceSchema=False, escape='"')
-    rows = _with_plain_names(scan)
-    require_columns(rows, (*REQUIRED_COLUMNS, *([LABEL] if labelled else [])), "the log")
-    if "row_id" not in rows.columns:
-        lines = rows.withColumn("line", F.monotonically_increasing_id() % (1 << _ROW_BITS))
-        row_id = F.shiftleft("split_no", _ROW_BITS) + F.col("line")
-        rows = with_split_no(lines).withColumn("row_id", row_id)
-    if "receiver_id" not in rows.columns:
-        rows = rows.withColumn("receiver_id", F.lit(0))
-    complaint = F.concat_ws(": ", F.lit("the log has a line without a readable time"), "time")
-    rows = rows.withColumn("time", F.coalesce(counter("time"), F.raise_error(complaint)))
-    parsed = scratch_path(spark)
-    as_log(rows, labelled=labelled).write.parquet(parsed)
-    return spark.read.parquet(parsed)

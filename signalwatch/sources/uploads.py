@@ -1,27 +1,24 @@
-"""Uploaded CSV files, each held as one ``body`` of text with a header of its own.
-
-Spark's CSV reader assumes one column order for all files and doesn't number lines, so uploads are
-split with string functions instead. No file or line can make a job fail.
-"""
+"""Uploaded CSV files, each held as one ``body`` of text with a header of its own."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalwatch.columns import LABEL
-from signalwatch.functions.parsing import counter
-from signalwatch.functions.text import formulas
-from signalwatch.sources.logs import REQUIRED_COLUMNS, with_split_no
+from signalwatch.runtime import broadcast_if_small
+from signalwatch.sources.csv_lines import (
+    LINE_KEY,
+    REQUIRED_COLUMNS,
+    file_ids,
+    with_layout,
+    with_values,
+)
 from signalwatch.sources.tables import require_columns
 
 UPLOAD_SCHEMA = "file_id bigint, receiver_id bigint, file_name string, body string"
-LINE_KEY = ("file_id", "line_no")
 
 _COLUMNS = (*REQUIRED_COLUMNS, LABEL)
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
-_WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def read_uploads(spark: SparkSession, path: str, receiver_pattern: str = r"/rx(\d+)/") -> DataFrame:
@@ -30,81 +27,33 @@ def read_uploads(spark: SparkSession, path: str, receiver_pattern: str = r"/rx(\
     ``receiver_pattern`` finds the receiver's id in a file's path. Without a match it is 0.
     """
     scan = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    receiver = F.regexp_extract("path", receiver_pattern, 1).try_cast("bigint")
-    return with_split_no(scan).select(
-        F.col("split_no").alias("file_id"),
+    scan = scan.withColumnRenamed("path", "file_name")
+    receiver = F.regexp_extract("file_name", receiver_pattern, 1).try_cast("bigint")
+    return scan.join(broadcast_if_small(file_ids(scan)), "file_name").select(
+        "file_id",
         F.coalesce(receiver, F.lit(0)).alias("receiver_id"),
-        F.col("path").alias("file_name"),
+        "file_name",
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 
-def _fields(line: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(rf"^{_QUOTED}\z"), inner).otherwise(field)
-
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"))
-    return F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(line, ","))
-
-
-def _with_headers(uploads: DataFrame) -> DataFrame:
-    """One row per file with its ``lines``, its ``status`` and the ``places`` of known columns."""
-    require_columns(uploads, ("file_id", "receiver_id", "body"), "the upload table")
-    text = F.regexp_replace(F.coalesce("body", F.lit("")), "^\ufeff", "")
-    header = F.expr("coalesce(get(lines, int(header_no) - 1), '')")
-    required = ", ".join(map(repr, sorted(REQUIRED_COLUMNS)))
-    known = ", ".join(map(repr, _COLUMNS))
-    layout = formulas(
-        width="size(names)",
-        places=f"transform(array({known}), name -> int(array_position(names, name)) - 1)",
-        has_label=f"array_contains(names, '{LABEL}')",
-        missing_columns=f"""
-            if(header_no = 0, '', array_join(array_except(array({required}), names), ','))""",
-    )
-    status = """
-        CASE WHEN header_no = 0 THEN 'empty'
-             WHEN missing_columns != '' THEN 'rejected'
-             ELSE 'accepted' END"""
-    return (
-        uploads.select("file_id", "receiver_id", F.split(text, r"\r?\n").alias("lines"))
-        .withColumn("header_no", F.expr("array_position(transform(lines, x -> x != ''), true)"))
-        .withColumn("names", F.transform(_fields(header), lambda name: F.lower(F.trim(name))))
-        .withColumns(layout)
-        .withColumn("status", F.expr(status))
-        .drop("names")
-    )
-
-
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """One row per data line, and one with ``line_no`` 0 that stands for the file as a whole.
 
     ``problem`` says why a file or line is set aside, and is null otherwise.
     """
+    require_columns(uploads, ("file_id", "receiver_id", "body"), "the upload table")
+    text = F.regexp_replace(F.coalesce("body", F.lit("")), "^\ufeff", "")
+    files = uploads.select("file_id", "receiver_id", F.split(text, r"\r?\n").alias("lines"))
+    header_no = F.expr("array_position(transform(lines, x -> x != ''), true)")
+    files = files.withColumn("header_no", header_no)
     lines = (
-        _with_headers(uploads)
-        .selectExpr("* EXCEPT (lines)", "posexplode(array_prepend(lines, NULL)) AS (index, line)")
-        .where("index = 0 OR (index > header_no AND line != '')")
-        # Filters can't pass a generator. Otherwise each one would split the line all over again.
-        .withColumn("fields", F.explode(F.array(_fields(F.col("line")))))
-    )
-    values = (
-        f"nullif(get(fields, places[{position}]), '') AS {name}"
-        for position, name in enumerate(_COLUMNS)
-    )
-    problem = (
-        F.when(F.expr("status = 'empty'"), "empty file")
-        .when(F.expr("status = 'rejected'"), F.expr("'header lacks ' || missing_columns"))
-        .when(F.expr("line_no = 0"), None)
-        .when(F.col("line").contains('"') & ~F.col("line").rlike(_WELL_QUOTED), "stray quote")
-        .when(F.expr("size(fields) > width"), "too many fields")
-        .when(counter("time").isNull(), "unreadable time")
-    )
-    return (
-        lines.selectExpr("*", "bigint(index) AS line_no", *values)
-        .withColumns({"problem": problem, "time": counter("time")})
-        .drop("index", "header_no", "width", "places", "fields")
+        with_layout(files, F.expr("get(lines, int(header_no) - 1)"), _COLUMNS, REQUIRED_COLUMNS)
+        .selectExpr("* EXCEPT (lines)", "posexplode(array_prepend(lines, NULL)) AS (line_no, line)")
+        .where("line_no = 0 OR (line_no > header_no AND line != '')")
+        .withColumn("line_no", F.col("line_no").cast("bigint"))
     )
+    return with_values(lines, _COLUMNS).drop("header_no")
 
 
 def accepted_lines(parsed: DataFrame, *extra: str) -> DataFrame:
@@ -117,7 +66,7 @@ def accepted_lines(parsed: DataFrame, *extra: str) -> DataFrame:
 def quarantine(parsed: DataFrame) -> DataFrame:
     """What was set aside, with the reason and the original line."""
     return parsed.where("problem IS NOT NULL").selectExpr(
-        *LINE_KEY, "receiver_id", "problem AS reason", "line"
+        *LINE_KEY, "receiver_id", "problem AS reason", "missing_columns", "line AS line_text"
     )
 
 

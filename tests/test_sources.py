@@ -7,17 +7,18 @@ from pathlib import Path
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from signalwatch.plans import prepare
 from signalwatch.queries import preparation
 from signalwatch.sources import files
 from signalwatch.sources.changes import ChangeTable, keep_latest
-from signalwatch.sources.logs import as_log, read_log
+from signalwatch.sources.logs import as_log, ingest_csv, read_log
 from signalwatch.sources.predictions import read_predictions, write_predictions
 from signalwatch.sources.runs import latest_run, publish
 from signalwatch.sources.tables import read_table, small_table
 from signalwatch.sources.uploads import read_uploads
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.made_up import HEADER
 from tests.support import assert_same_rows, session_settings
 
@@ -36,12 +37,13 @@ def test_ingest_gives_reasons_and_a_rerun_adds_no_row(spark, odd_tables, tmp_pat
     first = prepare.ingest_uploads(uploads, str(tmp_path))
     prepare.ingest_uploads(uploads, str(tmp_path))
     assert_same_rows(latest_run(spark, str(tmp_path)).read("raw_lines"), first.read("raw_lines"))
-    assert {row.reason for row in first.read("quarantine").collect()} > {
-        "empty file",
-        "header lacks tcd,time",
-        "stray quote",
-        "too many fields",
-        "unreadable time",
+    assert {(row.reason, row.missing_columns) for row in first.read("quarantine").collect()} > {
+        ("empty_file", ""),
+        ("rejected_file", "tcd,time"),
+        ("repeated_header", ""),
+        ("bad_quote", ""),
+        ("too_many_fields", ""),
+        ("bad_time", ""),
     }
 
 
@@ -65,6 +67,46 @@ def test_a_bare_csv_log_keeps_its_line_order_across_files_and_splits(spark, tmp_
     assert log.row_id.is_unique and set(log.receiver_id) == {0} and set(log.cn0) == {"1"}
 
 
+def test_damaged_csv_lines_are_set_aside_and_shift_no_value(spark, tmp_path):
+    # A made-up log with deliberately damaged lines.
+    good = f"ch0,7{',1' * 11},40"
+    damaged = {
+        3: ("too_many_fields", f"2,ch0,7,1,5{',1' * 10},40"),
+        4: ("bad_time", "receiver restarted"),
+        5: ("repeated_header", HEADER),
+        6: ("bad_quote", '3,"ch0'),
+    }
+    lines = [HEADER, f"1,{good}", *(text for _, text in damaged.values()), "", f"4,{good}", "5,ch1"]
+    (tmp_path / "log.csv").write_text("\r\n".join(lines))
+    log = read_log(spark, str(tmp_path / "log.csv"), ingest_folder=str(tmp_path / "ingest"))
+    accepted = log.orderBy("row_id").select("time", "cn0").collect()
+    assert accepted == [(1, "40"), (4, "40"), (5, None)]
+    run = latest_run(spark, str(tmp_path / "ingest"))
+    set_aside = run.read("quarantine").collect()
+    assert {row.line_no: (row.reason, row.line_text) for row in set_aside} == damaged
+    assert run.report["accepted_lines"] == 3
+    assert run.report["quarantined_lines"] == {reason: 1 for reason, _ in damaged.values()}
+    with pytest.raises(ValueError, match="lacks the column.* spoofed"):
+        read_log(spark, str(tmp_path / "log.csv"), labelled=True)
+
+
+def test_files_read_in_small_splits_give_what_uploads_give(spark, tmp_path):
+    bodies = [body for body in made_up.uploads()["body"].to_pylist() if body is not None]
+    bodies += [f"{start}{HEADER}\n7,ch0{end}" for start in ("", "\ufeff") for end in ("\r", "\r\n")]
+    (tmp_path / "in").mkdir()
+    for number, body in enumerate(bodies):
+        (tmp_path / "in" / f"{number:02d}.csv").write_bytes(body.encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        run = ingest_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    uploads = [{"file_id": n, "receiver_id": 0, "body": body} for n, body in enumerate(bodies)]
+    audits, lines = zip(*map(brute_force.read_upload, uploads))
+    number = F.expr("bigint(substr(file_name, -6, 2))")
+    accepted = run.read("raw_lines").withColumn("file_id", number).drop("file_name", "row_id")
+    assert_same_rows(accepted, sum(lines, []))
+    counts = dict(run.read("quarantine").groupBy(number).count().collect())
+    assert all(counts.get(audit["file_id"], 0) == audit["quarantined_lines"] for audit in audits)
+
+
 def test_a_missing_column_is_named(odd_log):
     with pytest.raises(ValueError, match="lacks the column.* tow, spoofed"):
         as_log(odd_log.drop("tow", "spoofed"), labelled=True)
