@@ -12,7 +12,7 @@ from signalwatch.operators.blocks import Blocks
 from signalwatch.operators.cleaning import clean
 from signalwatch.operators.features import as_columns, epoch_vectors
 from signalwatch.runtime import broadcast_if_small
-from signalwatch.sources.changes import BATCH, ChangeTable, keep_latest
+from signalwatch.sources.changes import BATCH, ChangeTable, Selection, keep_latest
 from signalwatch.sources.logs import as_log
 
 _log = logging.getLogger(__name__)
@@ -34,8 +34,10 @@ class EpochStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._rows = ChangeTable(spark, f"{folder}/measurements")
-        self._epochs = ChangeTable(spark, f"{folder}/epoch_features", keep_latest(*EPOCH_KEY))
+        self._rows = ChangeTable(spark, f"{folder}/measurements", cluster_by=RECEIVER)
+        self._epochs = ChangeTable(
+            spark, f"{folder}/epoch_features", keep_latest(*EPOCH_KEY), cluster_by=EPOCH_KEY
+        )
 
     def read(self) -> DataFrame:
         return as_columns(self._epochs.read().drop("is_inserted", BATCH))
@@ -68,8 +70,8 @@ class EpochStore:
         return report
 
     @staticmethod
-    def _receivers(rows: DataFrame) -> DataFrame:
-        return broadcast_if_small(rows.select(*RECEIVER).distinct())
+    def _receivers(rows: DataFrame) -> Selection:
+        return Selection(rows.select(*RECEIVER).distinct())
 
 
 def _differences(fresh: DataFrame, stored: DataFrame) -> DataFrame:

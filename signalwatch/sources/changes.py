@@ -2,20 +2,32 @@
 
 Each batch commits only the rows it changes, and readers merge the rows of a key. A write therefore
 costs as much as its batch, whatever the table's size, and repeating it does nothing.
+
+A table that is read by key is *clustered*: each part has a folder per hash bucket of its first
+clustering column, and is sorted by all of them. A read opens only the buckets of the wanted keys,
+and skips row groups by their values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+import json
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from signalwatch.runtime import MAX_BROADCAST_KEYS, materialize, shuffle_partitions
 from signalwatch.sources import files
 
 BATCH = "batch_no"
 
+# A part's number of buckets is a power of two up to this, chosen by the size of the cluster.
+_MAX_BUCKETS = 1024
+_MAX_PUSHED_KEYS = 64
+_LAYOUT_FILE = "_layout.json"
+
 # Turns the rows of several batches into one row per key, with the same columns. It must give the
 # same result whether or not some of its input was merged before.
 Merge = Callable[[DataFrame], DataFrame]
@@ -47,6 +59,32 @@ class _Part(NamedTuple):
     path: str
 
 
+class Selection:
+    """Keys to read, and what a scan can skip by. The columns begin as the clustering columns do."""
+
+    def __init__(self, keys: DataFrame):
+        keys, leading = materialize(keys), keys.columns[0]
+        extents = (F.struct(F.min(name), F.max(name)) for name in keys.columns)
+        found = keys.groupBy(_bucket(leading, _MAX_BUCKETS)).agg(F.count("*"), *extents).collect()
+        self.buckets = {row[0] for row in found}
+        is_small = sum(row[1] for row in found) <= MAX_BROADCAST_KEYS
+        self._keys = F.broadcast(keys) if is_small else keys
+        self._filter = F.lit(bool(found))
+        for name, ranges in zip(keys.columns, list(zip(*found))[2:]):
+            lows, highs = zip(*ranges)
+            if lows == highs and len(lows) <= _MAX_PUSHED_KEYS:
+                self._filter &= F.col(name).isin(*lows)
+            else:
+                self._filter &= F.col(name).between(min(lows), max(highs))
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._filter).join(self._keys, self._keys.columns, "left_semi")
+
+
+def _bucket(name: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(name).cast("string")), F.lit(buckets))
+
+
 class ChangeTable:
     """A table that one writer extends by numbered batches. Without ``merge`` it only appends.
 
@@ -55,12 +93,18 @@ class ChangeTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, merge: Merge | None = None, fan_in: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        merge: Merge | None = None,
+        fan_in: int = 16,
+        cluster_by: Sequence[str] = (),
     ):
         self._spark, self._folder, self._fan_in = spark, folder, fan_in
         self._merge = merge or (lambda rows: rows)
         self._own_parts: list[_Part] | None = None
-        self._schema = None
+        self._cluster_by = list(cluster_by)
+        self._layouts: dict[_Part, dict] = {}
 
     def next_batch(self) -> int:
         """The number after that of the last committed batch."""
@@ -88,7 +132,7 @@ class ChangeTable:
         return self._scan(recent).where(f"{BATCH} >= {batch_no}")
 
     def read(
-        self, matching: DataFrame | None = None, batches: Collection[int] | None = None
+        self, matching: Selection | None = None, batches: Collection[int] | None = None
     ) -> DataFrame:
         """The current rows with their ``batch_no``, or only those that agree with ``matching``.
 
@@ -98,18 +142,42 @@ class ChangeTable:
         if batches is not None:
             wanted = [p for p in parts if any(p.first <= number <= p.last for number in batches)]
             parts = wanted or parts[-1:]
-        rows = self._scan(parts)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+        rows = self._scan(parts, matching)
         return self._merge(rows) if len(parts) > 1 else rows
 
+    def superseded(self) -> list[str]:
+        """The folders of merged-away parts. They can be expired once no query reads them."""
+        current = {part.path for part in self._parts()}
+        present = set(files.names_in(self._spark, self._folder))
+        names = present.intersection(files.committed(self._spark, self._folder))
+        return sorted({f"{self._folder}/{name}" for name in names} - current)
+
     def _commit(self, first: int, last: int, tier: int, rows: DataFrame) -> None:
         kept = [part for part in self._parts() if part.last < first]
         self._own_parts = None
         with files.committing(self._spark, self._folder, f"{first:09d}-{last:09d}-{tier}") as path:
-            rows.write.parquet(path)
+            self._write_part(rows, path)
         self._own_parts = [*kept, _Part(first, last, tier, path)]
-        self._schema = self._schema or rows.schema
+
+    def _write_part(self, rows: DataFrame, path: str) -> None:
+        layout = {"schema": rows.schema.jsonValue()}
+        if self._cluster_by:
+            buckets = 1 << (shuffle_partitions(self._spark) - 1).bit_length()
+            layout["buckets"] = min(buckets, _MAX_BUCKETS)
+            # Rebalancing splits the bucket of a hot key over several tasks.
+            rows = rows.withColumn("bucket", _bucket(self._cluster_by[0], layout["buckets"]))
+            rows = rows.hint("rebalance", "bucket")
+            rows = rows.sortWithinPartitions("bucket", *self._cluster_by)
+            rows.write.partitionBy("bucket").parquet(path)
+        else:
+            rows.write.parquet(path)
+        files.write_bytes(self._spark, f"{path}/{_LAYOUT_FILE}", json.dumps(layout).encode())
+
+    def _layout(self, part: _Part) -> dict:
+        if part not in self._layouts:
+            content = files.read_bytes(self._spark, f"{part.path}/{_LAYOUT_FILE}")
+            self._layouts[part] = json.loads(content)
+        return self._layouts[part]
 
     def _parts(self) -> list[_Part]:
         """The parts that no merged part supersedes, oldest first. The writer needs no listing."""
@@ -125,8 +193,17 @@ class ChangeTable:
                 parts.append(part)
         return parts
 
-    def _scan(self, parts: list[_Part]) -> DataFrame:
+    def _scan(self, parts: list[_Part], matching: Selection | None = None) -> DataFrame:
         if not parts:
             raise FileNotFoundError(f"{self._folder} holds no committed batch")
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*(part.path for part in parts))
+        folders = [folder for part in parts for folder in self._folders(part, matching)]
+        reader = self._spark.read.schema(StructType.fromJson(self._layout(parts[-1])["schema"]))
+        rows = reader.parquet(*folders, recursiveFileLookup=True)
+        return rows if matching is None else matching.narrow(rows)
+
+    def _folders(self, part: _Part, matching: Selection | None) -> list[str]:
+        if matching is None or not (buckets := self._layout(part).get("buckets")):
+            return [part.path]
+        wanted = {f"bucket={number % buckets}" for number in matching.buckets}
+        names = wanted.intersection(files.names_in(self._spark, part.path))
+        return [f"{part.path}/{name}" for name in sorted(names)]

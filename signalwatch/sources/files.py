@@ -42,7 +42,12 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
 
 def committed(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders that :func:`committing` completed."""
-    system, location = _locate(spark, f"{folder}/{_COMMITS}")
+    return names_in(spark, f"{folder}/{_COMMITS}")
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))

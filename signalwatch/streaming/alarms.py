@@ -9,7 +9,7 @@ from signalwatch.columns import EPOCH_KEY, RECEIVER
 from signalwatch.defaults import DEFAULT_THRESHOLD
 from signalwatch.operators.episodes import MAX_ALARM_GAP, with_episode_start
 from signalwatch.runtime import materialize
-from signalwatch.sources.changes import BATCH, ChangeTable, keep_first, keep_latest
+from signalwatch.sources.changes import BATCH, ChangeTable, Selection, keep_first, keep_latest
 from signalwatch.sources.tables import archived_scores
 from signalwatch.streaming.history import IS_NEW, History
 from signalwatch.streaming.job import StreamJob
@@ -33,7 +33,7 @@ class AlarmEpisodes(StreamJob):
         self._threshold, self._max_gap = threshold, max_gap
         once, latest = keep_first(*EPOCH_KEY), keep_latest(*RECEIVER, "start_time")
         self._alarms = History(spark, f"{folder}/alarms", RECEIVER, TIME_CELL, once)
-        self._episodes = ChangeTable(spark, f"{folder}/episodes", latest)
+        self._episodes = ChangeTable(spark, f"{folder}/episodes", latest, cluster_by=RECEIVER)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         is_alarm = F.col("probability") >= self._threshold
@@ -45,7 +45,7 @@ class AlarmEpisodes(StreamJob):
     def read(self) -> DataFrame:
         return self._current()
 
-    def _current(self, receivers: DataFrame | None = None) -> DataFrame:
+    def _current(self, receivers: Selection | None = None) -> DataFrame:
         return self._episodes.read(receivers).where("NOT is_replaced").drop("is_replaced", BATCH)
 
     def _changes(self, batch_no: int) -> DataFrame:
@@ -59,7 +59,7 @@ class AlarmEpisodes(StreamJob):
             IS_NEW,
         )
         if batch_no:
-            stored = self._current(spans.select(*RECEIVER).distinct())
+            stored = self._current(Selection(spans.select(*RECEIVER).distinct()))
             spans = spans.unionByName(stored.withColumn(IS_NEW, F.lit(False)))
         spans = with_episode_start(materialize(spans), self._max_gap)
         grown = (

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from signalwatch.functions.text import formulas
 from signalwatch.operators.blocks import BLOCK, Blocks
-from signalwatch.runtime import MAX_BROADCAST_KEYS, materialize
-from signalwatch.sources.changes import BATCH, ChangeTable, Merge
+from signalwatch.runtime import materialize
+from signalwatch.sources.changes import BATCH, ChangeTable, Merge, Selection
 
 IS_NEW = "is_new"
 
@@ -34,8 +34,9 @@ class History:
         merge: Merge | None = None,
     ):
         self._keys, self._cell = list(keys), dict(cell)
-        self._rows = ChangeTable(spark, f"{folder}/rows", merge)
-        self._index = ChangeTable(spark, f"{folder}/index")
+        self._place = [*keys, *cell]
+        self._rows = ChangeTable(spark, f"{folder}/rows", merge, cluster_by=self._place)
+        self._index = ChangeTable(spark, f"{folder}/index", cluster_by=self._place)
 
     def add(self, batch_no: int, rows: DataFrame) -> None:
         self._rows.write(batch_no, rows.withColumns(formulas(**self._cell)))
@@ -49,27 +50,24 @@ class History:
             rows = self._rows.read()
         else:
             cells = materialize(self._cells_around(batch_no, depth))
-            count, batches = (
-                cells.selectExpr("explode(batches) AS batch")
-                .selectExpr("count(*)", "collect_set(batch)")
-                .collect()[0]
-            )
-            wanted = cells.drop("batches")
-            if count <= MAX_BROADCAST_KEYS:
-                wanted = F.broadcast(wanted)
-            rows = self._rows.read(wanted, batches)
+            batches = [row[0] for row in cells.select(F.explode("batches")).distinct().collect()]
+            rows = self._rows.read(Selection(cells.drop("batches")), batches)
         return rows.withColumn(IS_NEW, F.col(BATCH) == batch_no).drop(BATCH, *self._cell)
 
-    def _cells_around(self, batch_no: int, depth: int) -> DataFrame:
-        place = [*self._keys, *self._cell]
+    def update_index(self, batch_no: int) -> None:
+        """Index the batches up to the last one, whose number this is, unless that was done."""
         if (indexed := self._index.next_batch()) <= batch_no:
             recent = self._rows.changes_since(indexed)
-            entries = recent.groupBy(*place, F.col(BATCH).alias("writer")).count()
+            entries = recent.groupBy(*self._place, F.col(BATCH).alias("writer")).count()
             self._index.write(batch_no, entries)
+
+    def _cells_around(self, batch_no: int, depth: int) -> DataFrame:
+        self.update_index(batch_no)
+        touched = self._index.changes_since(batch_no).where(F.col("writer") == batch_no)
         # Several batches may write the same row, so adding their counts could overstate.
         cells = (
-            self._index.read()
-            .groupBy(*place)
+            self._index.read(Selection(touched.select(*self._keys).distinct()))
+            .groupBy(*self._place)
             .agg(
                 F.max("count").alias("least_rows"),
                 F.collect_set("writer").alias("batches"),
@@ -77,7 +75,7 @@ class History:
             )
         )
         nearby = self._within_reach(cells, depth) if depth else cells.where("is_touched")
-        return nearby.select(*place, "batches")
+        return nearby.select(*self._place, "batches")
 
     def _within_reach(self, cells: DataFrame, depth: int) -> DataFrame:
         """The cells that fewer than ``depth`` rows may separate from a touched one."""
