@@ -1,4 +1,4 @@
-"""Each satellite's readings by epoch, and the jumps in strength that stand out among them.
+"""Each satellite's readings by epoch, and the jumps that stand out among them.
 
 Unlike a track, a *series* follows ``time`` and keeps the rows where the signal was lost.
 """
@@ -6,14 +6,16 @@ Unlike a track, a *series* follows ``time`` and keeps the rows where the signal
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalwatch.columns import ROW_KEY
+from signalwatch.columns import MEASUREMENTS, ROW_KEY
 from signalwatch.functions.signals import early_late_difference, signed_timing
+from signalwatch.functions.text import formulas
 from signalwatch.operators.blocks import Blocks
 from signalwatch.operators.cleaning import readings
 from signalwatch.runtime import materialize, ship_package
@@ -21,54 +23,72 @@ from signalwatch.sources.tables import small_table
 
 SERIES_KEY = ["receiver_id", "prn"]
 SIGMAS = 3.0
+JUMP_SIGNALS = (*MEASUREMENTS[1:], "timing_residual", "elcd")
 
 _READINGS = ("cn0", "pseudorange_m", "carrier_doppler_hz")
 _LEAST_EXCESS = 1e-9
 _MAX_LONG_SERIES = 1 << 20
 
 
-def _series_rows(log: DataFrame) -> DataFrame:
-    return readings(log).where("prn IS NOT NULL")
+def series_rows(log: DataFrame) -> DataFrame:
+    """The typed rows of all series, with their signed timing and early-late difference."""
+    rows = readings(log).where("prn IS NOT NULL")
+    return rows.withColumns({"elcd": early_late_difference(), **signed_timing()})
 
 
-def _series(log: DataFrame) -> Blocks:
-    return Blocks(_series_rows(log), SERIES_KEY, ["time", "row_id"])
+def _series(rows: DataFrame) -> Blocks:
+    return Blocks(rows, SERIES_KEY, ["time", "row_id"])
 
 
 def _jumps(series: Blocks) -> DataFrame:
     return series.with_previous("cn0").withColumn("jump", F.expr("abs(cn0 - previous_cn0)"))
 
 
-def satellite_series(log: DataFrame) -> DataFrame:
-    """Strength, range, Doppler and signed timing residual of each series, numbered from 1."""
-    timing = signed_timing()
-    return (
-        _series(log)
-        .numbered()
-        .withColumns({"series_pos": F.col("position") + 1, **timing})
-        .select(*ROW_KEY, "prn", "series_pos", *_READINGS, *timing)
-    )
+def satellite_series(rows: DataFrame) -> DataFrame:
+    """Strength, range, Doppler and signed timing of :func:`series_rows`, numbered from 1."""
+    numbered = _series(rows).numbered().withColumn("series_pos", F.col("position") + 1)
+    return numbered.select(*ROW_KEY, "prn", "series_pos", *_READINGS, *signed_timing())
 
 
-def sigma_jumps(log: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
-    """The rows whose jump in strength lies more than ``sigmas`` above their series' mean jump."""
-    series = _series(log)
-    moments = {"jump_mean": F.avg("jump"), "jump_std": F.stddev_samp("jump")}
+def signal_jumps(
+    rows: DataFrame, signals: Sequence[str] = JUMP_SIGNALS, sigmas: float = SIGMAS
+) -> DataFrame:
+    """The jumps in :func:`series_rows` that lie more than ``sigmas`` above their series' mean jump.
+
+    All signals share one shuffle and one sort, and only the flagged jumps become rows.
+    """
+    series = _series(rows.select(*ROW_KEY, "prn", *signals))
+    window = series.window()
+    jumps = {f"{name}_jump": F.abs(F.col(name) - F.lag(name).over(window)) for name in signals}
+    moments = formulas(**{f"{j}_{f}": f"{f}({j})" for j in jumps for f in ("avg", "stddev", "min")})
+    # The mean of equal jumps can round to just below them, but their limit is never less than they.
+    limits = {
+        f"{name}_limit": F.expr(f"greatest({jump}_avg + {sigmas}D * {jump}_stddev, {jump}_min)")
+        for name, jump in zip(signals, jumps)
+    }
+    with_jumps = series.look_back(1, lambda own: own.withColumns(jumps))
+    judged = series.with_group_aggregates(with_jumps, moments).withColumns(limits)
+    cells = ", ".join(f"'{name}', {name}, {name}_jump, {name}_limit" for name in signals)
+    stacked = f"stack({len(signals)}, {cells}) AS (signal, signal_value, jump, jump_limit)"
     return (
-        series.with_group_aggregates(_jumps(series), moments)
-        .withColumn("jump_limit", F.col("jump_mean") + sigmas * F.col("jump_std"))
+        judged.where(" OR ".join(f"{name}_jump > {name}_limit" for name in signals))
+        .selectExpr(*ROW_KEY, "prn", stacked)
         .where("jump > jump_limit")
-        .select(*ROW_KEY, "prn", "cn0", "jump", "jump_limit")
+        .select("row_id", "signal", *ROW_KEY[1:], "prn", "signal_value", "jump", "jump_limit")
     )
 
 
-def satellite_summary(log: DataFrame, jumps: DataFrame) -> DataFrame:
+def sigma_jumps(rows: DataFrame, signal: str = "cn0", sigmas: float = SIGMAS) -> DataFrame:
+    """:func:`signal_jumps` for one signal, whose value keeps its name."""
+    value = F.col("signal_value").alias(signal)
+    return signal_jumps(rows, [signal], sigmas).select(*ROW_KEY, "prn", value, "jump", "jump_limit")
+
+
+def satellite_summary(rows: DataFrame, jumps: DataFrame) -> DataFrame:
     """One row per series with its extent, its means and its number of rows in ``jumps``."""
     averaged = (*_READINGS, "timing_residual", "elcd")
     return (
-        _series_rows(log)
-        .withColumns({"elcd": early_late_difference(), **signed_timing()})
-        .groupBy(*SERIES_KEY)
+        rows.groupBy(*SERIES_KEY)
         .agg(
             F.count("*").alias("n_rows"),
             F.min("time").alias("first_time"),
@@ -88,7 +108,7 @@ def iterated_sigma_jumps(
     A series of up to ``jumps_per_task`` jumps runs all its rounds in one task. Longer ones stay
     spread over the cluster and take one aggregation per round.
     """
-    series = _series(log)
+    series = _series(series_rows(log))
     jumps = materialize(
         series.with_group_aggregates(_jumps(series), {"n_jumps": F.count("jump")})
         .where("jump IS NOT NULL")

@@ -1,16 +1,21 @@
-"""The exploration job: every data set that an analyst looks at before modelling."""
+"""The exploration jobs: every data set that an analyst looks at before modelling."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from signalwatch.columns import LABEL
 from signalwatch.operators import profiling, series
-from signalwatch.runtime import concurrently
+from signalwatch.runtime import concurrently, scratch_tables
 from signalwatch.sources.logs import as_log
 from signalwatch.sources.runs import Run, publish
 
+_CORRELATORS = ("ec", "lc", "pc", "pip", "pqp")
+
 
 def explore_log(log: DataFrame, output: str, log_name: str = "log") -> Run:
     """Publish profiles, series and jumps of a labelled log, and a ``satellite_summary`` of them."""
@@ -21,17 +26,38 @@ def explore_log(log: DataFrame, output: str, log_name: str = "log") -> Run:
         "time_extent": partial(profiling.for_logs, profiling.time_extent, named),
         "class_counts": partial(profiling.class_counts, log),
         "distinct_satellites_channels": partial(profiling.distinct_ids, log),
-        "satellite_series": partial(series.satellite_series, log),
         "early_late_intervals": partial(profiling.early_late_intervals, log),
     }
-    with publish(log.sparkSession, output) as run:
+    with scratch_tables(log.sparkSession) as store, publish(log.sparkSession, output) as run:
 
         def write(name: str) -> None:
             run.write(name, data_sets[name]())
 
-        def write_jumps_and_summary() -> None:
-            jumps = run.write("sigma_jumps", series.sigma_jumps(log))
-            run.write("satellite_summary", series.satellite_summary(log, jumps))
+        def write_series_data_sets() -> None:
+            unused = ("channel", LABEL, "rx_time", "tow", "carrier_phase", "tcd", *_CORRELATORS)
+            _write_series(run, store(series.series_rows(log).drop(*unused)))
+
+        concurrently(run.spark, write_series_data_sets, *(partial(write, n) for n in data_sets))
+    return run
+
+
+def _write_series(run: Run, rows: DataFrame) -> None:
+    """The three data sets that follow satellites, from rows that were parsed once for them all."""
 
-        concurrently(run.spark, write_jumps_and_summary, *(partial(write, n) for n in data_sets))
+    def write_jumps_and_summary() -> None:
+        jumps = run.write("sigma_jumps", series.sigma_jumps(rows))
+        run.write("satellite_summary", series.satellite_summary(rows, jumps))
+
+    def write_numbered() -> None:
+        run.write("satellite_series", series.satellite_series(rows))
+
+    concurrently(run.spark, write_jumps_and_summary, write_numbered)
+
+
+def find_jumps(log: DataFrame, output: str, signals: Sequence[str] = series.JUMP_SIGNALS) -> Run:
+    """Publish the three-sigma ``jumps`` in each signal, and their ``counts`` per satellite."""
+    with publish(log.sparkSession, output) as run:
+        jumps = run.write("jumps", series.signal_jumps(series.series_rows(as_log(log)), signals))
+        per_signal = jumps.groupBy(*series.SERIES_KEY, "signal")
+        run.write("counts", per_signal.agg(F.count("*").alias("n_jumps")))
     return run

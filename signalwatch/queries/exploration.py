@@ -90,12 +90,18 @@ def uniform_signal_epochs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def satellite_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each satellite's strength, range, Doppler and timing residual over time."""
-    return series.satellite_series(read_table(spark, sf_dir, "train_log"))
+    return series.satellite_series(series.series_rows(read_table(spark, sf_dir, "train_log")))
 
 
 def sigma_jumps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The jumps in a satellite's strength that exceed three standard deviations."""
-    return series.sigma_jumps(read_table(spark, sf_dir, "train_log"))
+    return series.sigma_jumps(series.series_rows(read_table(spark, sf_dir, "train_log")))
+
+
+def jumps_across_signals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The jumps that exceed three standard deviations in any of a satellite's 14 signals."""
+    log = read_table(spark, sf_dir, "train_log")
+    return explore.find_jumps(log, scratch_path(spark)).read("jumps")
 
 
 def iterated_sigma_jumps(spark: SparkSession, sf_dir: str) -> DataFrame:
