@@ -6,6 +6,9 @@ SEED = 42
 TRAIN_SHARE = 0.8
 FOLDS = 5
 
+# Rolling deviations and the usual sampling interval look this many rows back along a track.
+ROLLING_ROWS = 5
+
 # The sequence model sees windows of this many epochs, and is not fitted on the latest ones.
 WINDOW_EPOCHS = 20
 HOLDOUT_SHARE = 0.15

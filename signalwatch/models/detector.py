@@ -1,7 +1,8 @@
 """The whole detector, and the four tables that it is stored as.
 
-``config`` is one row with the name, both thresholds, both feature lists and the scaler. ``forest``
-and ``booster`` have one row per tree, and ``network`` one row per tensor.
+``config`` is one row with the name, both thresholds, both feature lists, the scaler, the rolling
+length and the blend weight; the last two may be left out for their defaults. ``forest`` and
+``booster`` have one row per tree, and ``network`` one row per tensor.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from signalwatch.columns import ISOLATION_SCORE
+from signalwatch.defaults import CLASSIFIER_WEIGHT, ROLLING_ROWS
 from signalwatch.models.booster import Booster
 from signalwatch.models.forest import IsolationForest
 from signalwatch.models.sequence import SequenceModel, network_table, read_network
@@ -21,13 +23,14 @@ from signalwatch.operators.blending import blend
 from signalwatch.operators.cleaning import clean
 from signalwatch.operators.features import aligned, epoch_vectors
 from signalwatch.operators.scaling import Scaler
-from signalwatch.runtime import concurrently, materialize
+from signalwatch.runtime import concurrently, materialize, stored
 from signalwatch.sources.runs import Run, latest_run, publish
 from signalwatch.sources.tables import read_table, small_table
 
 CONFIG_SCHEMA = (
     "bundle_name string, threshold double, lstm_thresh double, feat_cols array<string>, "
-    "aug_cols array<string>, scaler_mean array<double>, scaler_scale array<double>"
+    "aug_cols array<string>, scaler_mean array<double>, scaler_scale array<double>, "
+    "rolling_rows int, classifier_weight double"
 )
 
 TableSource = Callable[[str], DataFrame]
@@ -52,6 +55,10 @@ class StoredDetector:
             raise ValueError("the scaler must have one mean and one scale per feature")
         if not all(0 < scale < math.inf for scale in self.scaler.scales):
             raise ValueError("the scaler's scales must be positive and finite")
+        self.rolling_rows = config.asDict().get("rolling_rows", ROLLING_ROWS)
+        self.classifier_weight = config.asDict().get("classifier_weight", CLASSIFIER_WEIGHT)
+        if self.rolling_rows < 1 or not 0 <= self.classifier_weight <= 1:
+            raise ValueError("the rolling length must be positive, and the blend weight a share")
 
     @classmethod
     def in_tables(cls, spark: SparkSession, folder: str) -> StoredDetector:
@@ -72,7 +79,8 @@ class StoredDetector:
 
     def load(self) -> Detector:
         models = concurrently(self._spark, self.forest, self.booster, self.sequence_model)
-        return Detector(*models, self._config.threshold, self._config.bundle_name)
+        settings = self.rolling_rows, self.classifier_weight
+        return Detector(*models, self._config.threshold, self._config.bundle_name, *settings)
 
 
 @dataclass(frozen=True)
@@ -84,6 +92,8 @@ class Detector:
     sequence_model: SequenceModel
     threshold: float
     name: str = "detector"
+    rolling_rows: int = ROLLING_ROWS
+    classifier_weight: float = CLASSIFIER_WEIGHT
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -95,15 +105,17 @@ class Detector:
 
     def score(self, log: DataFrame) -> DataFrame:
         """One row per epoch of a raw log, with both branches' scores and their ``confidence``."""
-        classified = materialize(self.classify(epoch_vectors(clean(log))))
-        return blend(materialize(self.sequence_model.score(classified)))
+        vectors = epoch_vectors(clean(log), rolling_rows=self.rolling_rows)
+        scores = materialize(self.sequence_model.score(stored(self.classify(vectors))))
+        return blend(scores, classifier_weight=self.classifier_weight)
 
     def write(self, run: Run) -> None:
         """Add the four tables to a run."""
         sequence, scaler = self.sequence_model, self.sequence_model.scaler
         inputs = (self.features, (*self.features, ISOLATION_SCORE))
         levels = (self.threshold, sequence.alarm_level)
-        config = (self.name, *levels, *inputs, scaler.means, scaler.scales)
+        settings = (self.rolling_rows, self.classifier_weight)
+        config = (self.name, *levels, *inputs, scaler.means, scaler.scales, *settings)
         run.write_all(
             {
                 "config": small_table(run.spark, [config], CONFIG_SCHEMA),

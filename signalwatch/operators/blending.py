@@ -18,6 +18,11 @@ from signalwatch.operators.percentiles import (
 )
 
 CLIP_FRACTIONS = (0.01, 0.99)
+# What a detector says about an epoch.
+SCORE_TYPES = {
+    **dict.fromkeys(("probability", "recon_error", "confidence", "threshold"), "double"),
+    "predicted": "int",
+}
 
 
 class ErrorBounds(NamedTuple):
@@ -61,6 +66,12 @@ def is_flagged(threshold: float) -> Column:
     return F.col("confidence") >= threshold
 
 
+def with_verdict(blended: DataFrame, threshold: float) -> DataFrame:
+    """Add the ``threshold``, and the label that is ``predicted`` by it."""
+    verdict = {"threshold": F.lit(threshold), "predicted": is_flagged(threshold).cast("int")}
+    return blended.withColumns(verdict)
+
+
 def predictions(blended: DataFrame, threshold: float) -> DataFrame:
     """What is delivered: each epoch's key, predicted label and confidence."""
     return blended.select(*EPOCH_KEY, is_flagged(threshold).cast("int").alias(LABEL), "confidence")

@@ -18,6 +18,7 @@ from signalwatch.columns import (
     SECTION_FEATURES,
     STATISTICS,
 )
+from signalwatch.defaults import ROLLING_ROWS
 from signalwatch.functions.signals import consistency_checks, correlator_shape
 from signalwatch.operators.blocks import BLOCK, Blocks
 from signalwatch.operators.cross_sections import across_satellites
@@ -31,34 +32,40 @@ def with_row_features(measurements: DataFrame) -> DataFrame:
     return measurements.withColumns(correlator_shape() | consistency_checks())
 
 
-def _with_all_features(measurements: DataFrame, by: Sequence[str]) -> DataFrame:
+def _with_all_features(measurements: DataFrame, by: Sequence[str], rolling_rows: int) -> DataFrame:
     # Tracks and cross-sections both follow the receiver's clock, so one shuffle of the bare
     # measurements into stretches of that clock serves both.
     logs = Blocks(measurements, by, TRACK_ORDER)
-    return with_row_features(across_satellites(logs, along_tracks(logs))).drop(BLOCK)
+    return with_row_features(across_satellites(logs, along_tracks(logs, rolling_rows))).drop(BLOCK)
 
 
-def channel_features(measurements: DataFrame, by: Sequence[str] = RECEIVER) -> DataFrame:
+def channel_features(
+    measurements: DataFrame, by: Sequence[str] = RECEIVER, rolling_rows: int = ROLLING_ROWS
+) -> DataFrame:
     """Clean rows with all derived features. Rows that differ in ``by`` never affect each other.
 
     Nulls become 0 only at the end, so a missing value never enters a formula as 0.
     """
     derived = (*CHANNEL_FEATURES, "time_delta", "pseudo_delta", "is_gap", *SECTION_FEATURES)
     columns = dict.fromkeys((*measurements.columns, *derived))
-    return _with_all_features(measurements, by).selectExpr(*columns).fillna(0)
+    return _with_all_features(measurements, by, rolling_rows).selectExpr(*columns).fillna(0)
 
 
-def epoch_vectors(measurements: DataFrame, by: Sequence[str] = RECEIVER) -> DataFrame:
+def epoch_vectors(
+    measurements: DataFrame, by: Sequence[str] = RECEIVER, rolling_rows: int = ROLLING_ROWS
+) -> DataFrame:
     """One row per epoch with the array ``features``, and the label if there is one.
 
     The array holds doubles in the order of ``EPOCH_FEATURES``.
     """
-    return roll_up(_with_all_features(measurements, by), by)
+    return roll_up(_with_all_features(measurements, by, rolling_rows), by)
 
 
-def epoch_features(measurements: DataFrame, by: Sequence[str] = RECEIVER) -> DataFrame:
+def epoch_features(
+    measurements: DataFrame, by: Sequence[str] = RECEIVER, rolling_rows: int = ROLLING_ROWS
+) -> DataFrame:
     """:func:`epoch_vectors` with one column per feature."""
-    return as_columns(epoch_vectors(measurements, by))
+    return as_columns(epoch_vectors(measurements, by, rolling_rows))
 
 
 def roll_up(rows: DataFrame, by: Sequence[str] = RECEIVER) -> DataFrame:

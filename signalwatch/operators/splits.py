@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalwatch.columns import EPOCH_KEY, LABEL, RECEIVER
-from signalwatch.defaults import FOLDS, SEED, TRAIN_SHARE
+from signalwatch.defaults import FOLDS, ROLLING_ROWS, SEED, TRAIN_SHARE
 from signalwatch.functions import parsing
 from signalwatch.operators.blocks import Blocks
 from signalwatch.operators.cleaning import clean, is_clean
@@ -52,16 +52,29 @@ def split_epochs(log: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
 
 
 def with_split(rows: DataFrame, split: DataFrame) -> DataFrame:
-    """Give raw or clean rows the ``split`` of their epoch. Only the smaller split is joined."""
-    validation = split.where(F.col("split") == VALIDATION).select(*EPOCH_KEY, "split")
-    return rows.join(broadcast_if_small(validation), list(EPOCH_KEY), "left").selectExpr(
-        *rows.columns, f"coalesce(split, '{TRAIN}') AS split"
+    """Give raw or clean rows the ``split`` of their epoch.
+
+    Validation epochs come in runs, so they are joined as one bit each, 64 to a key. The log needs
+    no shuffle until there are about a hundred million of them.
+    """
+    stretch, key = F.expr("time >> 6 AS stretch"), [*RECEIVER, "stretch"]
+    validation = split.where(F.col("split") == VALIDATION).groupBy(*RECEIVER, stretch)
+    masks = validation.agg(F.expr("bit_or(shiftleft(1L, int(time & 63))) AS mask"))
+    return (
+        rows.select("*", stretch)
+        .join(broadcast_if_small(masks), key, "left")
+        .selectExpr(
+            *rows.columns,
+            f"if(bit_get(mask, int(time & 63)) = 1, '{VALIDATION}', '{TRAIN}') AS split",
+        )
     )
 
 
-def split_epoch_vectors(log: DataFrame, split: DataFrame) -> DataFrame:
+def split_epoch_vectors(
+    log: DataFrame, split: DataFrame, rolling_rows: int = ROLLING_ROWS
+) -> DataFrame:
     """Epoch features built within each split, so that no validation row shapes a training epoch."""
-    return epoch_vectors(with_split(clean(log), split), by=SPLIT_LOG)
+    return epoch_vectors(with_split(clean(log), split), SPLIT_LOG, rolling_rows)
 
 
 def split_audit(split: DataFrame) -> DataFrame:

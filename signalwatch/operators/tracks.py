@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from signalwatch.columns import RECEIVER, SIGNALS
+from signalwatch.defaults import ROLLING_ROWS
 from signalwatch.functions.signals import L1_WAVELENGTH
 from signalwatch.functions.text import formulas
 from signalwatch.operators.blocks import BLOCK, Blocks
 
 TRACK_KEY = ("receiver_id", "prn")
 TRACK_ORDER = ("rx_time", "row_id")
-ROLLING_ROWS = 5
 
 _DIFFERENCED = (*SIGNALS, "rx_time", "tow", "carrier_phase", "tcd")
 # Set only on rows without a satellite, which makes each of them a track of its own.
@@ -41,17 +41,36 @@ def along_tracks(logs: Blocks, rolling_rows: int = ROLLING_ROWS) -> DataFrame:
     )
 
 
-def revised_track_features(measurements: DataFrame, is_new: str) -> DataFrame:
+def revised_track_features(
+    measurements: DataFrame, is_new: str, rolling_rows: int = ROLLING_ROWS
+) -> DataFrame:
     """:func:`track_features` of just the rows that depend on a row flagged in ``is_new``."""
-    logs = Blocks(measurements, RECEIVER, TRACK_ORDER)
+    logs, depth = Blocks(measurements, RECEIVER, TRACK_ORDER), reach(rolling_rows)
     track = logs.window("prn", _LONE_ROW)
-    follows_new = F.max(is_new).over(track.rowsBetween(-reach(), 0))
+    follows_new = F.max(is_new).over(track.rowsBetween(-depth, 0))
     rows = logs.look_back(
-        reach(), lambda rows: _derive(rows, track, ROLLING_ROWS, is_revised=follows_new), ["prn"]
+        depth, lambda rows: _derive(rows, track, rolling_rows, is_revised=follows_new), ["prn"]
     )
     return rows.where("is_revised").drop("is_revised", BLOCK)
 
 
+def with_flagged_sources(
+    measurements: DataFrame, flag: str, rolling_rows: int = ROLLING_ROWS
+) -> DataFrame:
+    """Add ``sources``: the ids of the flagged rows that each row's track features depend on."""
+    logs, depth = Blocks(measurements, RECEIVER, TRACK_ORDER), reach(rolling_rows)
+    recent = logs.window("prn", _LONE_ROW).rowsBetween(-depth, 0)
+    sources = F.collect_list(F.when(F.col(flag), F.col("row_id"))).over(recent)
+    rows = logs.look_back(
+        depth, lambda rows: _with_lone_rows(rows).withColumn("sources", sources), ["prn"]
+    )
+    return rows.drop(_LONE_ROW, BLOCK)
+
+
+def _with_lone_rows(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_LONE_ROW, F.expr("if(prn IS NULL, row_id, NULL)"))
+
+
 def _derive(rows: DataFrame, track: WindowSpec, rolling_rows: int, **extra: Column) -> DataFrame:
     past = track.rowsBetween(-rolling_rows, -1)
     changes = {f"d_{name}": F.col(name) - F.lag(name).over(track) for name in _DIFFERENCED}
@@ -83,7 +102,7 @@ def _derive(rows: DataFrame, track: WindowSpec, rolling_rows: int, **extra: Colu
         **{f"{name}_diff": f"coalesce(d_{name}, 0)" for name in SIGNALS},
     )
     return (
-        rows.withColumn(_LONE_ROW, F.expr("if(prn IS NULL, row_id, NULL)"))
+        _with_lone_rows(rows)
         .withColumns(changes | unsteadiness | extra)
         .withColumns(rates)
         .withColumns(second_order)

@@ -2,32 +2,37 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalwatch.columns import EPOCH_FEATURES, EPOCH_KEY, LABEL
-from signalwatch.defaults import FOLDS, SEED, TRAIN_SHARE
+from signalwatch.defaults import CLASSIFIER_WEIGHT, FOLDS, ROLLING_ROWS, SEED, TRAIN_SHARE
+from signalwatch.errors import InsufficientData
 from signalwatch.models.autoencoders import LinearFit, RecurrentFit
 from signalwatch.models.booster import Booster, score_by
 from signalwatch.models.boosting import BoostingSettings, Fit, fit_boosters
 from signalwatch.models.detector import Detector
 from signalwatch.models.forest import IsolationForest
 from signalwatch.models.isolation import ForestSettings, fit_isolation_forest
-from signalwatch.models.sequence import fit_sequence_model
+from signalwatch.models.sequence import SequenceModel, fit_sequence_model
 from signalwatch.operators import evaluation, splits
-from signalwatch.operators.blending import blend, is_flagged
+from signalwatch.operators.blending import SCORE_TYPES, blend, confidence, with_verdict
+from signalwatch.operators.features import as_columns
 from signalwatch.operators.splits import TRAIN, VALIDATION, ClassBalance
-from signalwatch.operators.thresholds import tune
-from signalwatch.runtime import concurrently, materialize
+from signalwatch.operators.thresholds import WEIGHT_PERCENTS, blend_weight_search, tune
+from signalwatch.runtime import concurrently, materialize, stored
 from signalwatch.sources.logs import as_log
 from signalwatch.sources.runs import Run, publish, records
 
 IS_TRAINING = f"split = '{TRAIN}'"
 IS_VALIDATION = f"split = '{VALIDATION}'"
 IS_GENUINE = f"{LABEL} = 0"
+ROLLING_LENGTHS = (3, 5, 10)
 
 
 @dataclass(frozen=True)
@@ -38,6 +43,8 @@ class TrainingSettings:
     sequence: LinearFit | RecurrentFit = LinearFit()
     forest: ForestSettings = ForestSettings()
     boosting: BoostingSettings = BoostingSettings()
+    rolling_rows: int = ROLLING_ROWS
+    classifier_weight: float = CLASSIFIER_WEIGHT
 
 
 DEFAULTS = TrainingSettings()
@@ -58,16 +65,27 @@ class Refit(NamedTuple):
     epochs: DataFrame
 
 
-def training_epochs(log: DataFrame, split: DataFrame) -> DataFrame:
+class Trial(NamedTuple):
+    """A detector before its refit: its data, its sequence model, and its validation scores."""
+
+    epochs: DataFrame
+    sequence_model: SequenceModel
+    blended: DataFrame
+    report: dict
+
+
+def training_epochs(
+    log: DataFrame, split: DataFrame, rolling_rows: int = ROLLING_ROWS
+) -> DataFrame:
     """Key, split, label and ``features`` of every epoch, computed once for all models."""
-    return materialize(splits.split_epoch_vectors(log, split))
+    return stored(splits.split_epoch_vectors(log, split, rolling_rows))
 
 
 def positive_weight(epochs: DataFrame) -> float:
     """The class weight of the training split. Fails unless that holds both classes."""
     balance = ClassBalance.of(epochs.where(IS_TRAINING))
     if not balance.has_both:
-        raise ValueError(
+        raise InsufficientData(
             f"training needs both classes, but has {balance.genuine} genuine "
             f"and {balance.spoofed} spoofed epochs"
         )
@@ -79,7 +97,7 @@ def isolate(
 ) -> tuple[IsolationForest, DataFrame]:
     """Fit a forest on the genuine epochs that meet a condition, and score all epochs with it."""
     forest = fit_isolation_forest(epochs.where(fitted_on).where(IS_GENUINE), settings.forest)
-    return forest, materialize(forest.score(epochs))
+    return forest, stored(forest.score(epochs))
 
 
 def with_folds(training: DataFrame, settings: TrainingSettings) -> DataFrame:
@@ -119,52 +137,137 @@ def train_detector(log: DataFrame, model_folder: str, settings: TrainingSettings
     their scores, and reports split sizes, class weight and quality.
     """
     spark, log = log.sparkSession, as_log(log, labelled=True)
+    split, audit = _audited_split(log, settings)
+    epochs, weight = _weighted_epochs(log, split, settings.rolling_rows)
+    trial, release = concurrently(
+        spark, *(partial(step, epochs, weight, settings) for step in (_validate, refit))
+    )
+    threshold = tune(trial.blended)
+    detector = _detector(release, trial, threshold, settings)
+    validation = with_verdict(trial.blended, threshold).select(*EPOCH_KEY, LABEL, *SCORE_TYPES)
+    with publish(spark, model_folder) as run:
+        _release(run, detector, trial, validation)
+        run.report["splits"] = audit
+    return run
+
+
+def tune_detector(
+    log: DataFrame,
+    model_folder: str,
+    settings: TrainingSettings = DEFAULTS,
+    rolling_lengths: Sequence[int] = ROLLING_LENGTHS,
+    weight_percents: Sequence[int] = WEIGHT_PERCENTS,
+) -> Run:
+    """Train a detector with the rolling length and blend weight of the highest validation F1.
+
+    Each length gets its own features and models, and the shortest wins a tie. Only the winner is
+    refitted and saved. ``validation`` holds the epochs of every length at its best weight and
+    threshold, which the report lists under ``lengths``.
+    """
+    spark, log = log.sparkSession, as_log(log, labelled=True)
+    split, audit = _audited_split(log, settings)
+
+    def try_length(length: int) -> tuple[dict, Trial]:
+        trial = _validate(*_weighted_epochs(log, split, length), settings)
+        search = blend_weight_search(trial.blended, weight_percents)
+        (best,) = records(search.where("is_best").drop("is_best"))
+        blended = trial.blended.withColumn("confidence", confidence(best["alpha_percent"] / 100))
+        return {"rolling_length": length, **best}, trial._replace(blended=blended)
+
+    trials = concurrently(spark, *(partial(try_length, n) for n in sorted(set(rolling_lengths))))
+    best, winner = max(trials, key=lambda pair: pair[0]["f1"])
+    settings = replace(
+        settings, rolling_rows=best["rolling_length"], classifier_weight=best["alpha_percent"] / 100
+    )
+    release = refit(winner.epochs, winner.report["positive_weight"], settings)
+    detector = _detector(release, winner, best["threshold"], settings)
+    compared = (_compared(trial, found, chosen=found is best) for found, trial in trials)
+    with publish(spark, model_folder) as run:
+        _release(run, detector, winner, reduce(DataFrame.union, compared))
+        run.report |= {"splits": audit, "lengths": [found for found, _ in trials]}
+    return run
+
+
+def _audited_split(log: DataFrame, settings: TrainingSettings) -> tuple[DataFrame, dict]:
     split = materialize(splits.split_epochs(log, settings.train_share))
     audit = {row.pop("split"): row for row in records(splits.split_audit(split))}
     _require_attack(audit[VALIDATION]["spoofed_raw_epochs"], "in the raw log")
-    epochs = training_epochs(log, split)
+    return split, audit
+
+
+def _weighted_epochs(
+    log: DataFrame, split: DataFrame, rolling_rows: int
+) -> tuple[DataFrame, float]:
+    epochs = training_epochs(log, split, rolling_rows)
     _require_attack(ClassBalance.of(epochs.where(IS_VALIDATION)).spoofed, "after cleaning")
-    weight = positive_weight(epochs)
+    return epochs, positive_weight(epochs)
+
+
+def _validate(epochs: DataFrame, weight: float, settings: TrainingSettings) -> Trial:
+    """Fit both branches on the training split, and blend their scores on the validation split."""
 
     def validate_classifier() -> tuple[list[dict], DataFrame]:
         _, scored = isolate(epochs, settings)
         booster, held_out = cross_validate(scored.where(IS_TRAINING), weight, settings)
         folds = records(evaluation.classifier_metrics(held_out), "fold")
-        return folds, materialize(booster.score(scored.where(IS_VALIDATION)))
+        return folds, stored(booster.score(scored.where(IS_VALIDATION)))
 
     genuine = epochs.where(IS_TRAINING).where(IS_GENUINE)
-    (sequence_model, losses), (folds, classified), release = concurrently(
-        spark,
+    (sequence_model, losses), (folds, classified) = concurrently(
+        epochs.sparkSession,
         lambda: fit_sequence_model(genuine, EPOCH_FEATURES, settings.sequence),
         validate_classifier,
-        lambda: refit(epochs, weight, settings),
     )
-    blended = blend(materialize(sequence_model.score(classified)))
-    threshold = tune(blended)
-    validation = blended.select(
-        *EPOCH_KEY,
-        LABEL,
-        "probability",
-        "recon_error",
-        "confidence",
-        F.lit(threshold).alias("threshold"),
-        is_flagged(threshold).cast("int").alias("predicted"),
+    scores = materialize(sequence_model.score(classified))
+    report = {
+        "positive_weight": weight,
+        "folds": folds,
+        "sequence_losses": [loss._asdict() for loss in losses],
+    }
+    blended = blend(scores, classifier_weight=settings.classifier_weight)
+    return Trial(epochs, sequence_model, blended, report)
+
+
+def _detector(
+    release: Refit, trial: Trial, threshold: float, settings: TrainingSettings
+) -> Detector:
+    return Detector(
+        release.forest,
+        release.booster,
+        trial.sequence_model,
+        threshold,
+        rolling_rows=settings.rolling_rows,
+        classifier_weight=settings.classifier_weight,
     )
 
-    with publish(spark, model_folder) as run:
-        Detector(release.forest, release.booster, sequence_model, threshold).write(run)
-        run.write("validation", validation)
-        run.report |= {
-            "splits": audit,
-            "positive_weight": weight,
-            "folds": folds,
-            "sequence_model": losses[-1]._asdict(),
-            "validation": records(evaluation.confusion_matrix(blended, threshold))[0],
-            "classes": records(evaluation.classification_report(blended, threshold)),
-        }
-    return run
+
+def _release(run: Run, detector: Detector, trial: Trial, validation: DataFrame) -> None:
+    (outcomes,), classes, *_ = concurrently(
+        run.spark,
+        lambda: records(evaluation.confusion_matrix(trial.blended, detector.threshold)),
+        lambda: records(evaluation.classification_report(trial.blended, detector.threshold)),
+        lambda: detector.write(run),
+        lambda: run.write("validation", validation),
+    )
+    run.report |= {**trial.report, "validation": outcomes, "classes": classes}
+
+
+def _compared(trial: Trial, found: dict, chosen: bool) -> DataFrame:
+    """A length's validation scores, beside two features that show what the length does."""
+    shown = ("cn0_roll_std_mean", "real_pseudo_jump_mean")
+    features = as_columns(trial.epochs.where(IS_VALIDATION)).select(*EPOCH_KEY, *shown)
+    scores = with_verdict(trial.blended, found["threshold"]).join(features, list(EPOCH_KEY))
+    return scores.select(
+        F.lit(found["rolling_length"]).alias("rolling_length"),
+        *(*EPOCH_KEY, LABEL, *shown, "probability", "recon_error"),
+        F.lit(found["alpha_percent"]).alias("alpha_percent"),
+        *("confidence", "threshold", "predicted"),
+        F.lit(chosen).alias("chosen"),
+    )
 
 
 def _require_attack(spoofed_epochs: int, when: str) -> None:
     if spoofed_epochs == 0:
-        raise ValueError(f"validation has no spoofed epoch {when}, so no threshold can be tuned")
+        raise InsufficientData(
+            f"validation has no spoofed epoch {when}, so no threshold can be tuned"
+        )

@@ -28,7 +28,7 @@ class EpochScoring(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, detector: Detector):
         super().__init__(spark, folder)
         self._detector = detector
-        self._tracks = TrackFeatures(spark, folder)
+        self._tracks = TrackFeatures(spark, folder, detector.rolling_rows)
         latest = keep_latest(*EPOCH_KEY)
         self._epochs = History(spark, f"{folder}/epochs", RECEIVER, TIME_CELL, latest)
         self._predictions = ChangeTable(spark, f"{folder}/predictions", latest)
@@ -51,7 +51,8 @@ class EpochScoring(StreamJob):
         sequence_model = self._detector.sequence_model
         nearby = materialize(self._epochs.around(batch_no, WINDOW_EPOCHS))
         scores = sequence_model.rescore(nearby, IS_NEW)
-        return blend(scores, ErrorBounds(0.0, sequence_model.alarm_level)).select(
+        bounds = ErrorBounds(0.0, sequence_model.alarm_level)
+        return blend(scores, bounds, self._detector.classifier_weight).select(
             *EPOCH_KEY,
             "probability",
             "recon_error",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalwatch.columns import RECEIVER, ROW_KEY
+from signalwatch.defaults import ROLLING_ROWS
 from signalwatch.operators.cleaning import clean
 from signalwatch.operators.tracks import reach, revised_track_features
 from signalwatch.sources.changes import keep_latest
@@ -29,8 +30,9 @@ class TrackFeatures(StreamJob):
     computed and upserted, and the rest of the track is left alone.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, rolling_rows: int = ROLLING_ROWS):
         super().__init__(spark, folder)
+        self._rolling_rows = rolling_rows
         self._tracks = History(spark, f"{folder}/measurements", [*RECEIVER, "track"], _TRACK_CELL)
         self.features = History(
             spark, f"{folder}/track_features", RECEIVER, TIME_CELL, keep_latest(*ROW_KEY)
@@ -39,8 +41,9 @@ class TrackFeatures(StreamJob):
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         track = F.expr("coalesce(double(prn), double('inf'))")
         self._tracks.add(batch_no, clean(batch).withColumn("track", track))
-        nearby = self._tracks.around(batch_no, reach()).drop("track")
-        self.features.add(batch_no, revised_track_features(nearby, IS_NEW).drop(IS_NEW))
+        nearby = self._tracks.around(batch_no, reach(self._rolling_rows)).drop("track")
+        revised = revised_track_features(nearby, IS_NEW, self._rolling_rows)
+        self.features.add(batch_no, revised.drop(IS_NEW))
 
     def read(self) -> DataFrame:
         return self.features.read()
