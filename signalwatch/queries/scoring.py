@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from signalwatch.columns import EPOCH_KEY, RECEIVER
+from signalwatch.models.attribution import USUAL_ISOLATION_SCORE, explain
 from signalwatch.models.detector import Detector, StoredDetector
 from signalwatch.operators.cleaning import clean
 from signalwatch.operators.evaluation import outcomes
@@ -22,7 +23,8 @@ def _detector(spark: SparkSession, sf_dir: str) -> Detector:
 
 def _field_vectors(spark: SparkSession, sf_dir: str) -> tuple[StoredDetector, DataFrame]:
     saved = StoredDetector.in_tables(spark, sf_dir)
-    vectors = epoch_vectors(clean(read_log_table(spark, sf_dir, "field_log")))
+    measurements = clean(read_log_table(spark, sf_dir, "field_log"))
+    vectors = epoch_vectors(measurements, rolling_rows=saved.rolling_rows)
     return saved, aligned(vectors, saved.features)
 
 
@@ -76,6 +78,14 @@ def classifier_feature_reliance(spark: SparkSession, sf_dir: str) -> DataFrame:
     return saved.booster().reliance(scored, saved.features, saved.scaler.means)
 
 
+def explain_classifier_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each field epoch's log odds, shared out among its inputs against those of a usual epoch."""
+    saved, vectors = _field_vectors(spark, sf_dir)
+    baseline = (*saved.scaler.means, USUAL_ISOLATION_SCORE)
+    explained = explain(saved.booster(), saved.forest().score(vectors), baseline)
+    return explained.select(*EPOCH_KEY, "base_margin", "margin", "contributions")
+
+
 def sliding_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the field log's standardised windows, and return one line about each."""
     log, saved = read_log_table(spark, sf_dir, "field_log"), StoredDetector.in_tables(spark, sf_dir)

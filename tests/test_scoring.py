@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -12,7 +15,7 @@ from signalwatch.models.forest import IsolationForest
 from signalwatch.queries import scoring
 from signalwatch.sources.runs import latest_run
 from tests import made_up
-from tests.brute_force import SlowDetector, read_upload
+from tests.brute_force import SlowDetector, read_upload, walk
 from tests.support import assert_same_rows, blocks_of, sql_result
 
 KEY = ["receiver_id", "time"]
@@ -99,6 +102,30 @@ def test_reliance_equals_scoring_again_for_each_feature(spark, odd_tables, slow,
     assert_same_rows(scoring.classifier_feature_reliance(spark, odd_tables), reliance)
 
 
+def test_contributions_are_shapley_values_over_all_subsets(spark, odd_tables, slow, expected):
+    found = scoring.explain_classifier_scores(spark, odd_tables).toPandas().merge(expected, on=KEY)
+    assert len(found) == len(expected)
+    gaps = found.margin - found.base_margin
+    assert list(found.contributions.map(sum)) == pytest.approx(list(gaps))
+    baseline = [*slow.config["scaler_mean"], -0.5]
+    for epoch in found[::12].itertuples():
+        inputs, margins = [*epoch.features, epoch.iso_score], {}
+        for subset in product((0, 1), repeat=8):
+            mixed = np.where(subset, inputs, baseline)
+            margins[subset] = sum(t["leaf_value"][walk(t, mixed, False)[0]] for t in slow.booster)
+        shapley = [
+            sum(
+                (margins[(*s[:n], 1, *s[n + 1 :])] - margin) / (8 * math.comb(7, sum(s)))
+                for s, margin in margins.items()
+                if not s[n]
+            )
+            for n in range(8)
+        ]
+        assert list(epoch.contributions) == pytest.approx(shapley, abs=1e-12)
+        assert epoch.base_margin == pytest.approx(margins[(0,) * 8])
+        assert epoch.margin == pytest.approx(margins[(1,) * 8])
+
+
 def scores_of(log: pa.Table, slow: SlowDetector, folder) -> pd.DataFrame:
     tables = {"field_log": log, "saved_config": made_up.detector_tables()["config"]}
     return slow.score(sql_result(made_up.write_tables(folder, tables), "aligned_feature_vectors"))
@@ -133,6 +160,9 @@ def test_saving_changes_no_value(spark, odd_tables, detector, tmp_path):
     detector.save(str(tmp_path))
     for part, table in made_up.detector_tables().items():
         stored = latest_run(spark, str(tmp_path)).read(part).toArrow()
+        if part == "config":
+            table = table.append_column("rolling_rows", [[5]])
+            table = table.append_column("classifier_weight", [[0.7]])
         key = table.column_names[0]
         assert stored.sort_by(key).to_pylist() == table.sort_by(key).to_pylist()
     checksums = scoring.bundle_round_trip(spark, odd_tables)
