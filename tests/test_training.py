@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -10,14 +11,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalwatch import cli
+from signalwatch.columns import EPOCH_FEATURES
 from signalwatch.models.autoencoders import RecurrentFit
 from signalwatch.models.booster import Booster
 from signalwatch.models.boosting import BoostingSettings
 from signalwatch.models.detector import Detector
 from signalwatch.models.forest import IsolationForest
 from signalwatch.models.isolation import ForestSettings
-from signalwatch.operators.splits import split_epochs
-from signalwatch.plans import experiments, score, train
+from signalwatch.models.sequence import fit_sequence_model
+from signalwatch.operators.splits import split_epochs, with_split
+from signalwatch.plans import backtest, experiments, score, train
 from signalwatch.sources.tables import read_table
 from tests import made_up
 from tests.support import assert_same_rows, f1_score, roc_auc, sql_result
@@ -94,6 +97,59 @@ def test_training_without_an_attack_fails_clearly(odd_log, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_validation_rows_shape_no_model_before_the_refit(odd_log):
+    split = split_epochs(odd_log)
+    shifted = F.expr("if(split = 'validation', '123', ec)")
+    tampered = with_split(odd_log, split).withColumn("ec", shifted).drop("split")
+
+    def models(log) -> tuple:
+        epochs = train.training_epochs(log, split)
+        forest, scored = train.isolate(epochs, SMALL)
+        training = scored.where(train.IS_TRAINING)
+        booster, _ = train.cross_validate(training, train.positive_weight(epochs), SMALL)
+        _, losses = fit_sequence_model(training.where(train.IS_GENUINE), EPOCH_FEATURES)
+        return sorted(forest.table.collect()), booster.table, round(losses[-1].fit_loss, 5)
+
+    assert models(tampered) == models(odd_log)
+
+
+def test_the_tuned_length_and_weight_are_saved_and_used(spark, odd_log, tmp_path, monkeypatch):
+    trained, write = [], Detector.write
+    monkeypatch.setattr(Detector, "write", lambda *both: trained.append(both[0]) or write(*both))
+    run = train.tune_detector(odd_log, str(tmp_path), SMALL, [9, 3], weight_percents=[40, 60])
+    lengths = {}
+    for length, rows in run.read("validation").toPandas().groupby("rolling_length"):
+        lo, hi = np.percentile(rows.recon_error, [1, 99])
+        scaled = (rows.recon_error.clip(lo, hi) - lo) / (hi - lo + 1e-9)
+        blends = {a: a / 100 * rows.probability + (1 - a / 100) * scaled for a in (40, 60)}
+        grid = np.arange(10, 190) / 200
+        trials = {(a, t): f1_score(rows.spoofed, blends[a] >= t) for a in blends for t in grid}
+        alpha, threshold = max(trials, key=trials.get)
+        assert set(zip(rows.alpha_percent, rows.threshold)) == {(alpha, threshold)}
+        assert list(rows.confidence) == pytest.approx(list(blends[alpha]))
+        lengths[length] = f1_score(rows.spoofed, rows.predicted == 1), alpha, rows.chosen.all()
+    best = max(lengths, key=lambda length: lengths[length][0])
+    assert [length for length, (*_, chosen) in lengths.items() if chosen] == [best]
+
+    loaded = Detector.load(spark, str(tmp_path))
+    assert (loaded.rolling_rows, loaded.classifier_weight) == (best, lengths[best][1] / 100)
+    scores = loaded.score(odd_log).toPandas()
+    assert_same_rows(scores, trained[0].score(odd_log))
+    weight = loaded.classifier_weight
+    blend = weight * scores.probability + (1 - weight) * scores.scaled_error
+    assert list(scores.confidence) == pytest.approx(list(blend))
+    usual = replace(loaded, rolling_rows=5).score(odd_log).toPandas()
+    assert usual.recon_error.median() != pytest.approx(scores.recon_error.median())
+
+
+def test_a_backtest_goes_on_without_a_detector(odd_log, tmp_path):
+    run = backtest.walk_forward(odd_log.withColumn("spoofed", F.lit("0")), str(tmp_path), SMALL)
+    scores = run.read("scores").toPandas()
+    assert set(scores.period) == {2, 3, 4} and set(scores.spoofed) == {0}
+    assert scores.loc[:, "probability":].isna().all(axis=None)
+    assert all("no spoofed epoch" in period["no_detector"] for period in run.report["periods"])
+
+
 def test_sequence_branch(odd_log, epochs, tmp_path):
     run = experiments.fit_sequence_branch(odd_log, str(tmp_path), SMALL)
     scores = scores_for(run, epochs)
