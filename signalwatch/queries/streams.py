@@ -11,6 +11,7 @@ from signalwatch.sources.tables import read_table
 from signalwatch.streaming.alarms import AlarmEpisodes
 from signalwatch.streaming.ingest import LatestMeasurements, UploadIngest
 from signalwatch.streaming.monitors import CrossSatelliteStats, ReceiverHealth
+from signalwatch.streaming.revisions import replay_late_lines
 from signalwatch.streaming.scoring import EpochScoring
 from signalwatch.streaming.tracks import TrackFeatures
 
@@ -62,6 +63,13 @@ def stream_score_epochs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job.backfill(read_table(spark, sf_dir, "field_log"))
 
 
+def stream_resume_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each epoch's prediction before and after a stopped stream is resumed with the late lines."""
+    detector = StoredDetector.in_tables(spark, sf_dir).load()
+    run = replay_late_lines(read_table(spark, sf_dir, "field_log"), detector, scratch_path(spark))
+    return run.read("predictions")
+
+
 def stream_alarm_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The classifier's alarms, merged into episodes."""
     job = AlarmEpisodes(spark, scratch_path(spark))

@@ -49,10 +49,10 @@ class StreamJob(ABC):
         )
 
     def backfill(self, table: DataFrame, batches: int = 3) -> DataFrame:
-        """Stream a stored table's rows, unchanged, through a new job and return its result."""
+        """Stream a stored table's rows, unchanged, through the job and return its result."""
         landing = f"{self.folder}/_backfill"
         files_per_batch = max(1, -(-table.rdd.getNumPartitions() // batches))
         deliveries = table.repartitionByRange(batches * files_per_batch, *self.arrival_order)
-        deliveries.write.parquet(landing)
+        deliveries.write.parquet(landing, mode="append")
         self.start(landing, files_per_batch).awaitTermination()
         return self.read()

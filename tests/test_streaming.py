@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import shutil
+from collections import Counter
+from pathlib import Path
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from signalwatch.operators.cleaning import clean
 from signalwatch.operators.features import group_statistics
 from signalwatch.plans.incremental import EpochStore
 from signalwatch.queries import streams
 from signalwatch.sources import files
+from signalwatch.sources.changes import ChangeTable
 from signalwatch.sources.tables import small_table
 from signalwatch.streaming.alarms import AlarmEpisodes
 from signalwatch.streaming.history import IS_NEW, History
 from signalwatch.streaming.monitors import ReceiverHealth
+from signalwatch.streaming.revisions import replay_late_lines
 from signalwatch.streaming.scoring import EpochScoring
 from signalwatch.streaming.tracks import TrackFeatures
 from tests import made_up
@@ -94,6 +102,33 @@ def test_a_batch_reads_only_its_surroundings(spark, tmp_path):
     assert not any("/000000000-" in name for name in nearby.inputFiles())
 
 
+def test_after_a_merge_a_late_row_reads_only_its_own_bucket(spark, tmp_path, monkeypatch):
+    history = History(spark, str(tmp_path), ["key"], {"cell": "id DIV 100"})
+    for batch_no in range(17):
+        ids = spark.range(1000 * batch_no, 1000 * (batch_no + 1), numPartitions=1)
+        history.add(batch_no, ids.selectExpr("id % 20 AS key", "id"))
+        history.update_index(batch_no)
+    opened, read = [], ChangeTable.read
+
+    def noting_files(table, *arguments):
+        rows = read(table, *arguments)
+        opened.extend(map(Path, rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(ChangeTable, "read", noting_files)
+    for name in ("rows", "index"):
+        superseded = ChangeTable(spark, str(tmp_path / name)).superseded()
+        assert len(superseded) == 16
+        for folder in superseded:
+            shutil.rmtree(folder)
+    history.add(17, spark.sql("SELECT 7L AS key, 5550L AS id"))
+    found = sorted(row.id for row in history.around(17, depth=2).collect())
+    assert found == sorted([*range(5407, 5700, 20), 5550])
+    assert {path.parts[-4] for path in opened} == {"rows", "index"}
+    assert len({path.parent.name for path in opened}) == 1
+    assert len({path.name for path in tmp_path.glob("rows/*/bucket=*")}) == 4
+
+
 def test_uploads_are_cleaned_as_they_arrive(spark, odd_tables, tmp_path):
     parsed = [read_upload(upload) for upload in made_up.uploads().to_pylist()]
     lines = [line | {"has_label": audit["has_label"]} for audit, found in parsed for line in found]
@@ -126,6 +161,40 @@ def test_late_rows_revise_just_the_predictions_they_change(spark, odd_tables, de
     assert 20 <= pq.read_table(last_batch).num_rows < 60
 
 
+def late_line_counts(rows: pd.DataFrame, late_ids: set[int]) -> Counter:
+    counts = Counter()
+    for receiver, log in rows.sort_values(["rx_time", "row_id"]).groupby("receiver_id"):
+        times = sorted(set(log.time))
+        for late in log[log.row_id.isin(late_ids)].itertuples():
+            track = log[(log.prn == late.prn) | (log.row_id == late.row_id)]
+            touched = map(times.index, track.time.iloc[list(track.row_id).index(late.row_id) :][:7])
+            reached = {time for at in touched for time in times[at * (at >= 20) : at + 20]}
+            counts.update((receiver, time) for time in reached)
+    return counts
+
+
+def test_a_resumed_stream_moves_only_what_late_lines_reach(spark, odd_tables, detector, tmp_path):
+    # In time order but for a few lines, which are given the last row ids.
+    log = pq.read_table(f"{odd_tables}/field_log.parquet").sort_by("time")
+    is_late = np.isin(np.arange(len(log)), [60, 61, 500, 900]) | (log["time"].to_numpy() == -22)
+    log = log.set_column(0, "row_id", pa.array(np.arange(len(log)) + 10_000 * is_late))
+    run = replay_late_lines(spark.createDataFrame(log), detector, str(tmp_path / "out"))
+    found = run.read("predictions").toPandas().set_index(["receiver_id", "time"]).sort_index()
+
+    slow, config = SlowDetector(odd_tables), made_up.detector_tables()["config"]
+    for name, rows in {"old_confidence": log.filter(~is_late), "confidence": log}.items():
+        folder = made_up.write_tables(tmp_path, {"field_log": rows, "saved_config": config})
+        bounds = (0, slow.config["lstm_thresh"])
+        expected = slow.score(sql_result(folder, "live_feature_vectors"), bounds)
+        assert list(found[name].dropna()) == pytest.approx(list(expected.confidence))
+    rows = clean(spark.createDataFrame(log)).toPandas()
+    counts = late_line_counts(rows, set(log["row_id"].filter(is_late).to_pylist()))
+    assert found.late_lines[found.late_lines > 0].to_dict() == counts
+    spared = found[found.late_lines == 0]
+    assert 0 < len(spared) <= run.report["untouched_epochs"] and run.report["inserted_epochs"] > 0
+    assert list(spared.old_confidence) == list(spared.confidence)
+
+
 def test_deliveries_merge_once_and_leave_other_receivers_alone(
     spark, odd_tables, odd_log, tmp_path, monkeypatch
 ):
