@@ -8,20 +8,23 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalwatch.defaults import SEED
+from signalwatch.defaults import CLASSIFIER_WEIGHT, ROLLING_ROWS, SEED
 from signalwatch.models.autoencoders import LinearFit, RecurrentFit
 from signalwatch.models.boosting import BoostingSettings
 from signalwatch.models.detector import Detector, StoredDetector
 from signalwatch.models.isolation import ForestSettings
-from signalwatch.plans import experiments, explore, prepare, score, train
+from signalwatch.operators.series import JUMP_SIGNALS
+from signalwatch.operators.thresholds import WEIGHT_PERCENTS
+from signalwatch.plans import backtest, experiments, explore, prepare, score, train
 from signalwatch.plans.incremental import EpochStore
 from signalwatch.runtime import build_session
-from signalwatch.sources.logs import read_log
+from signalwatch.sources.logs import ingest_csv, read_log
 from signalwatch.sources.runs import Run
 from signalwatch.sources.uploads import read_uploads
 from signalwatch.streaming.alarms import AlarmEpisodes
 from signalwatch.streaming.ingest import LatestMeasurements, UploadIngest
 from signalwatch.streaming.monitors import CrossSatelliteStats, ReceiverHealth
+from signalwatch.streaming.revisions import replay_late_lines
 from signalwatch.streaming.scoring import EpochScoring
 from signalwatch.streaming.tracks import TrackFeatures
 
@@ -44,6 +47,7 @@ _FITTING_JOBS = {
     "refit": experiments.refit_for_release,
     "hold-out-receivers": experiments.hold_out_receivers,
     "ablate-families": experiments.ablate_families,
+    "backtest": backtest.walk_forward,
 }
 _STREAMS = {
     "ingest": UploadIngest,
@@ -54,27 +58,51 @@ _STREAMS = {
     "alarms": AlarmEpisodes,
     "score": EpochScoring,
 }
-_SEQUENCE_MODELS = {"linear": LinearFit, "recurrent": RecurrentFit}
 
 Options = argparse.Namespace
 
 
-def _log(spark: SparkSession, options: Options) -> DataFrame:
-    return read_log(spark, options.input, file_format=options.format)
+def _log(spark: SparkSession, options: Options, labelled: bool = False) -> DataFrame:
+    source = {"file_format": options.format, "ingest_folder": options.ingest_folder}
+    return read_log(spark, options.input, labelled=labelled, **source)
 
 
 def _run_on_log(spark: SparkSession, options: Options) -> Run:
     return _LOG_JOBS[options.job](_log(spark, options), options.output)
 
 
-def _fit(spark: SparkSession, options: Options) -> Run:
-    settings = train.TrainingSettings(
-        fold_seed=options.seed,
-        sequence=_SEQUENCE_MODELS[options.sequence_model](seed=options.seed),
-        forest=ForestSettings(options.trees, options.tree_sample_share, options.seed),
-        boosting=BoostingSettings(rounds=options.rounds, seed=options.seed),
+def _training_settings(options: Options) -> train.TrainingSettings:
+    seed = options.seed
+    sequence = LinearFit(seed=seed)
+    if options.sequence_model == "recurrent":
+        sequence = RecurrentFit(
+            seed=seed, workers=options.workers, steps_per_average=options.steps_per_average
+        )
+    boosting = BoostingSettings(
+        rounds=options.rounds,
+        seed=seed,
+        trees_at_once=options.trees_at_once,
+        edge_epochs=options.edge_epochs,
+    )
+    return train.TrainingSettings(
+        fold_seed=seed,
+        sequence=sequence,
+        forest=ForestSettings(options.trees, options.tree_sample_share, seed),
+        boosting=boosting,
+        rolling_rows=options.rolling_rows,
+        classifier_weight=options.classifier_weight,
     )
-    return _FITTING_JOBS[options.job](_log(spark, options), options.output, settings)
+
+
+def _fit(spark: SparkSession, options: Options) -> Run:
+    log = _log(spark, options, labelled=True)
+    return _FITTING_JOBS[options.job](log, options.output, _training_settings(options))
+
+
+def _tune(spark: SparkSession, options: Options) -> Run:
+    log, settings = _log(spark, options, labelled=True), _training_settings(options)
+    candidates = options.rolling_lengths, options.weight_percents
+    return train.tune_detector(log, options.output, settings, *candidates)
 
 
 def _score(spark: SparkSession, options: Options) -> Run:
@@ -96,6 +124,19 @@ def _ingest(spark: SparkSession, options: Options) -> Run:
     return prepare.ingest_uploads(read_uploads(spark, options.input), options.output)
 
 
+def _ingest_csv(spark: SparkSession, options: Options) -> Run:
+    return ingest_csv(spark, options.input, options.output)
+
+
+def _find_jumps(spark: SparkSession, options: Options) -> Run:
+    return explore.find_jumps(_log(spark, options), options.output, options.signals)
+
+
+def _replay_late_lines(spark: SparkSession, options: Options) -> Run:
+    detector = Detector.load(spark, options.model)
+    return replay_late_lines(spark.read.parquet(options.input), detector, options.output)
+
+
 def _label_archive(spark: SparkSession, options: Options) -> Run:
     """Turn a Parquet table of stored scores into predictions at the tuned threshold."""
     return score.label_archive(spark.read.parquet(options.input), options.output)
@@ -122,7 +163,14 @@ def _parser() -> argparse.ArgumentParser:
     option_groups = [argparse.ArgumentParser(add_help=False) for _ in range(5)]
     log, fitting, model, delivery, feed = option_groups
     log.add_argument("--format", help="the log's format, if its name doesn't tell: csv, parquet")
-    fitting.add_argument("--sequence-model", choices=_SEQUENCE_MODELS, default="linear")
+    log.add_argument("--ingest-folder", help="keep a CSV log's parsed and quarantined lines here")
+    fitting.add_argument("--sequence-model", choices=("linear", "recurrent"), default="linear")
+    fitting.add_argument("--workers", type=int, help="of the recurrent model; by default by size")
+    fitting.add_argument("--steps-per-average", type=int, default=RecurrentFit.steps_per_average)
+    fitting.add_argument("--rolling-rows", type=int, default=ROLLING_ROWS)
+    fitting.add_argument("--classifier-weight", type=float, default=CLASSIFIER_WEIGHT)
+    fitting.add_argument("--trees-at-once", type=int, default=BoostingSettings.trees_at_once)
+    fitting.add_argument("--edge-epochs", type=int, default=BoostingSettings.edge_epochs)
     fitting.add_argument("--rounds", type=int, default=BoostingSettings.rounds)
     fitting.add_argument("--trees", type=int, default=ForestSettings.trees)
     fitting.add_argument("--tree-sample-share", type=float, default=ForestSettings.sample_share)
@@ -139,23 +187,31 @@ def _parser() -> argparse.ArgumentParser:
     )
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
 
-    def add(name: str, action: Callable, described: Callable, *parents) -> None:
+    def add(name: str, action: Callable, described: Callable, *parents) -> argparse.ArgumentParser:
         summary = described.__doc__.splitlines()[0].replace("``", "")
         command = jobs.add_parser(name, help=summary, description=summary, parents=parents)
         command.add_argument("input")
         command.add_argument("output")
         command.set_defaults(action=action)
+        return command
 
     for name, job in _FITTING_JOBS.items():
         add(name, _fit, job, log, fitting)
+    tuning = add("tune", _tune, train.tune_detector, log, fitting)
+    tuning.add_argument("--rolling-lengths", type=int, nargs="+", default=train.ROLLING_LENGTHS)
+    tuning.add_argument("--weight-percents", type=int, nargs="+", default=WEIGHT_PERCENTS)
     add("score", _score, _score, log, model, delivery)
     add("score-uploads", _score_uploads, _score_uploads, model, delivery)
     for name, job in _LOG_JOBS.items():
         add(name, _run_on_log, job, log)
+    jumps = add("jumps", _find_jumps, explore.find_jumps, log)
+    jumps.add_argument("--signals", nargs="+", choices=JUMP_SIGNALS, default=JUMP_SIGNALS)
     add("ingest", _ingest, _ingest)
+    add("ingest-csv", _ingest_csv, ingest_csv)
     add("label-archive", _label_archive, _label_archive)
     add("import-detector", _import_detector, _import_detector)
     add("merge-delivery", _merge_delivery, _merge_delivery)
+    add("replay-late-lines", _replay_late_lines, replay_late_lines, model)
     for name, job in _STREAMS.items():
         add(f"stream-{name}", _stream, job, feed, *([model] if job is EpochScoring else []))
     return parser
