@@ -17,7 +17,7 @@ from signalwatch.operators.series import JUMP_SIGNALS
 from signalwatch.operators.thresholds import WEIGHT_PERCENTS
 from signalwatch.plans import backtest, experiments, explore, prepare, score, train
 from signalwatch.plans.incremental import EpochStore
-from signalwatch.runtime import build_session
+from signalwatch.runtime import build_session, expiring_scratch
 from signalwatch.sources.logs import ingest_csv, read_log
 from signalwatch.sources.runs import Run
 from signalwatch.sources.uploads import read_uploads
@@ -221,6 +221,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and print where its output lies and its report as JSON."""
     options = _parser().parse_args(arguments)
     settings = dict(setting.split("=", 1) for setting in options.conf)
-    result = options.action(build_session(options.master, settings), options)
+    spark = build_session(options.master, settings)
+    with expiring_scratch(spark):
+        result = options.action(spark, options)
     report = {"path": result.path, **result.report} if isinstance(result, Run) else result
     print(json.dumps(report, indent=2))

@@ -26,6 +26,7 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 _setup_lock = threading.RLock()
 _shipped_to: set[str] = set()
+_expiring: list[list[str]] = []
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -64,9 +65,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder."""
+    path = _unused_path(spark)
+    for made in _expiring:
+        made.append(path)
+    return path
+
+
+def _unused_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/signalwatch-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def expiring_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, after the block, all the scratch folders that this process made during it."""
+    _expiring.append([])
+    try:
+        yield
+    finally:
+        for path in _expiring.pop():
+            files.remove(spark, path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -97,10 +116,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def broadcast_if_small(keys: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Count a narrow table of join keys and mark it for broadcast if it is small enough."""
     keys = materialize(keys)
-    return F.broadcast(keys) if keys.count() <= max_rows else keys
+    return F.broadcast(keys) if keys.count() <= (max_rows or MAX_BROADCAST_KEYS) else keys
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
@@ -123,7 +142,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{scratch_path(spark)}.zip"
+        path = f"{_unused_path(spark)}.zip"
         files.write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _shipped_to.add(context.applicationId)

@@ -48,7 +48,7 @@ def read_log(
     if not run.report["accepted_files"] and run.report["missing_columns"]:
         raise ValueError(f"the log lacks the column(s) {', '.join(run.report['missing_columns'])}")
     if run.report["quarantined_lines"]:
-        _log.warning("lines set aside in %s: %s", run.path, run.report["quarantined_lines"])
+        _log.warning("lines of %s were set aside: %s", path, run.report["quarantined_lines"])
     return _spread(as_log(run.read("raw_lines"), labelled=labelled))
 
 

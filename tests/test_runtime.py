@@ -5,12 +5,23 @@ from types import SimpleNamespace
 import pytest
 
 from signalwatch import runtime
+from signalwatch.sources import files
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in runtime.scratch_path(spark)
 
 
+def test_only_the_scratch_folders_of_a_block_expire_with_it(spark):
+    earlier = runtime.stored(spark.range(3))
+    with runtime.expiring_scratch(spark):
+        with runtime.scratch_tables(spark) as store:
+            (inner,) = store(spark.range(3).coalesce(1)).inputFiles()
+        (outer,) = runtime.stored(spark.range(3).coalesce(1)).inputFiles()
+        assert files.names_in(spark, outer) and not files.names_in(spark, inner)
+    assert not files.names_in(spark, outer) and earlier.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     # A made-up session on a cluster without the setting.
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
