@@ -66,10 +66,10 @@ def is_flagged(threshold: float) -> Column:
     return F.col("confidence") >= threshold
 
 
-def with_verdict(blended: DataFrame, threshold: float) -> DataFrame:
+def with_call(blended: DataFrame, threshold: float) -> DataFrame:
     """Add the ``threshold``, and the label that is ``predicted`` by it."""
-    verdict = {"threshold": F.lit(threshold), "predicted": is_flagged(threshold).cast("int")}
-    return blended.withColumns(verdict)
+    call = {"threshold": F.lit(threshold), "predicted": is_flagged(threshold).cast("int")}
+    return blended.withColumns(call)
 
 
 def predictions(blended: DataFrame, threshold: float) -> DataFrame:

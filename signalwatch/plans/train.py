@@ -21,7 +21,7 @@ from signalwatch.models.forest import IsolationForest
 from signalwatch.models.isolation import ForestSettings, fit_isolation_forest
 from signalwatch.models.sequence import SequenceModel, fit_sequence_model
 from signalwatch.operators import evaluation, splits
-from signalwatch.operators.blending import SCORE_TYPES, blend, confidence, with_verdict
+from signalwatch.operators.blending import SCORE_TYPES, blend, confidence, with_call
 from signalwatch.operators.features import as_columns
 from signalwatch.operators.splits import TRAIN, VALIDATION, ClassBalance
 from signalwatch.operators.thresholds import WEIGHT_PERCENTS, blend_weight_search, tune
@@ -144,7 +144,7 @@ def train_detector(log: DataFrame, model_folder: str, settings: TrainingSettings
     )
     threshold = tune(trial.blended)
     detector = _detector(release, trial, threshold, settings)
-    validation = with_verdict(trial.blended, threshold).select(*EPOCH_KEY, LABEL, *SCORE_TYPES)
+    validation = with_call(trial.blended, threshold).select(*EPOCH_KEY, LABEL, *SCORE_TYPES)
     with publish(spark, model_folder) as run:
         _release(run, detector, trial, validation)
         run.report["splits"] = audit
@@ -256,7 +256,7 @@ def _compared(trial: Trial, found: dict, chosen: bool) -> DataFrame:
     """A length's validation scores, beside two features that show what the length does."""
     shown = ("cn0_roll_std_mean", "real_pseudo_jump_mean")
     features = as_columns(trial.epochs.where(IS_VALIDATION)).select(*EPOCH_KEY, *shown)
-    scores = with_verdict(trial.blended, found["threshold"]).join(features, list(EPOCH_KEY))
+    scores = with_call(trial.blended, found["threshold"]).join(features, list(EPOCH_KEY))
     return scores.select(
         F.lit(found["rolling_length"]).alias("rolling_length"),
         *(*EPOCH_KEY, LABEL, *shown, "probability", "recon_error"),
