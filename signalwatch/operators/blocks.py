@@ -27,7 +27,7 @@ _BLOCKS_PER_CORE = 4
 _SAMPLES_PER_BLOCK = 32
 # Everything this module collects or broadcasts has at most two rows per cut.
 _MAX_CUTS = 1 << 18
-_MAX_PUSHED_KEYS = 64
+_MAX_PUSHED_KEYS = 1024
 
 
 class Blocks:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from signalwatch.operators.cross_sections import section_features, section_stati
 from signalwatch.operators.features import epoch_features, with_row_features
 from signalwatch.operators.tracks import track_features
 from signalwatch.sources.tables import small_table
-from tests.support import assert_same_rows, blocks_of
+from tests.support import assert_same_rows, blocks_of, session_settings
 
 
 def measurements(spark, **given: list):
@@ -103,3 +105,11 @@ def test_hot_receivers_are_cut_and_need_no_single_task(spark, odd_log):
         plan = plan_of(epoch_features(clean(odd_log)))
     assert "hashpartitioning(receiver_id" in plan and "block_no" in plan
     assert not any(step in plan for step in ("SinglePartition", "NestedLoop", "Cartesian"))
+
+
+def test_only_one_scan_reads_the_receivers_that_are_not_cut(spark, odd_log):
+    in_full = {"spark.sql.maxMetadataStringLength": "999"}
+    with blocks_of(spark, 900), session_settings(spark, in_full):
+        plan = plan_of(epoch_features(clean(odd_log)))
+    pushed = re.findall(r"PushedFilters: (.*), ReadSchema", plan)
+    assert sorted("EqualTo(receiver_id,1)" in filters for filters in pushed) == [False, True, True]
