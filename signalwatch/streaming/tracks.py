@@ -17,8 +17,9 @@ from signalwatch.streaming.job import StreamJob
 TIME_CELL = {"time_cell": "time >> 10"}
 
 # About four minutes of a track. Rows whose clock is 0 or unreadable follow row_id instead.
+# Adding 0 removes a negative zero, which Parquet's filters would tell from the positive one.
 _TRACK_CELL = {
-    "clock_cell": "coalesce(signum(rx_time) * (floor(abs(rx_time) / 256) + 1D), double('inf'))",
+    "clock_cell": "coalesce(sign(rx_time) * (floor(abs(rx_time) / 256) + 1D) + 0D, double('inf'))",
     "row_cell": "if(rx_time != 0, 0, row_id >> 16)",
 }
 
