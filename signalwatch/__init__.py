@@ -1,3 +1,3 @@
 """Spoofing detection for fleets of satellite-navigation receivers, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

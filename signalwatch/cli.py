@@ -83,6 +83,7 @@ def _training_settings(options: Options) -> train.TrainingSettings:
         seed=seed,
         trees_at_once=options.trees_at_once,
         edge_epochs=options.edge_epochs,
+        shard_epochs=options.shard_epochs,
     )
     return train.TrainingSettings(
         fold_seed=seed,
@@ -171,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     fitting.add_argument("--classifier-weight", type=float, default=CLASSIFIER_WEIGHT)
     fitting.add_argument("--trees-at-once", type=int, default=BoostingSettings.trees_at_once)
     fitting.add_argument("--edge-epochs", type=int, default=BoostingSettings.edge_epochs)
+    fitting.add_argument("--shard-epochs", type=int, default=BoostingSettings.shard_epochs)
     fitting.add_argument("--rounds", type=int, default=BoostingSettings.rounds)
     fitting.add_argument("--trees", type=int, default=ForestSettings.trees)
     fitting.add_argument("--tree-sample-share", type=float, default=ForestSettings.sample_share)

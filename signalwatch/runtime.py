@@ -37,6 +37,8 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Noting the Python call site of every column costs several trips to the JVM each.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # One batch of a stream job compiles more classes than the default cache holds.
             "spark.sql.codegen.cache.maxEntries": "1000",
             **(settings or {}),

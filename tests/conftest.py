@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "6g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.log.level": "ERROR",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
