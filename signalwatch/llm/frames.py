@@ -96,6 +96,15 @@ def row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*(F.col("`" + name.replace("`", "``") + "`") for name in names))
 
 
+def summary_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """One row of aggregates per key, fit for a join in which Spark can split the hot keys.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. The
+    generator hides that the summary is partitioned by the key already.
+    """
+    return rows.groupBy(key).agg(*aggregates).withColumn(key, F.explode(F.array(key)))
+
+
 def most_frequent(counts: DataFrame, weight: Column, budget: int) -> DataFrame:
     """The rows with the highest ``count`` whose weights add up to at most ``budget``.
 

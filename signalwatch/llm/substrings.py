@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalwatch.llm import arrays
-from signalwatch.llm.frames import map_text_blocks, one_per_id
+from signalwatch.llm.frames import map_text_blocks, one_per_id, summary_by
 from signalwatch.llm.words import Words
 from signalwatch.runtime import scratch_tables, stored
 
@@ -106,7 +106,9 @@ def _repeats(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
 def _with_first_occurrence(anchors: DataFrame) -> DataFrame:
     """The occurrences of anchors that several documents have, each with the ``first`` of them."""
     place = F.struct("doc_id", "position", "start", "byte_start", "byte_stop", "context")
-    firsts = anchors.groupBy("anchor").agg(
+    firsts = summary_by(
+        anchors,
+        "anchor",
         F.min(place).alias("first"),
         F.max("doc_id").alias("last_id"),
         F.count("*").alias("occurrences"),
