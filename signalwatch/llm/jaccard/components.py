@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalwatch.llm.frames import summary_by
 from signalwatch.runtime import materialize
 
 
@@ -22,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _least_parents(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(name)).agg(F.min("parent").alias("least"))
+    return summary_by(edges, "node", F.min("parent").alias("least")).withColumnRenamed("node", name)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalwatch.llm import arrays
-from signalwatch.llm.frames import map_groups, one_per_id
+from signalwatch.llm.frames import map_groups, one_per_id, summary_by
 from signalwatch.llm.jaccard.components import connected_components
 from signalwatch.llm.jaccard.sets import shingle_sets
 from signalwatch.llm.jaccard.skipping import Similarity, Tile
@@ -95,7 +95,9 @@ def _crowds(sets: DataFrame, rule: Similarity) -> DataFrame:
         "set_id", "size", "n_shared", F.posexplode("prefix").alias("before", "shingle")
     )
     typical = F.struct((F.col("size") - F.col("n_shared")).alias("n_unique"), "set_id")
-    lists = entries.groupBy("shingle").agg(
+    lists = summary_by(
+        entries,
+        "shingle",
         F.min(typical).set_id.alias("hub"),
         F.min("size").alias("smallest"),
         F.count("*").alias("length"),
@@ -108,9 +110,8 @@ def _crowds(sets: DataFrame, rule: Similarity) -> DataFrame:
 
 def _within_blocks(crowds: DataFrame, block_sets: int) -> DataFrame:
     """Seat each set in one ``tile`` of its crowd, and the hub of a cut crowd in all of them."""
-    sizes = crowds.groupBy("hub").agg(
-        F.ceil(F.sum("places") / block_sets).alias("blocks"), F.count("*").alias("sets")
-    )
+    blocks = F.ceil(F.sum("places") / block_sets).alias("blocks")
+    sizes = summary_by(crowds, "hub", blocks, F.count("*").alias("sets"))
     sizes = sizes.where("sets > 1").withColumn("is_cut", F.col("blocks") > 1)
     seated = crowds.join(sizes, "hub").where("set_id != hub OR NOT is_cut")
     seated = seated.selectExpr(
@@ -132,7 +133,7 @@ def _across_blocks(crowds: DataFrame, block_sets: int) -> DataFrame:
         F.ceil(F.sum(F.when(F.col("attached") == side, F.col("places")).otherwise(0)) / block_sets)
         for side in (False, True)
     )
-    sizes = crowds.groupBy("hub").agg(loose.alias("loose"), (loose + attached).alias("blocks"))
+    sizes = summary_by(crowds, "hub", loose.alias("loose"), (loose + attached).alias("blocks"))
     block = """if(attached, loose + pmod(xxhash64(set_id), blocks - loose),
                             pmod(xxhash64(set_id), loose))"""
     return (

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalwatch.llm import arrays
-from signalwatch.llm.frames import map_groups, map_text_blocks, most_frequent
+from signalwatch.llm.frames import map_groups, map_text_blocks, most_frequent, summary_by
 from signalwatch.llm.jaccard.skipping import Similarity
 from signalwatch.llm.words import Words
 from signalwatch.runtime import broadcast_if_small, shuffle_partitions
@@ -52,7 +52,7 @@ def shingle_sets(docs: DataFrame, rule: Similarity, store: Callable) -> ShingleS
     spark = docs.sparkSession
     schema = "doc_id long, n_shingles long, digest binary, sample array<long>"
     described = store(map_text_blocks(docs, partial(_describe, rule=rule), schema))
-    firsts = described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("least"))
+    firsts = summary_by(described.where("n_shingles > 0"), "digest", F.min("doc_id").alias("least"))
     members = store(
         described.join(firsts, "digest", "left").selectExpr(
             "doc_id", "n_shingles", "coalesce(least, doc_id) AS set_id"
