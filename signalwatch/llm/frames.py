@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -21,24 +21,34 @@ BLOCK_BYTES = 1 << 19
 _BYTES_PER_ROW = 128
 
 
-def map_text_blocks(
+def map_batches(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Sequence],
     schema: str,
-    block_bytes: int = BLOCK_BYTES,
+    cut: Callable[[pa.RecordBatch], Iterable[slice]] = lambda _: [slice(None)],
 ) -> DataFrame:
-    """Turn blocks of whole rows, bounded by the size of ``text``, into the columns of a schema."""
+    """Turn each Arrow batch, or the slices that ``cut`` makes of it, into the columns of a schema."""
     ship_package(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in _blocks(batch["text"], block_bytes):
+            for block in cut(batch):
                 yield pa.record_batch(list(function(batch[block])), schema=layout)
 
     return rows.mapInArrow(run, schema)
 
 
+def map_text_blocks(
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Sequence],
+    schema: str,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """:func:`map_batches` over blocks of whole rows, bounded by the size of their ``text``."""
+    return map_batches(rows, function, schema, lambda batch: _blocks(batch["text"], block_bytes))
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Sequence], schema: str
 ) -> DataFrame:

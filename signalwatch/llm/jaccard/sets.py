@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,14 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalwatch.llm import arrays
-from signalwatch.llm.frames import map_groups, map_text_blocks, most_frequent, summary_by
+from signalwatch.llm.frames import (
+    map_batches,
+    map_groups,
+    map_text_blocks,
+    most_frequent,
+    summary_by,
+)
 from signalwatch.llm.jaccard.skipping import Similarity
 from signalwatch.llm.words import Words
 from signalwatch.runtime import broadcast_if_small, shuffle_partitions
 
 _NAME_BYTES = 6
 _NAME_BITS = 8 * _NAME_BYTES
-_PACKED = "bucket int, shingles binary, owners binary, sizes binary"
+_PACKED = "bucket int, entries binary, owners binary"
 _SHINGLES_PER_BUCKET = 1 << 21
 _POSTING_BLOCK_BYTES = 1 << 21
 # A shingle's rank is its frequency. Hot shingles are too common to count in one bucket; they are
@@ -61,7 +68,8 @@ def shingle_sets(docs: DataFrame, rule: Similarity, store: Callable) -> ShingleS
     copies = broadcast_if_small(members.where("doc_id != set_id").select("doc_id"))
     hot = spark.sparkContext.broadcast(_hot_shingles(described.join(copies, "doc_id", "left_anti")))
 
-    total = members.where("doc_id = set_id").agg(F.sum("n_shingles")).first()[0] or 1
+    distinct = members.where("doc_id = set_id AND n_shingles > 0")
+    total = distinct.agg(F.sum("n_shingles")).first()[0] or 1
     tasks = shuffle_partitions(spark)
     buckets = tasks * math.ceil(total / tasks / _SHINGLES_PER_BUCKET)
 
@@ -72,8 +80,10 @@ def shingle_sets(docs: DataFrame, rule: Similarity, store: Callable) -> ShingleS
     originals = docs.join(copies, "doc_id", "left_anti")
     posted = map_text_blocks(originals, post, _PACKED, _POSTING_BLOCK_BYTES)
     shared = per_bucket(posted, partial(_rank_shared, hot=hot, buckets=buckets), _PACKED)
+    sizes = map_batches(distinct, partial(_post_sizes, buckets=buckets), _PACKED)
     schema = "set_id long, size long, shingles binary, n_shared long, prefix array<long>"
-    return ShingleSets(members, store(per_bucket(shared, partial(_assemble, rule=rule), schema)))
+    sets = per_bucket(shared.union(sizes), partial(_assemble, rule=rule), schema)
+    return ShingleSets(members, store(sets))
 
 
 def _describe(block: pa.RecordBatch, rule: Similarity) -> list:
@@ -114,38 +124,41 @@ def _hot_shingles(described: DataFrame) -> _HotShingles:
 def _post(block: pa.RecordBatch, rule: Similarity, hot: Broadcast, buckets: int) -> list:
     """Send each shingle to the bucket of its hash. Hot ones are salted with their owner."""
     shingles, bounds = Words(block["text"], lower=True).shingle_sets(rule.shingle_words)
-    sizes = np.diff(bounds).astype(np.int32)
-    names, owners = _names(shingles), np.repeat(block["doc_id"].to_numpy(), sizes)
+    names, owners = _names(shingles), np.repeat(block["doc_id"].to_numpy(), np.diff(bounds))
     salted = np.flatnonzero(hot.value.rank_of(names))
     shingles[salted] += arrays.mix(owners[salted])
-    return _pack(shingles, buckets, names, _NAME_BYTES, owners, np.repeat(sizes, sizes))
+    return _pack(shingles, buckets, names, _NAME_BYTES, owners)
 
 
 def _rank_shared(bucket: pa.Table, hot: Broadcast, buckets: int) -> list:
     """Send the shingles that several sets have back to them, with their rank above their name."""
-    names, owners, sizes = _unpack(bucket, _NAME_BYTES)
+    names, owners = _unpack(bucket, _NAME_BYTES)
     order = np.argsort(names)
-    names = names[order]
-    bounds = arrays.run_bounds(names)
-    counts = np.diff(bounds)
-    ranks = np.maximum(np.minimum(counts, _HOT_RANK), hot.value.rank_of(names[bounds[:-1]]))
+    bounds = arrays.run_bounds(names[order])
+    counts, hot_ranks = np.diff(bounds), hot.value.rank_of(names[order[bounds[:-1]]])
+    ranks = np.empty_like(names)
+    ranks[order] = np.repeat(np.maximum(np.minimum(counts, _HOT_RANK), hot_ranks), counts)
     shared = np.flatnonzero(ranks > 1)
-    at = arrays.ranges(bounds[shared], bounds[shared + 1])
-    ranked = np.repeat(ranks[shared], counts[shared]) << _NAME_BITS | names[at]
-    owners, sizes = owners[order[at]], sizes[order[at]]
-    return _pack(arrays.mix(owners), buckets, ranked, 8, owners, sizes)
+    ranked, owners = ranks[shared] << _NAME_BITS | names[shared], owners[shared]
+    return _pack(arrays.mix(owners), buckets, ranked, 8, owners)
+
+
+def _post_sizes(sets: pa.RecordBatch, buckets: int) -> list:
+    """Send each set its size. As an entry without a rank, it sorts before all its shingles."""
+    owners = sets["set_id"].to_numpy()
+    return _pack(arrays.mix(owners), buckets, sets["n_shingles"].to_numpy(), 8, owners)
 
 
 def _assemble(bucket: pa.Table, rule: Similarity) -> list:
-    shingles, owners, sizes = _unpack(bucket, 8)
-    order = np.lexsort((shingles, owners))
-    shingles, bounds = shingles[order], arrays.run_bounds(owners[order])
-    sizes = sizes[order[bounds[:-1]]].astype(np.int64)
-    prefixes = np.diff(bounds) - rule.smallest_partner(sizes) + 1
+    entries, owners = _unpack(bucket, 8)
+    order = np.lexsort((entries, owners))
+    entries, bounds = entries[order], arrays.run_bounds(owners[order])
+    sizes = entries[bounds[:-1]]
+    prefixes = np.diff(bounds) - rule.smallest_partner(sizes)
     kept = np.flatnonzero(prefixes > 0)
-    starts, stops, prefixes = bounds[kept], bounds[kept + 1], prefixes[kept]
-    whole = shingles[arrays.ranges(starts, stops)]
-    prefix = shingles[arrays.ranges(starts, starts + prefixes)]
+    starts, stops, prefixes = bounds[kept] + 1, bounds[kept + 1], prefixes[kept]
+    whole = entries[arrays.ranges(starts, stops)]
+    prefix = entries[arrays.ranges(starts, starts + prefixes)]
     return [
         owners[order[starts]],
         sizes[kept],
@@ -155,23 +168,30 @@ def _assemble(bucket: pa.Table, rule: Similarity) -> list:
     ]
 
 
-def _pack(hashes, buckets: int, shingles, shingle_bytes: int, owners, sizes) -> list:
-    """One row for each bucket that the hashes choose, with its entries as runs of bytes."""
+def _pack(
+    hashes: np.ndarray, buckets: int, entries: np.ndarray, entry_bytes: int, owners: np.ndarray
+) -> list:
+    """A row for each bucket that the hashes choose: its entries' low bytes, and their owners.
+
+    Owners repeat and lie close together, so their differences compress to about a bit each.
+    """
     bucket = ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
-    bounds = arrays.run_bounds(bucket[order])
-    low_bytes = shingles[order].view(np.uint8).reshape(-1, 8)[:, :shingle_bytes].tobytes()
+    bounds, owners, codec = arrays.run_bounds(bucket[order]), owners[order], pa.Codec("zstd")
+    steps = np.diff(owners, prepend=0)
+    steps[bounds[:-1]] = owners[bounds[:-1]]
+    low_bytes = entries[order].view(np.uint8).reshape(-1, 8)[:, :entry_bytes].tobytes()
     return [
         bucket[order[bounds[:-1]]].astype(np.int32),
-        arrays.binary_array(low_bytes, shingle_bytes * bounds),
-        arrays.binary_array(owners[order], owners.itemsize * bounds),
-        arrays.binary_array(sizes[order], sizes.itemsize * bounds),
+        arrays.binary_array(low_bytes, entry_bytes * bounds),
+        [codec.compress(steps[start:stop], asbytes=True) for start, stop in pairwise(bounds)],
     ]
 
 
-def _unpack(bucket: pa.Table, shingle_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    shingles, owners, sizes = (
-        arrays.raw_bytes(bucket[name].combine_chunks())[0] for name in ("shingles", "owners", "sizes")
-    )
-    shingles = arrays.eight_bytes(shingles)[:-1:shingle_bytes] & (1 << 8 * shingle_bytes) - 1
-    return shingles.view(np.int64), np.frombuffer(owners, np.int64), np.frombuffer(sizes, np.int32)
+def _unpack(bucket: pa.Table, entry_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = arrays.raw_bytes(bucket["entries"].combine_chunks())
+    entries = arrays.eight_bytes(data)[:-1:entry_bytes] & (1 << 8 * entry_bytes) - 1
+    sizes = (8 * np.diff(offsets) // entry_bytes).tolist()
+    runs = map(pa.Codec("zstd").decompress, arrays.as_list(bucket["owners"]), sizes)
+    owners = [np.cumsum(np.frombuffer(steps, np.int64)) for steps in runs]
+    return entries.view(np.int64), np.concatenate(owners)
