@@ -5,9 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+from signalwatch.functions.scramble import GOLDEN, mix
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -67,17 +65,6 @@ def as_list(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """A one-to-one scramble of 64-bit integers."""
-    values = values.astype(np.uint64)
-    values ^= values >> 30
-    values *= _MULTIPLIERS[0]
-    values ^= values >> 27
-    values *= _MULTIPLIERS[1]
-    values ^= values >> 31
-    return values
-
-
 def eight_bytes(data: bytes) -> np.ndarray:
     """For every position, the eight bytes from there on as one integer, padded with zeros."""
     return np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))

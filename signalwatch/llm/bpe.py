@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalwatch.functions.scramble import GOLDEN
 from signalwatch.llm import arrays
 from signalwatch.llm.codec import ID_TYPE, Codec
 from signalwatch.llm.frames import map_text_blocks, most_frequent
@@ -123,8 +124,8 @@ def encode_shared_chunks(docs: DataFrame, codec: Broadcast, chunking: Chunking)
 
 def chunk_edges(data: bytes, offsets: np.ndarray, chunking: Chunking) -> np.ndarray:
     """The offsets at which the texts and their content-defined chunks begin, and the end."""
-    eights = arrays.eight_bytes(data)[:-8] * arrays.GOLDEN
-    rolling = (eights[:-8] + (eights[8:] >> 7)) * arrays.GOLDEN
+    eights = arrays.eight_bytes(data)[:-8] * GOLDEN
+    rolling = (eights[:-8] + (eights[8:] >> 7)) * GOLDEN
     cuts = np.flatnonzero(rolling <= ((1 << 64) - 1) // chunking.spacing) + _ROLLING_BYTES
     cuts = cuts[np.frombuffer(data + b" ", np.uint8)[cuts] & 0xC0 != 0x80]
     candidates = np.union1d(cuts, offsets)

@@ -65,13 +65,13 @@ def mark_contamination(
         hit_words = F.array_union(hit_words, F.coalesce(F.col(more).hit_words, F.array()))
         item_ids = F.array_union(item_ids, F.coalesce(F.col(more).item_ids, F.array()))
     n_hit, n_words = F.size(hit_words).cast("long"), F.col(found).n_words
-    verdict = {
+    findings = {
         "n_words": n_words,
         "hit_words": F.sort_array(hit_words),
         "item_ids": F.sort_array(item_ids),
         "contaminated": (n_hit > 0) & (100 * n_hit >= min_percent * n_words),
     }
-    return marked.withColumns(verdict).drop(found, more)
+    return marked.withColumns(findings).drop(found, more)
 
 
 def _parts(items: DataFrame, part_bytes: int, depth: int = 0) -> Iterator[DataFrame]:

@@ -42,11 +42,13 @@ WITH split AS MATERIALIZED (
            passage IS NOT NULL AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS repeats
     FROM placed
 ), covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY position ROWS 49 PRECEDING) AS gone
+    SELECT *,
+           bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY position ROWS 49 PRECEDING) AS gone
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY position) FILTER (NOT gone), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY position) FILTER (NOT gone), ''))
+           AS kept_sha256
 FROM (SELECT doc_id FROM documents) LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """

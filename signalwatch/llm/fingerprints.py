@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalwatch.functions.scramble import mix
 from signalwatch.llm import arrays
 from signalwatch.llm.frames import text_function
 from signalwatch.llm.words import Words
@@ -54,7 +55,8 @@ class MinHash:
                 differs = differs.bitwiseOR(F.shiftrightunsigned(differs, 1 << power))
             return F.bit_count(differs.bitwiseAND(lowest_bits))
 
-        differing = F.aggregate(F.zip_with(left, right, differing_bins), F.lit(0), lambda a, b: a + b)
+        per_long = F.zip_with(left, right, differing_bins)
+        differing = F.aggregate(per_long, F.lit(0), lambda a, b: a + b)
         return F.when(
             differing.isNotNull(),
             F.greatest(1 - differing / (self.bins * (1 - 0.5**self.bits)), F.lit(0.0)),
@@ -63,13 +65,13 @@ class MinHash:
     def _of_block(self, texts: pa.Array) -> pa.Array:
         shingles, bounds = Words(texts, lower=True).shingles(self.shingle_words)
         counts = np.diff(bounds)
-        hashes = arrays.mix(shingles ^ arrays.mix(np.array([self.seed]))) >> 1
+        hashes = mix(shingles ^ mix(np.array([self.seed]))) >> 1
         cells = arrays.owners_of(counts) * self.bins + (hashes % self.bins).astype(np.int64)
         minima = np.full((len(texts), self.bins), _EMPTY, np.uint64)
         np.minimum.at(minima.reshape(-1), cells, hashes)
 
         # Salting by bin keeps the bins that borrowed one value from agreeing by chance all at once.
-        salted = arrays.mix(self._densified(minima, counts > 0) + arrays.mix(np.arange(self.bins)))
+        salted = mix(self._densified(minima, counts > 0) + mix(np.arange(self.bins)))
         salted[counts == 0] = 0
         fields = (salted & np.uint64((1 << self.bits) - 1)).reshape(-1, 64 // self.bits)
         packed = (fields << np.arange(0, 64, self.bits, np.uint64)).sum(axis=1).view(np.int64)
@@ -89,7 +91,7 @@ class MinHash:
 @lru_cache(4)
 def _probe_sequences(bins: int, seed: int) -> np.ndarray:
     """Row ``a`` holds the bin that each bin asks at attempt ``a``. None is asked twice."""
-    draws = arrays.mix(np.arange(bins * bins, dtype=np.uint64) + arrays.mix(np.array([seed])))
+    draws = mix(np.arange(bins * bins, dtype=np.uint64) + mix(np.array([seed])))
     return np.argsort(draws.reshape(bins, bins), axis=0)
 
 

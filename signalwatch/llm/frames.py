@@ -27,7 +27,7 @@ def map_batches(
     schema: str,
     cut: Callable[[pa.RecordBatch], Iterable[slice]] = lambda _: [slice(None)],
 ) -> DataFrame:
-    """Turn each Arrow batch, or the slices that ``cut`` makes of it, into the columns of a schema."""
+    """Turn each Arrow batch, or the slices that ``cut`` makes of it, into a schema's columns."""
     ship_package(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 

@@ -41,5 +41,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("stack(2, node, 1, parent, 0) AS (end, is_child)")
-    roles = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("edges"))
-    return roles.where("is_child = 1 AND edges > 1").isEmpty()
+    roles = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("n"))
+    return roles.where("is_child = 1 AND n > 1").isEmpty()

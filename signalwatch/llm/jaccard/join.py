@@ -82,7 +82,8 @@ def _classes(docs: DataFrame, rule: Similarity, block_sets: int) -> DataFrame:
         joined = materialize(_join_tiles(seats, sets, connect, schema))
         if not joined.where("is_cut AND NOT attached").isEmpty():
             cut = joined.where("is_cut AND set_id != hub").drop("parent")
-            joined = joined.union(_join_tiles(_across_blocks(cut, block_sets), sets, connect, schema))
+            seats = _across_blocks(cut, block_sets)
+            joined = joined.union(_join_tiles(seats, sets, connect, schema))
         edges = joined.where("parent < set_id").selectExpr("set_id AS node", "parent")
         classes = members.join(connected_components(edges), F.expr("set_id = node"), "left")
         least = F.coalesce("parent", "set_id").alias("component_id")

@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalwatch.functions.scramble import mix
 from signalwatch.llm import arrays
 from signalwatch.llm.frames import (
     map_batches,
@@ -38,7 +39,7 @@ _PACKED = "bucket int, entries binary, owners binary"
 _SHINGLES_PER_BUCKET = 1 << 21
 _POSTING_BLOCK_BYTES = 1 << 21
 # A shingle's rank is its frequency. Hot shingles are too common to count in one bucket; they are
-# told by a sample of all occurrences, and rank above the rest. Ranks steer the work, not the result.
+# told by a sample of all occurrences, and rank above the rest. No rank changes the result.
 _HOT_RANK = 1 << 14
 _SAMPLED_ONE_IN, _MIN_HOT_SAMPLES, _MAX_HOT_SHINGLES = 512, 4, 1 << 21
 
@@ -89,9 +90,9 @@ def shingle_sets(docs: DataFrame, rule: Similarity, store: Callable) -> ShingleS
 def _describe(block: pa.RecordBatch, rule: Similarity) -> list:
     shingles, bounds = Words(block["text"], lower=True).shingle_sets(rule.shingle_words)
     sizes = np.diff(bounds)
-    sums = np.column_stack([arrays.run_sums(x, bounds) for x in (shingles, arrays.mix(shingles))])
+    sums = np.column_stack([arrays.run_sums(x, bounds) for x in (shingles, mix(shingles))])
     digests = arrays.binary_array(sums, 16 * np.arange(len(bounds)))
-    draws = shingles + np.repeat(arrays.mix(block["doc_id"].to_numpy()), sizes)
+    draws = shingles + np.repeat(mix(block["doc_id"].to_numpy()), sizes)
     sampled = np.flatnonzero(draws < (1 << 64) // _SAMPLED_ONE_IN)
     sample = arrays.list_array(_names(shingles[sampled]), np.searchsorted(sampled, bounds))
     return [block["doc_id"], sizes, digests, sample]
@@ -126,7 +127,7 @@ def _post(block: pa.RecordBatch, rule: Similarity, hot: Broadcast, buckets: int)
     shingles, bounds = Words(block["text"], lower=True).shingle_sets(rule.shingle_words)
     names, owners = _names(shingles), np.repeat(block["doc_id"].to_numpy(), np.diff(bounds))
     salted = np.flatnonzero(hot.value.rank_of(names))
-    shingles[salted] += arrays.mix(owners[salted])
+    shingles[salted] += mix(owners[salted])
     return _pack(shingles, buckets, names, _NAME_BYTES, owners)
 
 
@@ -140,13 +141,13 @@ def _rank_shared(bucket: pa.Table, hot: Broadcast, buckets: int) -> list:
     ranks[order] = np.repeat(np.maximum(np.minimum(counts, _HOT_RANK), hot_ranks), counts)
     shared = np.flatnonzero(ranks > 1)
     ranked, owners = ranks[shared] << _NAME_BITS | names[shared], owners[shared]
-    return _pack(arrays.mix(owners), buckets, ranked, 8, owners)
+    return _pack(mix(owners), buckets, ranked, 8, owners)
 
 
 def _post_sizes(sets: pa.RecordBatch, buckets: int) -> list:
     """Send each set its size. As an entry without a rank, it sorts before all its shingles."""
     owners = sets["set_id"].to_numpy()
-    return _pack(arrays.mix(owners), buckets, sets["n_shingles"].to_numpy(), 8, owners)
+    return _pack(mix(owners), buckets, sets["n_shingles"].to_numpy(), 8, owners)
 
 
 def _assemble(bucket: pa.Table, rule: Similarity) -> list:

@@ -54,7 +54,9 @@ class Tile:
     The shingles that are left out are rarer still, and take the first positions of their set.
     """
 
-    def __init__(self, sizes: np.ndarray, shingles: np.ndarray, bounds: np.ndarray, rule: Similarity):
+    def __init__(
+        self, sizes: np.ndarray, shingles: np.ndarray, bounds: np.ndarray, rule: Similarity
+    ):
         self.sizes, self.bounds, self.rule = sizes.astype(np.int64), bounds, rule
         owners = arrays.owners_of(np.diff(bounds))
         order = np.argsort(shingles, kind="stable")

@@ -28,16 +28,19 @@ class _Format(NamedTuple):
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = r"\p{XDigit}{1,4}"
-_ASSIGNED = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)["']? {0,3}[=:] {0,3}"""
+_IPV6 = rf"\p{{XDigit}}{{4}}:(?:(?:{_HEX}:){{6}}|(?:{_HEX}:){{0,5}}:(?:{_HEX}:){{0,5}}){_HEX}"
+_EMAIL = r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
+_CREDENTIAL = "(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)"
+_ASSIGNED = _CREDENTIAL + "[\"']? {0,3}[=:] {0,3}"
 _COUNTRY = r"\+\d{1,3}[ .-]?"
 # Where several formats fit, the first one counts.
 _FORMATS = (
-    _Format(EMAIL, "", r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
+    _Format(EMAIL, "", _EMAIL),
     _Format(SECRET, _ASSIGNED + "[\"']", r"""[^\s"']{6,}+"""),
     _Format(SECRET, _ASSIGNED, r"(?=[A-Za-z_+/-]{0,64}+\d)[\w+/-]{8,}+"),
     _Format(SECRET, "(?:AKIA|gh[opsu]_|[sp]k_live_|xox[abp]-)", r"[\w-]{16,}+"),
     _Format(IPV4, "", rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
-    _Format(IPV6, "", rf"\p{{XDigit}}{{4}}:(?:(?:{_HEX}:){{6}}|(?:{_HEX}:){{0,5}}:(?:{_HEX}:){{0,5}}){_HEX}"),
+    _Format(IPV6, "", _IPV6),
     _Format(CARD, "", r"(?=\d)(?<!\d\.)(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})"),
     _Format(NATIONAL_ID, "", r"\d{3}-\d\d-\d{4}"),
     _Format(PHONE, f"(?:{_COUNTRY})?", r"(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"),
@@ -72,7 +75,8 @@ def find_mentions(
     known = "|".join(re.escape(name) for names in given_names.values() for name in names) or "(?!)"
     person = (
         rf"(?=\p{{Lu}}){_NO_LETTER_BEFORE}"
-        rf"(?:{any_title}{{1,3}}+(?:{_CAPITALISED} )?|(?=\p{{L}}++ \p{{Lu}})(?:(?:{known}) ){{1,3}})"
+        rf"(?:{any_title}{{1,3}}+(?:{_CAPITALISED} )?"
+        rf"|(?=\p{{L}}++ \p{{Lu}})(?:(?:{known}) ){{1,3}})"
         rf"(?:\p{{Lu}}\. )?{_CAPITALISED}{_NO_LETTER_AFTER}"
     )
 
@@ -80,9 +84,9 @@ def find_mentions(
         return F.array_distinct(F.regexp_extract_all("people", F.lit(pattern), 1))
 
     def is_given(gender: str) -> Column:
-        titled = F.regexp_like("people", F.concat(F.lit(f"{titles[gender]}(?iu)"), "match", F.lit(" ")))
+        after_title = F.concat(F.lit(f"{titles[gender]}(?iu)"), "match", F.lit(" "))
         listed = F.lower("match").isin([name.lower() for name in given_names.get(gender, ())])
-        return listed | titled
+        return listed | F.regexp_like("people", after_title)
 
     people = F.array_join(F.array_distinct(F.regexp_extract_all("text", F.lit(person), 0)), "\n")
     # A generator keeps the optimizer from copying the search into each use of its result.

@@ -55,7 +55,7 @@ STOCK = {
         "άκης ίδης όπουλος",
     ),
     "Latin": NameStock(
-        "adele beatrice celia delia edith flora greta hilda irene judith leona miriam nadia rosalie",
+        "adele beatrice celia delia edith flora greta hilda irene judith leona miriam nadia rosa",
         "albert bruno conrad damian edgar felix gustav hugo ivo jasper lionel milo oscar rupert",
         "bar bel cor dal fen gar hal kel lan mor nor pel ran sel tor wen",
         "by den ford ley man son ton wick",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -63,7 +63,7 @@ def replace_personal_data(
     return docs.join(per_document, key == own.key, "left").withColumns(rewritten).drop(edits)
 
 
-def assign_surrogates(entities: DataFrame, secret: str, store=materialize) -> DataFrame:
+def assign_surrogates(entities: DataFrame, secret: str, store: Callable = materialize) -> DataFrame:
     """Add a ``surrogate`` to distinct rows of ``kind`` and ``entity``.
 
     In each round every entity without one draws a candidate. A candidate fails if it is an entity

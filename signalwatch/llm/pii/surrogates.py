@@ -29,7 +29,7 @@ _ATTEMPTS_PER_GROWTH = 3
 
 
 def draw(secret: str, kind: Column, entity: Column, attempt: Column) -> Column:
-    """A surrogate of the same kind, gender, script and shape. It follows from the arguments alone."""
+    """A surrogate of the same kind, gender, script and shape, fixed by the arguments alone."""
 
     def keyed(*parts: Column) -> Column:
         inner = F.sha2(F.concat_ws("\n", F.lit(secret), *parts), 256)
@@ -63,8 +63,8 @@ def draw(secret: str, kind: Column, entity: Column, attempt: Column) -> Column:
 def written_like(kind: Column, written: Column, surrogate: Column) -> Column:
     """The surrogate with the punctuation and the capitals of one mention."""
     gaps = F.split(written, r"\d")
-    laid_out = F.zip_with(gaps, F.split(surrogate, ""), lambda gap, digit: F.concat_ws("", gap, digit))
-    name = F.replace(F.initcap(F.replace(surrogate, F.lit("-"), F.lit(" "))), F.lit(" "), F.lit("-"))
+    laid_out = F.zip_with(gaps, F.split(surrogate, ""), lambda gap, new: F.concat_ws("", gap, new))
+    name = F.translate(F.initcap(F.translate(surrogate, "-", " ")), " ", "-")
     cased = F.zip_with(
         F.split(written, ""),
         F.split(surrogate, ""),
@@ -97,7 +97,7 @@ def _scrambled(value: Column, seed: Column, alphabets: list[str] = _ALPHABETS) -
         other = F.when(character.rlike(r"[\p{L}\p{N}]"), string.ascii_lowercase)
         return _let(
             F.coalesce(own, other, character),
-            lambda choice: F.substr(choice, _random_below(F.length(choice), seed, index) + 1, F.lit(1)),
+            lambda pool: F.substr(pool, _random_below(F.length(pool), seed, index) + 1, F.lit(1)),
         )
 
     return F.array_join(F.transform(F.split(value, ""), redraw), "")

@@ -20,13 +20,23 @@ from pyspark.sql import functions as F
 from signalwatch.llm import arrays
 from signalwatch.llm.frames import text_function
 from signalwatch.llm.words import Words
-from signalwatch.runtime import stored
+from signalwatch.runtime import materialize
 
 # The score of a document that lies exactly on the line.
 PASS_MARK = 0.7
+_PASS_LOG_ODDS = math.log(PASS_MARK / (1 - PASS_MARK))
 
 # The kinds of byte whose shares are features. A byte is of the first kind that matches it.
-_BYTE_KINDS = (rb"[a-z\x80-\xFF]", rb"[A-Z]", rb"\d", rb"\n", rb"\s", rb"""[.,;:'"()-]""", rb"[!?]", rb".")
+_BYTE_KINDS = (
+    rb"[a-z\x80-\xFF]",
+    rb"[A-Z]",
+    rb"\d",
+    rb"\n",
+    rb"\s",
+    rb"[.,;:'\"()-]",
+    rb"[!?]",
+    rb".",
+)
 _UPPER, _DIGIT, _PUNCTUATION = 1, 2, 5
 _KIND_OF_BYTE = bytes(
     next(kind for kind, pattern in enumerate(_BYTE_KINDS) if re.match(pattern, bytes([byte])))
@@ -69,14 +79,14 @@ class QualityModel:
         again where the rows come from :func:`describe`.
         """
         features = text_features("text") if features is None else features
-        log_odds = _merit(features, self.weights) - self.line + math.log(PASS_MARK / (1 - PASS_MARK))
+        log_odds = _merit(features, self.weights) - self.line + _PASS_LOG_ODDS
         scored = docs.withColumn("score", F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0)))
         return scored.withColumn("predicted", (F.col("score") >= PASS_MARK).cast("int"))
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """Read every text once into a narrow stored table of ``doc_id`` and ``features``."""
-    return stored(docs.select("doc_id", text_features("text").alias("features")))
+    """Read every text once into a narrow table of ``doc_id`` and ``features``."""
+    return materialize(docs.select("doc_id", text_features("text").alias("features")))
 
 
 def fit_quality(
@@ -143,8 +153,9 @@ def _merit(features: Column, weights: tuple[float, ...]) -> Column:
 
 
 def _merit_quantiles(described: DataFrame, weights: tuple) -> tuple[np.ndarray, np.ndarray]:
-    """Shares of all documents from 0 to 1, and for each a merit that exactly this share is below."""
-    merit = F.greatest(F.least(_merit(F.col("features"), weights), F.lit(_MAX_MERIT)), F.lit(-_MAX_MERIT))
+    """Shares of all documents from 0 to 1, and for each a merit that this share is below."""
+    merit = _merit(F.col("features"), weights)
+    merit = F.greatest(F.least(merit, F.lit(_MAX_MERIT)), F.lit(-_MAX_MERIT))
     histogram = described.groupBy(F.floor(merit * _STEPS_PER_UNIT)).count().collect()
     steps, counts = np.array(sorted(histogram)).T
     between = np.concatenate([steps[:1] - 1, (steps[:-1] + 1 + steps[1:]) / 2, steps[-1:] + 2])

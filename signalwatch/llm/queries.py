@@ -43,10 +43,10 @@ def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each document loses to earlier ones in passages of 50 words, and a digest of the rest."""
+    """What each document loses to earlier ones in 50-word passages, and a digest of the rest."""
     cut = remove_repeats(read_table(spark, sf_dir, "documents"), min_words=50)
     kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    return cut.withColumn("kept_sha256", F.sha2(kept_words, 256)).drop("text")
 
 
 def section_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

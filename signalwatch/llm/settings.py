@@ -25,7 +25,7 @@ def surrogate_secret(spark: SparkSession) -> str:
 
 
 def is_held_out() -> Column:
-    """Marks the quarter of the documents whose labels are kept back to judge the classifier."""
+    """Marks the quarter of the documents whose labels are kept back to test the classifier."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 

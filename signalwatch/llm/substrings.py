@@ -17,13 +17,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalwatch.functions.scramble import GOLDEN, mix
 from signalwatch.llm import arrays
 from signalwatch.llm.frames import map_text_blocks, one_per_id, summary_by
 from signalwatch.llm.words import Words
-from signalwatch.runtime import scratch_tables, stored
+from signalwatch.runtime import materialize, scratch_tables
 
 # The windows that chose an anchor span the words from start to stop, which context is a hash of.
 _ANCHORS = """doc_id long, anchor long, position int, start int, stop int,
@@ -65,14 +66,14 @@ def _texts_by_id(docs: DataFrame) -> DataFrame:
     return one_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
 
 
-def _spans():
+def _spans() -> Column:
     return F.collect_list(F.struct("start", "stop")).alias("spans")
 
 
 def _repeats(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     winnow = partial(_winnow, min_words=min_words, anchor_words=min(anchor_words, min_words))
     with scratch_tables(docs.sparkSession) as store:
-        shared = stored(_with_first_occurrence(store(map_text_blocks(docs, winnow, _ANCHORS))))
+        shared = materialize(_with_first_occurrence(store(map_text_blocks(docs, winnow, _ANCHORS))))
 
     forks = shared.where("occurrences > 2 AND context != first.context")
     forks = docs.join(forks.groupBy("doc_id").agg(_spans()), "doc_id")
@@ -130,7 +131,7 @@ def _winnow(block: pa.RecordBatch, min_words: int, anchor_words: int) -> list:
     starts, stops = windows[runs[:-1]], windows[runs[1:] - 1] + min_words
     # The first and the last window of a run overlap in the anchor, so they tell all its words.
     whole = arrays.sliding_hashes(words.hashes, min_words)
-    contexts = whole[starts] * arrays.GOLDEN + whole[stops - min_words] + arrays.mix(stops - starts)
+    contexts = whole[starts] * GOLDEN + whole[stops - min_words] + mix(stops - starts)
     return _anchor_rows(block, words, hashes[positions], positions, starts, stops, contexts)
 
 

@@ -135,15 +135,11 @@ def _count_block(block: pa.RecordBatch, encoder: _Encoder, rule: Crossing) -> li
     # How many tokens have begun before each boundary, and how many have ended by it.
     begun, ended = np.searchsorted(edges, spans), np.searchsorted(edges, spans, "right") - 1
     if rule is Crossing.SHARED:
-        n_tokens = ended[1] - ended[0] + np.diff(_share_before(edges, begun, ended, spans), axis=0)[0]
+        share_before = (spans - edges[ended]) / np.maximum(edges[begun] - edges[ended], 1)
+        n_tokens = ended[1] - ended[0] + share_before[1] - share_before[0]
     else:
         n_tokens = np.diff(begun if rule is Crossing.FIRST else ended, axis=0)[0].astype(float)
     touching, within = begun[1] - ended[0], np.maximum(ended[1] - begun[0], 0)
     n_crossing = np.where(stop > start, touching - within, 0)
     doc_tokens = np.diff(np.searchsorted(edges, offsets))[doc]
     return [block["doc_id"].take(doc), name, start, stop, n_tokens, n_crossing, doc_tokens]
-
-
-def _share_before(edges: np.ndarray, begun: np.ndarray, ended: np.ndarray, at: np.ndarray):
-    """The share of the token across each boundary that lies before it; 0 where there is none."""
-    return (at - edges[ended]) / np.maximum(edges[begun] - edges[ended], 1)

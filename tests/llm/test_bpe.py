@@ -79,8 +79,8 @@ def test_only_shared_chunks_are_encoded_ahead_and_within_the_budget(spark):
     common, rare = (" ".join(prose(rng, 1000)) for _ in range(2))
     texts = [" ".join(prose(rng, 300)) + passage for passage in [common] * 9 + [rare] * 2]
     codec = Codec(read_vocabulary(spark, tokenizer_path(WORD_TOKENIZER)))
-    budget = Chunking(shared_bytes=10_000)
-    shared = encode_shared_chunks(documents(spark, texts), spark.sparkContext.broadcast(codec), budget)
+    docs, budget = documents(spark, texts), Chunking(shared_bytes=10_000)
+    shared = encode_shared_chunks(docs, spark.sparkContext.broadcast(codec), budget)
     assert all(chunk in common.encode() for chunk in shared)
     assert len(common) / 2 < sum(map(len, shared)) <= 10_000
 

@@ -43,7 +43,7 @@ def test_only_the_last_reply_of_an_example_is_trained(spark):
 @pytest.mark.parametrize("segment_turns, keep_unanswered", [(64, False), (2, True)])
 def test_odd_conversations_read_back_exactly(spark, segment_turns, keep_unanswered):
     rng = random.Random(3)
-    parts = ["<turn>", "</turn>\n", "<say>", "<\\say>", "<\\\\/turn>", "<", "\\", "turn>", "$1", "🙂"]
+    parts = "<turn> </turn>\n <say> <\\say> <\\\\/turn> < \\ turn> $1 🙂".split(" ")
 
     def text():
         return rng.choice([None, "", *("".join(rng.choices(parts, k=k)) for k in range(1, 9))])

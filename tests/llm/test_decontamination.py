@@ -14,7 +14,7 @@ from tests.llm.support import ODD_TEXTS, documents, lowered, plan_of, prose, sql
 from tests.support import assert_same_rows
 
 ITEMS = "item_id long, text string"
-VERDICT = ["n_words", "hit_words", "item_ids", "contaminated"]
+FINDINGS = ["n_words", "hit_words", "item_ids", "contaminated"]
 
 
 def words_of(text):
@@ -50,8 +50,8 @@ def test_every_occurrence_is_found_however_the_benchmark_is_divided(spark, part_
         {"found": F.lit(1), "more": F.lit(2), "n_words": F.lit("stale")}
     )
     marked = mark_contamination(docs, small_table(spark, items, ITEMS), part_bytes=part_bytes)
-    assert marked.columns == ["doc_id", "text", "found", "more", *VERDICT]
-    found = marked.select("text", *VERDICT).collect()
+    assert marked.columns == ["doc_id", "text", "found", "more", *FINDINGS]
+    found = marked.select("text", *FINDINGS).collect()
     assert sorted(map(repr, (row.text for row in found))) == sorted(map(repr, texts))
     assert [row[1:] for row in found] == [searched_plainly(row.text, items) for row in found]
 
@@ -68,7 +68,7 @@ def test_a_twentieth_of_the_words_contaminates_and_long_texts_are_read_to_the_en
 def test_empty_tables(spark):
     nothing, something = small_table(spark, [], ITEMS), small_table(spark, [(1, "a")], ITEMS)
     clean = mark_contamination(documents(spark, ["a b"]), nothing)
-    assert clean.select(*VERDICT).collect() == [(2, [], [], False)]
+    assert clean.select(*FINDINGS).collect() == [(2, [], [], False)]
     assert mark_contamination(documents(spark, []), something).collect() == []
 
 

@@ -25,11 +25,11 @@ def tables(spark, tmp_path_factory) -> str:
     good = [" ".join(prose(rng, rng.randrange(60, 200))) for _ in range(52)]
     item = " ".join(prose(rng, 30))
     texts = [*good[:50], *(text.replace(" ", "### ") for text in good[:50])]
-    texts += [good[0], good[1] + " more", f"{good[50]} {item}", good[51] + " jo@example.org", None, ""]
-    docs = documents(spark, texts).withColumns(
-        {"lang": F.lit(None).cast("string"), "source": F.lit("web"), "n_chars": F.length("text").cast("long")}
+    texts += [good[0], good[1] + " more", f"{good[50]} {item}", good[51] + " jo@example.org"]
+    docs = documents(spark, [*texts, None, ""]).selectExpr(
+        "*", "string(NULL) AS lang", "'web' AS source", "bigint(length(text)) AS n_chars"
     )
-    labels = small_table(spark, [(n, int(n in GOOD)) for n in range(100)], "doc_id long, quality int")
+    labels = spark.range(100).selectExpr("id AS doc_id", "int(id < 50) AS quality")
     benchmark = small_table(spark, [(1, item)], "item_id long, text string")
     for name, table in {"documents": docs, "labels": labels, "benchmark": benchmark}.items():
         table.write.parquet(str(folder / f"{name}.parquet"))
@@ -69,7 +69,7 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, tables, name, ids):
     without_id = docs.where("doc_id = 8").withColumn("doc_id", F.lit(None))
     long = without_id.withColumns({"doc_id": F.lit(200), "text": F.repeat(F.lit("### "), 200_000)})
     odd = docs.union(docs.where("doc_id = 7")).union(without_id).union(long)
-    odd = odd.withColumns(dict.fromkeys(("predicted", "contaminated", "component_id"), F.lit("mine")))
+    odd = odd.withColumns(dict.fromkeys(("predicted", "contaminated", "component_id"), F.lit("x")))
     kept = stage(spark, odd, tables).where(f"doc_id IS NULL OR doc_id = 7 OR doc_id >= {NULL}")
     assert [row.doc_id for row in kept.select("doc_id").orderBy("doc_id").collect()] == ids
     assert stage(spark, docs.limit(0), tables).collect() == []

@@ -56,7 +56,8 @@ def test_odd_texts_rows_and_labels(spark):
     good = [" ".join(prose(rng, rng.randrange(5, 200))) + "." for _ in range(30)]
     # Deliberately corrupted copies, made up for the test.
     bad = [text.upper().replace(" ", "!! ") for text in good]
-    labels = [(n, int(n < 30)) for n in range(60)] + [(0, 1), (1, None), (None, 0), (60, 1), (999, 0)]
+    labels = [(n, int(n < 30)) for n in range(60)]
+    labels += [(0, 1), (1, None), (None, 0), (60, 1), (999, 0)]
     texts = [*good, *bad, *ODD_TEXTS, " ".join(prose(rng, 200_000)), good[0], good[0]]
     docs = documents(spark, texts, [*range(len(texts) - 2), 0, None])
     docs = docs.withColumns({"score": F.lit("stale"), "features": F.lit("mine")})

@@ -29,7 +29,8 @@ def test_shards_are_those_of_the_published_algorithm(spark):
     rng, counts = random.Random(11), [1, 2, 8, 9, 1000, 2**31 - 1]
     keys = [0, -1, 2**63 - 1, -(2**63), *(rng.randrange(-(2**63), 2**63) for _ in range(500))]
     table = small_table(spark, zip(keys), "key long")
-    for key, *shards in table.select("key", *(jump_hash(F.col("key"), n) for n in counts)).collect():
+    placed = table.select("key", *(jump_hash(F.col("key"), n) for n in counts))
+    for key, *shards in placed.collect():
         assert shards == [published_jump_hash(key, n) for n in counts]
 
 

@@ -59,7 +59,8 @@ def test_every_repeat_stands_where_it_is_said_to(spark, texts):
     covered = [set() for _ in texts]
     for doc_id, start, stop, source_id, at in find_repeats(documents(spark, texts)).collect():
         assert source_id < doc_id and stop - start >= 50
-        assert words_of(texts[doc_id])[start:stop] == words_of(texts[source_id])[at:][: stop - start]
+        in_source = words_of(texts[source_id])[at : at + stop - start]
+        assert words_of(texts[doc_id])[start:stop] == in_source
         covered[doc_id].update(range(start, stop))
     assert covered == repeated_words(texts, 50)
 

@@ -29,11 +29,13 @@ def test_shingle_hashes_overlap_exactly_as_the_shingles_do(texts, width):
     hashed = [set(hashes[start:stop]) for start, stop in zip(bounds, bounds[1:])]
     plain = [shingle_set(text, width) for text in texts]
     assert np.diff(bounds).tolist() == list(map(len, plain))
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 def test_every_byte_of_a_long_word_counts():
-    variants = ["a" * at + "b" + "a" * (39 - at) for at in range(40)] + ["a" * n for n in range(1, 41)]
+    variants = ["a" * at + "b" + "a" * (39 - at) for at in range(40)]
+    variants += ["a" * n for n in range(1, 41)]
     assert len(set(Words(pa.array([" ".join(variants)])).hashes)) == len(variants)
 
 
