@@ -23,8 +23,12 @@ from signalwatch.llm import arrays
 from signalwatch.llm.frames import map_text_blocks
 from signalwatch.llm.vocabulary import read_vocabulary
 
-# How byte-level vocabularies of the GPT-2 family split a text before merging.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level vocabularies of the GPT-2 family split a text before merging. The second line takes
+# a long run of blanks in strides, which changes no match but keeps the matcher's stack small.
+SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+    r"|(?:\s{1024}(?=\s\s))*\s+(?!\S)|\s+"
+)
 
 _SECTIONS = "array<struct<section: string, start: bigint, stop: bigint>>"
 _COUNTS = """doc_id long, section string, start long, stop long,

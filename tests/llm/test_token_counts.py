@@ -61,6 +61,7 @@ def test_a_token_across_two_fields_goes_where_the_rule_says(spark, ranks):
 def test_the_outline_adds_up_for_odd_and_very_long_texts(spark, ranks, offsets_of):
     long = ".\n".join(prose(random.Random(13), 100_000))
     texts = ["One two. Three.\nFour\nfive", *ODD_TEXTS, "no end", "end.\n", long, "x" * 200_000]
+    texts += ["a" + "\n" * blanks + "b" for blanks in (1024, 1025, 1026, 2050, 1_100_000)]
     docs = documents(spark, texts).withColumn("sections", F.lit("mine"))
     found = count_tokens(docs, outline("text"), ranks, Crossing.SHARED).toPandas()
     assert found[found["doc_id"] == 0]["stop"].tolist() == [9, 21, 25]
