@@ -137,7 +137,10 @@ def bradley_terry(differences: np.ndarray, ridge: float) -> np.ndarray:
 
 def _sample(described: DataFrame, labels: DataFrame, quality: int, bound: int) -> np.ndarray:
     labelled = described.join(labels.where(F.col("quality") == quality), "doc_id", "left_semi")
-    drawn = labelled.orderBy(F.xxhash64("doc_id"), "features").limit(bound).toArrow()
+    # Thinning first keeps every partition from sending its own ``bound`` best rows to one task.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(labelled.count(), 1)))
+    drawn = labelled.where(draw < 2 * bound).distinct().orderBy(draw, "doc_id", "features")
+    drawn = drawn.limit(bound).toArrow()
     return drawn["features"].combine_chunks().flatten().to_numpy().reshape(-1, _N_FEATURES)
 
 
