@@ -43,6 +43,9 @@ _KIND_OF_BYTE = bytes(
     for byte in range(256)
 )
 _N_FEATURES = 2 * (len(_BYTE_KINDS) + 9) + 2
+# Features lie between 0 and 1. One that barely varies among the labelled texts is not scaled up
+# beyond this, or its weight would swamp all others on a text where it does vary.
+_LEAST_SCALE = 0.1
 # Merits are counted in steps of 1/32 up to this size, so their histogram has a bounded length.
 _STEPS_PER_UNIT, _MAX_MERIT = 32, 1024
 
@@ -105,10 +108,7 @@ def fit_quality(
     weights = bradley_terry(_preference_differences(good, bad, settings.rivals), settings.ridge)
     shares, lines = _merit_quantiles(described, tuple(weights.tolist()))
     if settings.reject_share is None:
-        passed_bad = len(bad) - np.searchsorted(np.sort(bad @ weights), lines)
-        errors = np.searchsorted(np.sort(good @ weights), lines) + passed_bad
-        best = np.flatnonzero(errors == errors.min())
-        chosen = best[np.argmin(np.abs(lines[best] - lines[best[[0, -1]]].mean()))]
+        chosen = _best_line(lines, np.sort(good @ weights), np.sort(bad @ weights))
     else:
         chosen = np.argmin(np.abs(shares - settings.reject_share))
     return QualityModel(tuple(weights.tolist()), float(lines[chosen]), float(shares[chosen]))
@@ -116,7 +116,7 @@ def fit_quality(
 
 def bradley_terry(differences: np.ndarray, ridge: float) -> np.ndarray:
     """The weights of least logistic loss on rows of a winner's features less the loser's."""
-    scale = np.maximum(np.sqrt(np.mean(np.square(differences), axis=0, dtype=float)), 1e-3)
+    scale = np.maximum(np.sqrt(np.mean(np.square(differences), axis=0, dtype=float)), _LEAST_SCALE)
     pairs, weights = differences / scale, np.zeros(differences.shape[1])
 
     def loss(at: np.ndarray) -> float:
@@ -150,6 +150,16 @@ def _preference_differences(good: np.ndarray, bad: np.ndarray, rivals: int) -> n
     return good[place % len(good)] - bad[(place + rotation) % len(bad)]
 
 
+def _best_line(lines: np.ndarray, good: np.ndarray, bad: np.ndarray) -> int:
+    """Of the lines that misplace the fewest of the sorted merits, the one that stays clearest."""
+    errors = np.searchsorted(good, lines) + len(bad) - np.searchsorted(bad, lines)
+
+    def closeness(index: int) -> float:
+        return np.logaddexp(0, np.concatenate([lines[index] - good, bad - lines[index]])).sum()
+
+    return min(np.flatnonzero(errors == errors.min()), key=closeness)
+
+
 def _merit(features: Column, weights: tuple[float, ...]) -> Column:
     products = F.zip_with(features, F.lit(np.array(weights)), lambda value, weight: value * weight)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
@@ -201,7 +211,7 @@ def _features(texts: pa.Array) -> pa.Array:
             *repetition,
         ]
     )
-    sizes = np.log1p(np.column_stack([n_words, n_bytes / n_words]))
+    sizes = np.column_stack([1 / np.sqrt(n_words), n_words / np.maximum(n_bytes, 1)])
     values = np.hstack([shares, np.sqrt(shares), sizes]).astype(np.float32).ravel()
     offsets = pa.array(np.arange(len(texts) + 1) * _N_FEATURES, pa.int32())
     return pa.ListArray.from_arrays(offsets, values, mask=pa.array(words.counts == 0))
