@@ -62,7 +62,7 @@ def encode_documents(
     is explained at :class:`Codec`.
 
     Every row gives one row, whatever its id, and other columns are ignored. A null text is empty
-    and has no tokens, and no text is truncated.
+    and has no tokens, no text is truncated, and no rows give no rows.
     """
     spark = docs.sparkSession
     codec = _broadcast_codec(spark, tokenizer_path, splits_at_spaces)

@@ -46,7 +46,8 @@ def mark_contamination(
     - ``contaminated``: some words are hit, and at least ``min_percent`` of all.
 
     Every row is kept and judged by its text alone. A null text has no words, an item without words
-    never occurs, and a null ``item_id`` is reported as the empty string.
+    never occurs, and a null ``item_id`` is reported as the empty string. Repeated items count
+    once, an empty benchmark contaminates nothing, and no documents give no rows.
 
     A benchmark of up to ``part_bytes`` is broadcast, and the documents are not shuffled. A larger
     one is searched for part by part, and the hits are joined back.

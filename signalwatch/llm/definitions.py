@@ -6,13 +6,16 @@ WITH RECURSIVE split AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), sets AS MATERIALIZED (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[i:i + 3], ' ')
-        FOR i IN range(1, greatest(len(words) - 3, least(len(words), 1)) + 1)]) AS shingles
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(n_words)) AS position
     FROM split
+), shingled AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS shingle
+    FROM placed
+    QUALIFY position = 0 OR position + 4 <= n_words
 ), postings AS MATERIALIZED (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingled
 ), links AS MATERIALIZED (
     SELECT a.doc_id AS one, b.doc_id AS other
     FROM postings a JOIN postings b USING (shingle)
@@ -23,8 +26,8 @@ WITH RECURSIVE split AS (
     UNION
     SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.one
 )
-SELECT doc_id, len(shingles) AS n_shingles, min(other) AS component_id
-FROM sets JOIN reached USING (doc_id)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(other) AS component_id
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM postings) USING (doc_id)
 GROUP BY ALL
 """
 
@@ -33,14 +36,16 @@ WITH split AS MATERIALIZED (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), placed AS (
-    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS position,
-           unnest([array_to_string(words[i:i + 49], ' ')
-                   FOR i IN range(1, len(words) - 48)]) AS passage
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(n_words)) AS position
     FROM split
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS passage
+    FROM placed
 ), judged AS (
     SELECT doc_id, word, position,
-           passage IS NOT NULL AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS repeats
-    FROM placed
+           position + 50 <= n_words AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS repeats
+    FROM windows
 ), covered AS (
     SELECT *,
            bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY position ROWS 49 PRECEDING) AS gone
@@ -55,23 +60,29 @@ GROUP BY doc_id
 
 BENCHMARK_CONTAMINATION_SQL = r"""
 WITH split AS MATERIALIZED (
-    SELECT doc_id, item_id, regexp_extract_all(
+    SELECT doc_id, item_id, row_number() OVER () AS text_no, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT doc_id, text FROM documents
           UNION ALL BY NAME SELECT item_id::VARCHAR AS item_id, text FROM benchmark)
-), widths AS (
-    SELECT DISTINCT least(len(words), 13) AS width FROM split
-    WHERE item_id IS NOT NULL AND len(words) > 0
+), placed AS (
+    SELECT * EXCLUDE (words), len(words) AS n_words,
+           unnest(words) AS word, unnest(range(n_words)) AS position
+    FROM split
 ), windows AS MATERIALIZED (
-    SELECT doc_id, item_id, width, unnest(range(len(words) - width + 1)) AS position,
-           unnest([array_to_string(words[i + 1:i + width], ' ')
-                   FOR i IN range(len(words) - width + 1)]) AS passage
-    FROM split JOIN widths ON doc_id IS NOT NULL OR width = least(len(words), 13)
+    SELECT *, list(word) OVER (
+        PARTITION BY text_no ORDER BY position ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
+    FROM placed
+), patterns AS MATERIALIZED (
+    SELECT item_id, ahead AS pattern FROM windows
+    WHERE item_id IS NOT NULL AND (position = 0 OR position + 13 <= n_words)
+), tried AS (
+    SELECT doc_id, position, ahead[:width] AS pattern
+    FROM windows JOIN (SELECT DISTINCT len(pattern) AS width FROM patterns) ON width <= len(ahead)
+    WHERE doc_id IS NOT NULL
 ), hits AS (
-    SELECT d.doc_id, b.item_id, unnest(range(d.position, d.position + d.width)) AS word
-    FROM windows d JOIN windows b USING (passage)
-    WHERE d.doc_id IS NOT NULL AND b.item_id IS NOT NULL
+    SELECT doc_id, item_id, unnest(range(position, position + len(pattern))) AS word
+    FROM tried JOIN patterns USING (pattern)
 )
 SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,

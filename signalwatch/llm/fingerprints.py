@@ -101,7 +101,7 @@ def with_fingerprints(
     """Add the fingerprint of each whole text, replacing any column of that name.
 
     Every row is kept, and its fingerprint depends on its text alone. Null and empty texts share
-    the fingerprint of all zeros.
+    the fingerprint of all zeros, and no rows give no rows.
     """
     return docs.withColumn(name, minhash.fingerprint(text))
 

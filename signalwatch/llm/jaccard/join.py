@@ -34,8 +34,8 @@ def similarity_classes(
     """Each ``doc_id``, its ``n_shingles``, and ``component_id``: the least id that links reach.
 
     A null text or one without words is a class of its own. Rows without an id are left out, and of
-    rows that share an id the one with the greatest text stands for it. Other columns are ignored.
-    ``block_sets`` bounds the sets that meet in memory, and does not change the result.
+    rows that share an id the one with the greatest text stands for it. Other columns are ignored,
+    and no rows give no rows. ``block_sets`` bounds the sets in memory and never changes the result.
 
     Equal sets are joined as one. In a crowd of near copies, each block is joined with the hub, and
     sets that this connects need no comparing with each other. Only the rest meet the other blocks.

@@ -32,7 +32,8 @@ def replace_personal_data(
     the application's event log as well.
 
     Every row and column is kept, and ``pii_kinds`` is added or replaced: the kind of each mention,
-    in order. Null and clean texts stay as they are. Ids may be null or repeated.
+    in order. Null, empty and clean texts stay as they are. Ids may be null or repeated, equal texts
+    stay equal, and no rows give no rows.
 
     Only mentions are joined with their surrogates, and the texts are shuffled once, evenly.
     """

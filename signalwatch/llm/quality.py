@@ -78,8 +78,8 @@ class QualityModel:
         """Add ``score``, from 0 to 1, and ``predicted``: 1 from :data:`PASS_MARK` on, else 0.
 
         Every row is kept, and columns of these names are replaced. A score depends on the text
-        alone, and is 0 for a null text or one without words. ``features`` spares reading the text
-        again where the rows come from :func:`describe`.
+        alone, and is 0 for a null text or one without words. No rows give no rows.
+        ``features`` spares reading the text again where the rows come from :func:`describe`.
         """
         features = text_features("text") if features is None else features
         log_odds = _merit(features, self.weights) - self.line + _PASS_LOG_ODDS

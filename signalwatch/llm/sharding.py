@@ -60,7 +60,7 @@ def assign_shards(
 
     Slots follow a hash of ``row_id``, so each shard is shuffled, and the same way in every run.
     Every row is kept. Equal keys share a shard, as do null keys; repeated rows get neighbouring
-    slots. Columns named ``shard`` or ``slot`` are replaced.
+    slots. Columns named ``shard`` or ``slot`` are replaced, and no rows give no rows.
 
     No task numbers a whole shard, however hot a key is. Shards are cut into lanes of the hash, and
     counts that read only the key and the id tell where each lane begins.

@@ -53,7 +53,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 16)
     cut and ``n_removed``. A word goes with the blanks that follow it, and all else stays in place.
 
     A null text is empty. Rows without an id are left out, and of rows that share an id the one
-    with the greatest text stands for it. Other columns are ignored.
+    with the greatest text stands for it. Other columns are ignored, and no rows give no rows.
     """
     docs = _texts_by_id(docs)
     spans = _repeats(docs, min_words, anchor_words).groupBy("doc_id").agg(_spans())

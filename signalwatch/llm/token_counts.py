@@ -60,7 +60,7 @@ def count_tokens(
     Sections may overlap or leave gaps. Spans are clipped to the text; a null start or stop means
     its start or end, and a reversed span is empty. A document without sections gets one without a
     name for its whole text. A null text is empty, and special tokens are ordinary text. Each row
-    is counted on its own, whatever its id, and other columns are ignored.
+    is counted on its own, whatever its id, other columns are ignored, and no rows give no rows.
     """
     spark = docs.sparkSession
     encoder = spark.sparkContext.broadcast(_Encoder(read_vocabulary(spark, ranks_path), pattern))

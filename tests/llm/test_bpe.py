@@ -98,8 +98,9 @@ def test_odd_rows(spark):
 def test_the_query_digests_the_librarys_results(spark, sample_tables):
     tokenizer = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
     found = by_id(queries.token_round_trip(spark, sample_tables))
-    for doc in pq.read_table(f"{sample_tables}/documents.parquet").to_pylist():
-        ids = tokenizer.encode(doc["text"] or "", add_special_tokens=False).ids
+    docs = pq.read_table(f"{sample_tables}/documents.parquet").to_pylist()
+    encodings = tokenizer.encode_batch([doc["text"] for doc in docs], add_special_tokens=False)
+    for doc, ids in zip(docs, (encoding.ids for encoding in encodings)):
         contents = struct.pack(f"<{len(ids)}I", *ids), tokenizer.decode(ids, False).encode()
         digests = [hashlib.sha256(content).hexdigest() for content in contents]
         assert found[doc["doc_id"]][1:] == (len(ids), *digests)
