@@ -18,8 +18,8 @@ ID_TYPE = np.dtype("<u4")
 
 # Blanks and control characters, and the bytes that open the blanks beyond ASCII in UTF-8.
 _MAY_OPEN_BLANK = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
-_MAX_REMEMBERED_WORDS = 400_000
-_MAX_REMEMBERED_LENGTH = 64
+_MEMORY = pa.schema([("word", pa.large_binary()), ("ids", pa.large_binary())])
+_MAX_MEMORY_BYTES = 48 << 20
 _TEXTS_PER_CALL = 4096
 
 
@@ -33,7 +33,7 @@ class Codec:
 
     def __init__(self, definition: str, splits_at_spaces: bool = False):
         self.definition, self.splits_at_spaces = definition, splits_at_spaces
-        self._remembered: dict[bytes, bytes] = {}
+        self._memory = _MEMORY.empty_table()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The packed ids of each UTF-8 text."""
@@ -44,8 +44,7 @@ class Codec:
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
         words = arrays.binary_array(data, edges).dictionary_encode()
-        distinct = pa.array(self._recall(arrays.as_list(words.dictionary)), pa.large_binary())
-        ids, word_offsets = arrays.raw_bytes(distinct.take(words.indices))
+        ids, word_offsets = arrays.raw_bytes(self._recall(words.dictionary).take(words.indices))
         text_offsets = word_offsets[np.searchsorted(edges, offsets)]
         return arrays.as_list(arrays.binary_array(ids, text_offsets))
 
@@ -67,16 +66,16 @@ class Codec:
         is_break[:-1] &= np.frombuffer(data.translate(self._opens_word) + b"\0", bool)[1:]
         return is_break
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        if len(self._remembered) > _MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        ids = list(map(self._remembered.get, words))
-        new = [index for index, known in enumerate(ids) if known is None]
-        for index, packed in zip(new, self._tokenize([words[index] for index in new])):
-            ids[index] = packed
-            if len(words[index]) <= _MAX_REMEMBERED_LENGTH:
-                self._remembered[words[index]] = packed
-        return ids
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Common words are met early, so the newest are forgotten."""
+        known = self._memory.filter(pc.is_in(self._memory["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        learned = pa.table([new, self._tokenize(arrays.as_list(new))], schema=_MEMORY)
+        self._memory = pa.concat_tables([self._memory, learned])
+        while self._memory.nbytes > _MAX_MEMORY_BYTES:
+            self._memory = self._memory[: 3 * len(self._memory) // 4]
+        both = pa.concat_tables([known, learned])
+        return both["ids"].take(pc.index_in(words, both["word"])).combine_chunks()
 
     def _tokenize(self, texts: list[bytes]) -> list[bytes]:
         packed = []
