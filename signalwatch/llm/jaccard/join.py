@@ -24,6 +24,8 @@ from signalwatch.llm.jaccard.skipping import Similarity, Tile
 from signalwatch.runtime import broadcast_if_small, materialize, scratch_tables
 
 BLOCK_SETS = 1024
+# Joining a block costs the square of its size, so blocks that meet only a few sets are kept small.
+_SMALL_BLOCK_SETS = 64
 # A set takes up one more place in its block for this many shingles.
 _SHINGLES_PER_PLACE = 1024
 
@@ -78,7 +80,7 @@ def _classes(docs: DataFrame, rule: Similarity, block_sets: int) -> DataFrame:
     schema = "hub long, set_id long, places long, is_cut boolean, attached boolean, parent long"
     with scratch_tables(docs.sparkSession) as store:
         members, sets = shingle_sets(docs, rule, store)
-        seats = _within_blocks(_crowds(sets, rule), block_sets)
+        seats = _within_blocks(_crowds(sets, rule), min(block_sets, _SMALL_BLOCK_SETS))
         joined = materialize(_join_tiles(seats, sets, connect, schema))
         if not joined.where("is_cut AND NOT attached").isEmpty():
             cut = joined.where("is_cut AND set_id != hub").drop("parent")
@@ -128,12 +130,15 @@ def _across_blocks(crowds: DataFrame, block_sets: int) -> DataFrame:
     """Seat the sets so that any two of a crowd share a ``tile``, unless both are ``attached``.
 
     The loose sets fill the first blocks and the attached ones the others. Tile ``i * blocks + j``
-    holds the loose block ``i`` and a later block ``j``.
+    holds the loose block ``i`` and a later block ``j``. Attached blocks are about as large as the
+    loose ones that they meet.
     """
-    loose, attached = (
-        F.ceil(F.sum(F.when(F.col("attached") == side, F.col("places")).otherwise(0)) / block_sets)
+    loose_places, attached_places = (
+        F.sum(F.when(F.col("attached") == side, F.col("places")).otherwise(0))
         for side in (False, True)
     )
+    matching = F.least(F.greatest(loose_places, F.lit(_SMALL_BLOCK_SETS)), F.lit(block_sets))
+    loose, attached = F.ceil(loose_places / block_sets), F.ceil(attached_places / matching)
     sizes = summary_by(crowds, "hub", loose.alias("loose"), (loose + attached).alias("blocks"))
     block = """if(attached, loose + pmod(xxhash64(set_id), blocks - loose),
                             pmod(xxhash64(set_id), loose))"""
