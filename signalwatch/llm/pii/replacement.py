@@ -28,8 +28,8 @@ def replace_personal_data(
     different ones, and no surrogate is an entity that was found. ``given_names`` lists the
     ``"female"`` and ``"male"`` names that give a person away.
 
-    Whoever knows ``secret`` can test guesses at the originals. It shows in query plans, so guard
-    the application's event log as well.
+    Whoever knows ``secret`` can test guesses at the originals. It therefore travels as data: it
+    is written to no table, and stays out of the executed plans that the event log records.
 
     Every row and column is kept, and ``pii_kinds`` is added or replaced: the kind of each mention,
     in order. Null, empty and clean texts stay as they are. Ids may be null or repeated, equal texts
@@ -70,11 +70,12 @@ def assign_surrogates(entities: DataFrame, secret: str, store: Callable = materi
     In each round every entity without one draws a candidate. A candidate fails if it is an entity
     or is given out already, and of several entities that drew the same one the least keeps it.
     """
-    candidate = draw(secret, F.col("kind"), F.col("entity"), F.col("attempt"))
+    hidden = entities.sparkSession.sql("VALUES (unhex(?))", [secret.encode().hex()]).scalar()
+    candidate = draw(*map(F.col, ("secret", "kind", "entity", "attempt")))
     waiting = store(entities)
     taken, assigned = waiting.selectExpr("entity AS surrogate"), None
     for attempt in count():
-        drawn = waiting.withColumn("attempt", F.lit(attempt))
+        drawn = waiting.withColumns({"secret": hidden.cast("string"), "attempt": F.lit(attempt)})
         drawn = drawn.select(*_ENTITY, F.explode(F.array(candidate)).alias("surrogate"))
         free = drawn.join(taken, "surrogate", "left_anti")
         winners = free.groupBy("surrogate").agg(F.min(F.struct(*_ENTITY)).alias("winner"))

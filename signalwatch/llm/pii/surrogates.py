@@ -28,12 +28,12 @@ _ALPHABETS = [
 _ATTEMPTS_PER_GROWTH = 3
 
 
-def draw(secret: str, kind: Column, entity: Column, attempt: Column) -> Column:
+def draw(secret: Column, kind: Column, entity: Column, attempt: Column) -> Column:
     """A surrogate of the same kind, gender, script and shape, fixed by the arguments alone."""
 
     def keyed(*parts: Column) -> Column:
-        inner = F.sha2(F.concat_ws("\n", F.lit(secret), *parts), 256)
-        return F.sha2(F.concat(F.lit(secret), inner), 256)
+        inner = F.sha2(F.concat_ws("\n", secret, *parts), 256)
+        return F.sha2(F.concat(secret, inner), 256)
 
     growth = F.floor(attempt / _ATTEMPTS_PER_GROWTH).cast("int")
     padding = F.repeat(F.lit("0"), growth)
