@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from signalwatch.llm.pii.names import FEMALE, MALE, TITLES
 
 EMAIL, PHONE, CARD, NATIONAL_ID = "email", "phone", "card", "national_id"
-IPV4, IPV6, SECRET = "ipv4", "ipv6", "secret"
+IBAN, IPV4, IPV6, SECRET = "iban", "ipv4", "ipv6", "secret"
 FEMALE_NAME, MALE_NAME, FAMILY_NAME = "female_name", "male_name", "family_name"
-NUMBERS = (PHONE, CARD, NATIONAL_ID)
+NUMBERS = (PHONE, CARD, NATIONAL_ID, IBAN)
 NAMES = (FEMALE_NAME, MALE_NAME, FAMILY_NAME)
 
 
@@ -33,6 +33,28 @@ _EMAIL = r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}
 _CREDENTIAL = "(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)"
 _ASSIGNED = _CREDENTIAL + "[\"']? {0,3}[=:] {0,3}"
 _COUNTRY = r"\+\d{1,3}[ .-]?"
+# The lengths of international bank account numbers (ISO 13616), and the countries that use them.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE RS",
+    23: "AE IL",
+    24: "CZ ES RO SA SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC",
+    28: "CY HU PL",
+    29: "BR UA",
+    31: "MT",
+}
+_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})(?: ?[A-Z\d]){{{length - 2}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
 # Where several formats fit, the first one counts.
 _FORMATS = (
     _Format(EMAIL, "", _EMAIL),
@@ -41,6 +63,7 @@ _FORMATS = (
     _Format(SECRET, "(?:AKIA|gh[opsu]_|[sp]k_live_|xox[abp]-)", r"[\w-]{16,}+"),
     _Format(IPV4, "", rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     _Format(IPV6, "", _IPV6),
+    _Format(IBAN, "", rf"(?=[A-Z]{{2}}\d\d)(?:{_IBAN})"),
     _Format(CARD, "", r"(?=\d)(?<!\d\.)(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})"),
     _Format(NATIONAL_ID, "", r"\d{3}-\d\d-\d{4}"),
     _Format(PHONE, f"(?:{_COUNTRY})?", r"(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"),
@@ -101,7 +124,7 @@ def find_mentions(
     parsed = found.select("*", F.inline(F.array(F.coalesce(*map(_read_as, _FORMATS), as_name))))
     written = F.substr("match", F.length("lead") + 1)
     entity = (
-        F.when(F.col("kind").isin(*NUMBERS), F.regexp_replace(written, r"\D", ""))
+        F.when(F.col("kind").isin(*NUMBERS), F.regexp_replace(written, r"[^A-Z\d]", ""))
         .when(F.col("kind") == SECRET, written)
         .otherwise(F.lower(written))
     )

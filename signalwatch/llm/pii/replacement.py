@@ -22,8 +22,10 @@ def replace_personal_data(
 ) -> DataFrame:
     """Replace names, addresses, numbers and credentials in each whole ``text`` by surrogates.
 
-    It finds people's names, e-mail and IP addresses, phone, card and social security numbers, and
-    tokens and passwords. A surrogate has the kind, gender, script and layout of what it replaces.
+    It finds people's names, e-mail and IP addresses, tokens and passwords, and the numbers of
+    phones, cards, bank accounts (IBAN) and social security.
+
+    A surrogate has the kind, gender, script and layout of what it replaces.
     Throughout the corpus, all mentions of an entity get the same surrogate, different entities get
     different ones, and no surrogate is an entity that was found. ``given_names`` lists the
     ``"female"`` and ``"male"`` names that give a person away.

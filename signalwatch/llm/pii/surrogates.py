@@ -53,6 +53,7 @@ def draw(secret: Column, kind: Column, entity: Column, attempt: Column) -> Colum
             .when(kind == detection.EMAIL, address)
             .when(kind == detection.IPV4, _ipv4(entity, seed, growth))
             .when(kind == detection.CARD, _card(grown, seed))
+            .when(kind == detection.IBAN, _iban(grown, seed))
             .when(entity.rlike(r"^[\p{XDigit}:-]+$"), _scrambled(grown, seed, _HEX_ALPHABETS))
             .otherwise(_scrambled(grown, seed))
         )
@@ -62,7 +63,7 @@ def draw(secret: Column, kind: Column, entity: Column, attempt: Column) -> Colum
 
 def written_like(kind: Column, written: Column, surrogate: Column) -> Column:
     """The surrogate with the punctuation and the capitals of one mention."""
-    gaps = F.split(written, r"\d")
+    gaps = F.split(written, r"[A-Z\d]")
     laid_out = F.zip_with(gaps, F.split(surrogate, ""), lambda gap, new: F.concat_ws("", gap, new))
     name = F.translate(F.initcap(F.translate(surrogate, "-", " ")), " ", "-")
     cased = F.zip_with(
@@ -119,6 +120,21 @@ def _card(digits: Column, seed: Column) -> Column:
     return _let(F.concat(F.left(digits, F.lit(1)), middle), checked)
 
 
+def _iban(number: Column, seed: Column) -> Column:
+    """Keep the country, redraw the account, and give it valid check digits (modulo 97)."""
+    country = F.left(number, F.lit(2))
+
+    def append(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    def checked(account: Column) -> Column:
+        characters = F.split(F.concat(account, country, F.lit("00")), "")
+        check = 98 - F.aggregate(characters, F.lit(0), append)
+        return F.format_string("%s%02d%s", country, check, account)
+
+    return _let(_scrambled(F.substr(number, F.lit(5)), seed), checked)
+
+
 def _ipv4(address: Column, seed: Column, growth: Column) -> Column:
     """Octets of the same lengths; then any octets; and if those run out, an IPv6 address."""
 
