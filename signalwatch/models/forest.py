@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import lru_cache, reduce
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalwatch.columns import EPOCH_KEY, ISOLATION_SCORE
+from signalwatch.models.branches import LANE_EPOCHS, DividedTrees
 from signalwatch.models.shards import as_matrix
 from signalwatch.models.trees import MAX_BROADCAST_NODES, Trees, node_values
-from signalwatch.runtime import materialize, ship_package, stored
+from signalwatch.runtime import ship_package, stored
 
 _EULER_GAMMA = 0.5772156649
 
@@ -26,65 +27,64 @@ def _expected_depth(size: np.ndarray) -> np.ndarray:
 
 
 class IsolationForest:
-    """A forest over ``width`` features, kept as a table because its size grows with the data."""
-
-    def __init__(self, table: DataFrame, width: int, broadcast_nodes: int = MAX_BROADCAST_NODES):
+    """A forest over ``width`` features, kept as a table because its size grows with the data.
+
+    One of up to ``broadcast_nodes`` nodes is broadcast. A larger one is never gathered: epochs go
+    to the branches that they reach, about ``lane_epochs`` to a task.
+    """
+
+    def __init__(
+        self,
+        table: DataFrame,
+        width: int,
+        broadcast_nodes: int = MAX_BROADCAST_NODES,
+        lane_epochs: int = LANE_EPOCHS,
+    ):
         self.table, self.width = table, width
-        sizes = sorted(table.selectExpr("tree_id", "size(left_child)").collect())
-        if not sizes:
+        self._broadcast_nodes, self._lane_epochs = broadcast_nodes, lane_epochs
+        self._sizes = table.selectExpr("tree_id", "size(left_child)").collect()
+        if not self._sizes:
             raise ValueError("the forest has no tree")
-        self._tree_count = len(sizes)
-        self._groups: list[tuple[int, int]] = []
-        room = -1
-        for tree_id, nodes in sizes:
-            if nodes > room:
-                self._groups.append((tree_id, tree_id))
-                room = broadcast_nodes
-            self._groups[-1] = (self._groups[-1][0], tree_id)
-            room -= nodes
-        self._load = lru_cache(maxsize=1)(self._read_group)
+        self._is_small = sum(nodes for _, nodes in self._sizes) <= broadcast_nodes
+        self._load = cache(self._read)
 
     def check(self) -> None:
         """Fail if a tree is malformed or doesn't fit the features."""
-        for group in self._groups:
-            self._load(group)
+        self._load()
 
     def score(self, vectors: DataFrame) -> DataFrame:
-        """Add ``iso_score``, from -1 (most unusual) to just below 0.
-
-        A forest too large for one broadcast is applied in groups of trees, one pass each. The
-        passes leave only keys and sums of depths behind, which are then joined to the vectors.
-        """
+        """Add ``iso_score``, from -1 (most unusual) to just below 0."""
         spark = vectors.sparkSession
         ship_package(spark)
-        if len(self._groups) == 1:
-            shared = spark.sparkContext.broadcast(self._load(self._groups[0]))
+        if self._is_small:
+            shared = spark.sparkContext.broadcast(self._load())
             vectors = vectors.withColumn("depths", _depths(shared))
         else:
-            vectors, passes = stored(vectors), []
-            for group in self._groups:
-                shared = spark.sparkContext.broadcast(self._load(group))
-                part = _depths(shared).alias("part")
-                passes.append(materialize(vectors.select(*EPOCH_KEY, part)))
-                shared.destroy()
-            parts = reduce(DataFrame.union, passes).groupBy(*EPOCH_KEY)
-            vectors = vectors.join(parts.agg(F.sum("part").alias("depths")), list(EPOCH_KEY))
-        score = F.expr(f"-pow(2, -depths / {self._tree_count})")
+            vectors = stored(vectors)
+            totals = self._load().sum_leaves(vectors, self._lane_epochs)
+            vectors = vectors.join(totals.withColumnRenamed("total", "depths"), list(EPOCH_KEY))
+        score = F.expr(f"-pow(2, -depths / {len(self._sizes)})")
         return vectors.withColumn(ISOLATION_SCORE, score).drop("depths")
 
-    def _read_group(self, group: tuple[int, int]) -> tuple[Trees, np.ndarray]:
-        """The trees, and each leaf's path length relative to the one expected in its tree."""
-        table = self.table.where(F.col("tree_id").between(*group)).toArrow().sort_by("tree_id")
-        trees = Trees.from_table(table, self.width, ties_go_left=True)
-        sample_sizes = table["sample_size"].to_numpy()
-        if not (sample_sizes >= 2).all():
-            raise ValueError("an isolation tree was fitted on fewer than two epochs")
-        moves, level = np.zeros(len(trees.cut)), trees.roots
-        for depth in range(1, trees.depth + 1):
-            level = trees.children[level[trees.children[level, 0] != level]].ravel()
-            moves[level] = depth
-        expected = np.repeat(_expected_depth(sample_sizes), np.diff([*trees.roots, len(moves)]))
-        return trees, (moves + _expected_depth(node_values(table, "leaf_size"))) / expected
+    def _read(self) -> tuple[Trees, np.ndarray] | DividedTrees:
+        read = partial(_read_trees, width=self.width)
+        if self._is_small:
+            return read(self.table.toArrow().sort_by("tree_id"))
+        return DividedTrees(self.table, dict(self._sizes), read, self._broadcast_nodes)
+
+
+def _read_trees(table: pa.Table, width: int) -> tuple[Trees, np.ndarray]:
+    """The trees, and each leaf's path length relative to the one expected in its tree."""
+    trees = Trees.from_table(table, width, ties_go_left=True)
+    sample_sizes = table["sample_size"].to_numpy()
+    if not (sample_sizes >= 2).all():
+        raise ValueError("an isolation tree was fitted on fewer than two epochs")
+    moves, level = np.zeros(len(trees.cut)), trees.roots
+    for depth in range(1, trees.depth + 1):
+        level = trees.children[level[trees.children[level, 0] != level]].ravel()
+        moves[level] = depth
+    expected = np.repeat(_expected_depth(sample_sizes), np.diff([*trees.roots, len(moves)]))
+    return trees, (moves + _expected_depth(node_values(table, "leaf_size"))) / expected
 
 
 def _depths(shared: Broadcast) -> Column:

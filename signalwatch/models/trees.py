@@ -6,8 +6,9 @@ and a leaf has -1 for its children and its feature.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,26 @@ class Trees:
             depth,
         )
 
+    @classmethod
+    def joined(cls, parts: Sequence[Trees]) -> Trees:
+        """All the trees of the parts, in their order."""
+        firsts = list(accumulate((len(part.cut) for part in parts), initial=0))
+        return cls(
+            np.concatenate([first + part.roots for first, part in zip(firsts, parts)]),
+            np.concatenate([first + part.children for first, part in zip(firsts, parts)]),
+            np.concatenate([part.feature for part in parts]),
+            np.concatenate([part.cut for part in parts]),
+            max(part.depth for part in parts),
+        )
+
+    def restricted(self, nodes: np.ndarray, roots: np.ndarray, depth: int) -> Trees:
+        """The trees that begin at ``roots`` and end where the sorted ``nodes`` do."""
+        children = np.searchsorted(nodes, self.children[nodes])
+        is_kept = nodes.take(children, mode="clip") == self.children[nodes]
+        children = np.where(is_kept, children, np.arange(len(nodes))[:, None])
+        roots = np.searchsorted(nodes, roots)
+        return Trees(roots, children, self.feature[nodes], self.cut[nodes], depth)
+
     def step(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
         """Move each walk down one level, given its value of the node's feature."""
         return self.children.take(2 * nodes + (values > self.cut.take(nodes)))

@@ -13,6 +13,7 @@ import pytest
 from signalwatch.models.autoencoders import LinearFit, RecurrentFit
 from signalwatch.models.booster import sigmoid
 from signalwatch.models.boosting import BoostingSettings, Fit, fit_boosters
+from signalwatch.models.forest import IsolationForest
 from signalwatch.models.isolation import ForestSettings, fit_isolation_forest
 from signalwatch.models.recurrent import RecurrentAutoencoder
 from signalwatch.models.sequence import fit_sequence_model, network_table, read_network
@@ -83,6 +84,22 @@ class TestIsolationForest:
         mostly_shared, more_passes = fit(task_walks=100)
         assert mostly_shared == trees and more_passes > 2
 
+    def test_only_the_crowns_of_large_trees_are_broadcast(self, spark, monkeypatch):
+        matrix = noise(3000, 4)
+        matrix[:1000] = 0
+        epochs = epochs_of(spark, matrix)
+        whole = fit_isolation_forest(epochs, ForestSettings(5))
+        expected = whole.score(epochs).toArrow().sort_by("time")["iso_score"]
+        assert all(len(tree.left_child) > 100 for tree in whole.table.collect())
+
+        sent, send = [], spark.sparkContext.broadcast
+        monkeypatch.setattr(spark.sparkContext, "broadcast", lambda x: sent.append(x) or send(x))
+        divided = IsolationForest(whole.table, 4, broadcast_nodes=100, lane_epochs=200)
+        found = divided.score(epochs).toArrow().sort_by("time")["iso_score"]
+        np.testing.assert_allclose(found, expected, rtol=1e-12)
+        assert 5 < sum(len(trees.cut) for trees, _ in sent) <= 100
+        assert divided.score(epochs.where("time < 0")).isEmpty()
+
     def test_two_epochs_are_too_few(self, spark):
         with pytest.raises(ValueError, match="2 genuine epochs"):
             fit_isolation_forest(epochs_of(spark, noise(2, 3)))

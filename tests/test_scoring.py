@@ -64,8 +64,9 @@ def test_windows_run_across_blocks(spark, odd_tables, expected):
     assert_same_rows(found, windows[found.columns])
 
 
-def test_a_forest_too_large_to_broadcast_is_applied_in_groups(spark, detector, vectors, expected):
-    forest = IsolationForest(detector.forest.table, detector.forest.width, broadcast_nodes=50)
+@pytest.mark.parametrize("nodes", [1, 50])
+def test_a_forest_too_large_to_broadcast_scores_the_same(spark, detector, vectors, expected, nodes):
+    forest = IsolationForest(detector.forest.table, detector.forest.width, broadcast_nodes=nodes)
     found = forest.score(spark.createDataFrame(vectors)).drop("features")
     assert_same_rows(found, expected[found.columns])
 
