@@ -9,13 +9,35 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalwatch.llm.pii.names import FEMALE, MALE, TITLES
+from signalwatch.llm.pii.names import (
+    ENGLISH_STREETS,
+    FEMALE,
+    FRENCH_STREETS,
+    GERMAN_STREETS,
+    MALE,
+    SPANISH_STREETS,
+    STREET_PARTICLES,
+    TITLES,
+)
 
 EMAIL, PHONE, CARD, NATIONAL_ID = "email", "phone", "card", "national_id"
 IBAN, IPV4, IPV6, SECRET = "iban", "ipv4", "ipv6", "secret"
+STREET, BIRTH_DATE = "street", "birth_date"
 FEMALE_NAME, MALE_NAME, FAMILY_NAME = "female_name", "male_name", "family_name"
 NUMBERS = (PHONE, CARD, NATIONAL_ID, IBAN)
 NAMES = (FEMALE_NAME, MALE_NAME, FAMILY_NAME)
+# How dates are written. The first layout that reads a date counts, so 03/04 is in March.
+DATE_LAYOUTS = (
+    "yyyy-MM-dd",
+    "dd.MM.yyyy",
+    "d.M.yyyy",
+    "MM/dd/yyyy",
+    "M/d/yyyy",
+    "dd/MM/yyyy",
+    "d/M/yyyy",
+    "d MMMM yyyy",
+    "MMMM d, yyyy",
+)
 
 
 class _Format(NamedTuple):
@@ -26,10 +48,19 @@ class _Format(NamedTuple):
     value: str
 
 
+def _any_of(words: Sequence[str]) -> str:
+    return f"(?:{'|'.join(words)})"
+
+
+# Scripts without case often do without spaces too, so their letters may touch a mention.
+_NO_LETTER_BEFORE, _NO_LETTER_AFTER = r"(?<![\p{LC}\p{N}])", r"(?![\p{LC}\p{N}])"
+_CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{LC}\p{M}]{0,40}+(?:-\p{Lu}\p{Ll}{1,40}+)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = r"\p{XDigit}{1,4}"
 _IPV6 = rf"\p{{XDigit}}{{4}}:(?:(?:{_HEX}:){{6}}|(?:{_HEX}:){{0,5}}:(?:{_HEX}:){{0,5}}){_HEX}"
-_EMAIL = r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
+_MAILBOX = r"[\p{LC}\p{N}_][\p{LC}\p{M}\p{N}._%+-]{0,63}+|\p{Lo}[\p{Lo}\p{Lm}\p{M}._-]{0,63}+"
+_DOMAIN = r"(?:[\p{L}\p{N}-]{1,63}+\.){1,8}(?:\p{LC}{2,24}|\p{Lo}{2,24})"
+_EMAIL = f"(?:{_MAILBOX})@{_DOMAIN}"
 _CREDENTIAL = "(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)"
 _ASSIGNED = _CREDENTIAL + "[\"']? {0,3}[=:] {0,3}"
 _COUNTRY = r"\+\d{1,3}[ .-]?"
@@ -55,6 +86,21 @@ _IBAN = "|".join(
     rf"(?:{countries.replace(' ', '|')})(?: ?[A-Z\d]){{{length - 2}}}"
     for length, countries in _IBAN_COUNTRIES.items()
 )
+_HOUSE = r"[1-9]\d{0,4}+[A-Za-z]?"
+_PARTICLES = f"(?:{_any_of(STREET_PARTICLES)} ){{0,2}}"
+_STREET = _any_of(
+    [
+        f"{_HOUSE} (?:{_CAPITALISED} ){{1,3}}{_any_of(ENGLISH_STREETS)}",
+        rf"\p{{Lu}}\p{{Ll}}{{2,30}}{_any_of(GERMAN_STREETS)} {_HOUSE}",
+        f"{_HOUSE},? {_any_of(FRENCH_STREETS)} {_PARTICLES}{_CAPITALISED}(?: {_CAPITALISED})?",
+        f"{_any_of(SPANISH_STREETS)} {_PARTICLES}(?:{_CAPITALISED},? ){{1,2}}{_HOUSE}",
+    ]
+)
+_BORN = "(?iu:born(?: on)?|date of birth|birth ?date|dob|geboren am|née? le|nacid[oa] el):? {1,3}"
+_MONTH = _any_of(
+    "January February March April May June July August September October November December".split()
+)
+_DATE = rf"(?:\d{{4}}-\d\d-\d\d|(?:\d\d?[./]\d\d?[./]|\d\d? {_MONTH} |{_MONTH} \d\d?, )\d{{4}})"
 # Where several formats fit, the first one counts.
 _FORMATS = (
     _Format(EMAIL, "", _EMAIL),
@@ -68,9 +114,9 @@ _FORMATS = (
     _Format(NATIONAL_ID, "", r"\d{3}-\d\d-\d{4}"),
     _Format(PHONE, f"(?:{_COUNTRY})?", r"(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"),
     _Format(PHONE, _COUNTRY, r"(?:\(\d{1,4}\)|\d)(?:[ .-]?\d){6,11}"),
+    _Format(STREET, "", _STREET),
+    _Format(BIRTH_DATE, _BORN, _DATE),
 )
-_NO_LETTER_BEFORE, _NO_LETTER_AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{L}\p{M}]{0,40}+(?:-\p{Lu}\p{Ll}{1,40}+)?"
 
 
 def mention_pattern(name_words: Column) -> Column:
@@ -123,10 +169,12 @@ def find_mentions(
     as_name = F.struct(name_kind.otherwise(FAMILY_NAME).alias("kind"), F.lit("").alias("lead"))
     parsed = found.select("*", F.inline(F.array(F.coalesce(*map(_read_as, _FORMATS), as_name))))
     written = F.substr("match", F.length("lead") + 1)
+    day = F.coalesce(*(F.try_to_date(written, layout) for layout in DATE_LAYOUTS))
     entity = (
         F.when(F.col("kind").isin(*NUMBERS), F.regexp_replace(written, r"[^A-Z\d]", ""))
         .when(F.col("kind") == SECRET, written)
-        .otherwise(F.lower(written))
+        .when(F.col("kind") == BIRTH_DATE, F.coalesce(day.cast("string"), F.lower(written)))
+        .otherwise(F.lower(F.replace(written, F.lit(","))))
     )
     return parsed.select(
         "key",

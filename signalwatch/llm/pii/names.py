@@ -1,4 +1,4 @@
-"""Word lists for recognising personal names and for inventing new ones."""
+"""Word lists for recognising the names of people and streets, and for inventing new ones."""
 
 from __future__ import annotations
 
@@ -65,3 +65,11 @@ STOCK = {
 
 # The endings that mark a family name as a woman's in Russian and Greek.
 FEMALE_FAMILY_ENDING = "(?:ва|на|ая|[αάηή]|ο[υύ])$"
+
+# Words for kinds of street: English ones follow the name, German ones are joined to its end, and
+# French and Spanish ones lead it, often with particles.
+ENGLISH_STREETS = "Street St Road Rd Avenue Ave Boulevard Blvd Lane Drive Terrace".split()
+GERMAN_STREETS = "straße strasse gasse allee platz weg".split()
+FRENCH_STREETS = "rue avenue boulevard chemin impasse quai".split()
+SPANISH_STREETS = "Calle Avenida Paseo Plaza".split()
+STREET_PARTICLES = "de del des du la las los".split()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalwatch.llm.frames import unused_name
-from signalwatch.llm.pii.detection import find_mentions, mention_pattern
+from signalwatch.llm.pii.detection import BIRTH_DATE, find_mentions, mention_pattern
 from signalwatch.llm.pii.names import GIVEN_NAMES
 from signalwatch.llm.pii.surrogates import draw, written_like
 from signalwatch.runtime import materialize, scratch_tables
@@ -22,12 +22,13 @@ def replace_personal_data(
 ) -> DataFrame:
     """Replace names, addresses, numbers and credentials in each whole ``text`` by surrogates.
 
-    It finds people's names, e-mail and IP addresses, tokens and passwords, and the numbers of
-    phones, cards, bank accounts (IBAN) and social security.
+    It finds people's names and dates of birth, street, e-mail and IP addresses, tokens and
+    passwords, and the numbers of phones, cards, bank accounts (IBAN) and social security.
 
     A surrogate has the kind, gender, script and layout of what it replaces.
     Throughout the corpus, all mentions of an entity get the same surrogate, different entities get
-    different ones, and no surrogate is an entity that was found. ``given_names`` lists the
+    different ones, and no surrogate is an entity that was found. Dates of birth alone may trade
+    places, within their year, since a large corpus holds every one. ``given_names`` lists the
     ``"female"`` and ``"male"`` names that give a person away.
 
     Whoever knows ``secret`` can test guesses at the originals. It therefore travels as data: it
@@ -75,7 +76,8 @@ def assign_surrogates(entities: DataFrame, secret: str, store: Callable = materi
     hidden = entities.sparkSession.sql("VALUES (unhex(?))", [secret.encode().hex()]).scalar()
     candidate = draw(*map(F.col, ("secret", "kind", "entity", "attempt")))
     waiting = store(entities)
-    taken, assigned = waiting.selectExpr("entity AS surrogate"), None
+    taken = waiting.where(F.col("kind") != BIRTH_DATE).selectExpr("entity AS surrogate")
+    assigned = None
     for attempt in count():
         drawn = waiting.withColumns({"secret": hidden.cast("string"), "attempt": F.lit(attempt)})
         drawn = drawn.select(*_ENTITY, F.explode(F.array(candidate)).alias("surrogate"))

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from signalwatch.llm.pii import detection
+from signalwatch.llm.pii import detection, names
 from signalwatch.llm.pii.names import FEMALE_FAMILY_ENDING, STOCK, NameStock
 
 # A character is replaced by one of the first alphabet that holds it.
@@ -23,6 +23,25 @@ _ALPHABETS = [
     "αάεέηήιίοόυύωώ",
     "βγδζθκλμνξπρσςτφχψ",
 ]
+# The first and last code points of the letters of further scripts.
+_LETTER_RANGES = {
+    "Armenian": (0x0561, 0x0586),
+    "Hebrew": (0x05D0, 0x05EA),
+    "Arabic, hamza to ghain": (0x0621, 0x063A),
+    "Arabic, feh to yeh": (0x0641, 0x064A),
+    "Devanagari": (0x0905, 0x0939),
+    "Thai": (0x0E01, 0x0E30),
+    "Georgian": (0x10D0, 0x10F0),
+    "Hiragana": (0x3041, 0x3096),
+    "Katakana": (0x30A1, 0x30FA),
+    "Han": (0x4E00, 0x9FA5),
+    "Hangul": (0xAC00, 0xD7A3),
+}
+_STREET_WORDS = [
+    word.lower()
+    for words in (names.ENGLISH_STREETS, names.FRENCH_STREETS, names.SPANISH_STREETS)
+    for word in words
+]
 # A format has only so many values. Surrogates grow by a digit, a syllable or a second given name
 # after this many collisions each, so that every entity gets one in the end.
 _ATTEMPTS_PER_GROWTH = 3
@@ -39,6 +58,8 @@ def draw(secret: Column, kind: Column, entity: Column, attempt: Column) -> Colum
     padding = F.repeat(F.lit("0"), growth)
     grown = F.concat(entity, padding)
     host = F.regexp_extract(entity, r"@(.*)\.", 1)
+    day = F.try_to_date(entity, "yyyy-MM-dd")
+    is_date = (kind == detection.BIRTH_DATE) & day.isNotNull()
 
     def by_kind(seed: Column) -> Column:
         address = F.concat(
@@ -51,6 +72,8 @@ def draw(secret: Column, kind: Column, entity: Column, attempt: Column) -> Colum
         return (
             F.when(kind.isin(*detection.NAMES), _name(kind, entity, seed, growth))
             .when(kind == detection.EMAIL, address)
+            .when(kind == detection.STREET, _street(entity, seed, keyed, padding))
+            .when(is_date & (growth == 0), _birthday(day, keyed(kind, F.year(day).cast("string"))))
             .when(kind == detection.IPV4, _ipv4(entity, seed, growth))
             .when(kind == detection.CARD, _card(grown, seed))
             .when(kind == detection.IBAN, _iban(grown, seed))
@@ -71,15 +94,28 @@ def written_like(kind: Column, written: Column, surrogate: Column) -> Column:
         F.split(surrogate, ""),
         lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new),
     )
+    words = F.zip_with(F.split(written, " "), F.split(surrogate, " "), _word_like)
+    day = F.try_to_date(surrogate, "yyyy-MM-dd")
+    dates = (
+        F.when(F.try_to_date(written, layout).isNotNull(), F.date_format(day, layout))
+        for layout in detection.DATE_LAYOUTS
+    )
     is_name = kind.isin(*detection.NAMES)
     return (
         F.when(kind.isin(*detection.NUMBERS), F.array_join(laid_out, ""))
         .when(is_name & (written == F.upper(written)), F.upper(surrogate))
         .when(is_name, name)
+        .when(kind == detection.STREET, F.array_join(words, " "))
+        .when(kind == detection.BIRTH_DATE, F.coalesce(*dates, surrogate))
         .otherwise(F.array_join(cased, ""))
     )
 
 
+def _word_like(old: Column, new: Column) -> Column:
+    cased = F.when(old == F.lower(old), new).when(old == F.upper(old), F.upper(new))
+    return F.concat(cased.otherwise(F.initcap(new)), F.regexp_extract(old, ",?$", 0))
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``use`` refers to it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
@@ -90,17 +126,26 @@ def _random_below(limit: Column | int, seed: Column, index: Column) -> Column:
 
 
 def _scrambled(value: Column, seed: Column, alphabets: list[str] = _ALPHABETS) -> Column:
-    """Redraw every letter and digit, and keep the rest. Letters of other alphabets turn Latin."""
+    """Redraw every letter and digit, and keep the rest. Letters of unlisted scripts turn Latin."""
     known = F.split(F.lit(" ".join(alphabets)), " ")
+    ends = " ".join(chr(first) + chr(last) for first, last in _LETTER_RANGES.values())
 
     def redraw(character: Column, index: Column) -> Column:
         own = F.get(F.filter(known, lambda alphabet: alphabet.contains(character)), 0)
-        other = F.when(character.rlike(r"[\p{L}\p{N}]"), string.ascii_lowercase)
-        return _let(
+        other = F.when(character.rlike(r"[\p{LC}\p{Lo}\p{N}]"), string.ascii_lowercase)
+        of_alphabet = _let(
             F.coalesce(own, other, character),
             lambda pool: F.substr(pool, _random_below(F.length(pool), seed, index) + 1, F.lit(1)),
         )
 
+        def within(pair: Column) -> Column:
+            first, last = F.ascii(pair), F.ascii(F.reverse(pair))
+            drawn = F.format_string("%c", first + _random_below(last - first + 1, seed, index))
+            return F.when(F.ascii(character).between(first, last), drawn)
+
+        of_range = F.when(own.isNull(), F.array_max(F.transform(F.split(F.lit(ends), " "), within)))
+        return F.coalesce(of_range, of_alphabet)
+
     return F.array_join(F.transform(F.split(value, ""), redraw), "")
 
 
@@ -135,6 +180,46 @@ def _iban(number: Column, seed: Column) -> Column:
     return _let(_scrambled(F.substr(number, F.lit(5)), seed), checked)
 
 
+def _street(address: Column, seed: Column, keyed: Callable, padding: Column) -> Column:
+    """Redraw the house number, and rename the street alike for all its houses. Its kind stays."""
+    syllables = F.split(F.lit(STOCK["Latin"].syllables), " ")
+
+    def invent(word_seed: Column) -> Column:
+        return F.array_join(_picks(syllables, F.lit(3), word_seed), "")
+
+    def replace(word: Column) -> Column:
+        rest = F.substr(_scrambled(F.concat(padding, word), seed), F.lit(2))
+        number = F.concat((1 + _random_below(9, seed, F.lit(-1))).cast("string"), rest)
+        ending = F.regexp_extract(word, f"(?:{'|'.join(names.GERMAN_STREETS)})$", 0)
+        return (
+            F.when(word.rlike(r"^\d"), number)
+            .when(word.isin(*_STREET_WORDS, *names.STREET_PARTICLES), word)
+            .otherwise(F.concat(_let(keyed(word), invent), ending))
+        )
+
+    return F.array_join(F.transform(F.split(address, " "), replace), " ")
+
+
+def _birthday(day: Column, year_seed: Column) -> Column:
+    """The next day in a shuffled ring of the year's days: never the same, and never shared."""
+    new_year = F.trunc(day, "year")
+    days = F.sequence(new_year, F.date_sub(F.add_months(new_year, 12), 1))
+
+    def shuffled(seed: Column) -> Column:
+        drawn = F.transform(days, lambda own: F.struct(F.xxhash64(seed, own), own.alias("day")))
+        return F.sort_array(drawn).day
+
+    def following(ring: Column) -> Column:
+        return F.get(ring, (F.array_position(ring, day) % F.size(ring)).cast("int"))
+
+    return _let(_let(year_seed, shuffled), following).cast("string")
+
+
+def _picks(words: Column, count: Column, seed: Column) -> Column:
+    numbers = F.sequence(F.lit(1), count)
+    return F.transform(numbers, lambda n: F.get(words, _random_below(F.size(words), seed, n)))
+
+
 def _ipv4(address: Column, seed: Column, growth: Column) -> Column:
     """Octets of the same lengths; then any octets; and if those run out, an IPv6 address."""
 
@@ -156,18 +241,14 @@ def _name(kind: Column, name: Column, seed: Column, growth: Column) -> Column:
         words = (F.split(F.lit(words), " ") for words in STOCK[script])
         return F.struct(*(column.alias(part) for part, column in zip(NameStock._fields, words)))
 
-    def picks(words: Column, count: Column) -> Column:
-        numbers = F.sequence(F.lit(1), count)
-        return F.transform(numbers, lambda n: F.get(words, _random_below(F.size(words), seed, n)))
-
     def invent(stock: Column) -> Column:
         given = F.when(kind == detection.FEMALE_NAME, stock.female).otherwise(stock.male)
         is_female = name.rlike(FEMALE_FAMILY_ENDING)
         endings = F.when(is_female, stock.female_endings).otherwise(stock.male_endings)
         ending = F.get(endings, _random_below(F.size(endings), seed, F.lit(0)))
-        family = F.concat_ws("", picks(stock.syllables, growth + 2), ending)
+        family = F.concat_ws("", _picks(stock.syllables, growth + 2, seed), ending)
         return F.when(kind == detection.FAMILY_NAME, family).otherwise(
-            F.array_join(picks(given, growth + 1), "-")
+            F.array_join(_picks(given, growth + 1, seed), "-")
         )
 
     in_script = [F.when(name.rlike(rf"^\p{{Is{script}}}"), stock_of(script)) for script in STOCK]
