@@ -87,13 +87,15 @@ _IBAN = "|".join(
     for length, countries in _IBAN_COUNTRIES.items()
 )
 _HOUSE = r"[1-9]\d{0,4}+[A-Za-z]?"
+# After a street's name, digits are no house number if they open a longer number or an e-mail.
+_HOUSE_AFTER = _HOUSE + r"(?![.-]\d++[.-]\d|[ -]\d{4}[ \d-]{5}|[\w.%+-]{0,64}+@|:[\p{XDigit}:])"
 _PARTICLES = f"(?:{_any_of(STREET_PARTICLES)} ){{0,2}}"
 _STREET = _any_of(
     [
         f"{_HOUSE} (?:{_CAPITALISED} ){{1,3}}{_any_of(ENGLISH_STREETS)}",
-        rf"\p{{Lu}}\p{{Ll}}{{2,30}}{_any_of(GERMAN_STREETS)} {_HOUSE}",
+        rf"\p{{Lu}}\p{{Ll}}{{2,30}}{_any_of(GERMAN_STREETS)} {_HOUSE_AFTER}",
         f"{_HOUSE},? {_any_of(FRENCH_STREETS)} {_PARTICLES}{_CAPITALISED}(?: {_CAPITALISED})?",
-        f"{_any_of(SPANISH_STREETS)} {_PARTICLES}(?:{_CAPITALISED},? ){{1,2}}{_HOUSE}",
+        f"{_any_of(SPANISH_STREETS)} {_PARTICLES}(?:{_CAPITALISED},? ){{1,2}}{_HOUSE_AFTER}",
     ]
 )
 _BORN = "(?iu:born(?: on)?|date of birth|birth ?date|dob|geboren am|née? le|nacid[oa] el):? {1,3}"
