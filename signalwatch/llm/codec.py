@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from array import array
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +13,15 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from signalwatch.llm import arrays
+from signalwatch.llm.word_memory import WordMemory
 
 # Ids are packed as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
 # Blanks and control characters, and the bytes that open the blanks beyond ASCII in UTF-8.
 _MAY_OPEN_BLANK = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
-_MEMORY = pa.schema([("word", pa.large_binary()), ("ids", pa.large_binary())])
-_MAX_MEMORY_BYTES = 48 << 20
 _TEXTS_PER_CALL = 4096
+_WORDS_PER_TEXT = 64
 
 
 class Codec:
@@ -33,7 +34,6 @@ class Codec:
 
     def __init__(self, definition: str, splits_at_spaces: bool = False):
         self.definition, self.splits_at_spaces = definition, splits_at_spaces
-        self._memory = _MEMORY.empty_table()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The packed ids of each UTF-8 text."""
@@ -44,7 +44,8 @@ class Codec:
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
         words = arrays.binary_array(data, edges).dictionary_encode()
-        ids, word_offsets = arrays.raw_bytes(self._recall(words.dictionary).take(words.indices))
+        recalled = self._memory.recall(words.dictionary, self._encode_words)
+        ids, word_offsets = arrays.raw_bytes(recalled.take(words.indices))
         text_offsets = word_offsets[np.searchsorted(edges, offsets)]
         return arrays.as_list(arrays.binary_array(ids, text_offsets))
 
@@ -66,16 +67,24 @@ class Codec:
         is_break[:-1] &= np.frombuffer(data.translate(self._opens_word) + b"\0", bool)[1:]
         return is_break
 
-    def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. Common words are met early, so the newest are forgotten."""
-        known = self._memory.filter(pc.is_in(self._memory["word"], words))
-        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
-        learned = pa.table([new, self._tokenize(arrays.as_list(new))], schema=_MEMORY)
-        self._memory = pa.concat_tables([self._memory, learned])
-        while self._memory.nbytes > _MAX_MEMORY_BYTES:
-            self._memory = self._memory[: 3 * len(self._memory) // 4]
-        both = pa.concat_tables([known, learned])
-        return both["ids"].take(pc.index_in(words, both["word"])).combine_chunks()
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. A text costs more to set up than a word, so they share."""
+        data, offsets = arrays.raw_bytes(words)
+        stands_first = ~self.word_breaks(data)[offsets]
+        stands_first[:-1] |= np.diff(offsets) < 2
+        stands_first[::_WORDS_PER_TEXT] = True
+        firsts = np.flatnonzero(stands_first)
+        ids, stops, counts = array("I"), array("q"), array("q")
+        for start, stop in pairwise(offsets[firsts].tolist()):
+            encoding = self._tokenizer.encode(data[start:stop].decode(), add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+            stops.fromlist([stop for _, stop in encoding.offsets])
+            counts.append(len(encoding))
+        # A token belongs to the word in which it ends. Its offsets count code points.
+        starts = arrays.offsets_of(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)[offsets]
+        ends = np.maximum(stops, 1) + starts[firsts[:-1]].repeat(counts)
+        borders = np.searchsorted(ends, starts, "right")
+        return arrays.binary_array(ids.tobytes(), borders * ID_TYPE.itemsize)
 
     def _tokenize(self, texts: list[bytes]) -> list[bytes]:
         packed = []
@@ -85,6 +94,10 @@ class Codec:
             packed += [array("I", encoding.ids).tobytes() for encoding in encodings]
         return packed
 
+    @cached_property
+    def _memory(self) -> WordMemory:
+        return WordMemory()
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task on every core.
