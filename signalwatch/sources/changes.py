@@ -116,11 +116,16 @@ class ChangeTable:
         sizes = [files.size_in_bytes(self._spark, part.path) for part in parts]
         return 0.0 if parts[-1].tier else sizes[-1] / sum(sizes)
 
-    def write(self, batch_no: int, changes: DataFrame) -> None:
-        """Commit a batch unless it was committed before."""
+    def write(self, batch_no: int, changes: DataFrame, grouped: bool = False) -> None:
+        """Commit a batch unless it was committed before.
+
+        Rows that are ``grouped``, so that few values of the first clustering column lie in several
+        tasks, are written without a shuffle. That decides the number of files only.
+        """
         if batch_no < self.next_batch():
             return
-        self._commit(batch_no, batch_no, 0, changes.selectExpr("*", f"{batch_no}L AS {BATCH}"))
+        numbered = changes.selectExpr("*", f"{batch_no}L AS {BATCH}")
+        self._commit(batch_no, batch_no, 0, numbered, grouped)
         pile = self._parts()[-self._fan_in :]
         while len(pile) == self._fan_in and pile[0].tier == pile[-1].tier:
             self._commit(pile[0].first, batch_no, pile[0].tier + 1, self._merge(self._scan(pile)))
@@ -152,23 +157,26 @@ class ChangeTable:
         names = present.intersection(files.committed(self._spark, self._folder))
         return sorted({f"{self._folder}/{name}" for name in names} - current)
 
-    def _commit(self, first: int, last: int, tier: int, rows: DataFrame) -> None:
+    def _commit(
+        self, first: int, last: int, tier: int, rows: DataFrame, grouped: bool = False
+    ) -> None:
         kept = [part for part in self._parts() if part.last < first]
         self._own_parts = None
         with files.committing(self._spark, self._folder, f"{first:09d}-{last:09d}-{tier}") as path:
-            self._write_part(rows, path)
+            self._write_part(rows, path, grouped)
         self._own_parts = [*kept, _Part(first, last, tier, path)]
 
-    def _write_part(self, rows: DataFrame, path: str) -> None:
+    def _write_part(self, rows: DataFrame, path: str, grouped: bool) -> None:
         layout = {"schema": rows.schema.jsonValue()}
         if self._cluster_by:
             buckets = 1 << (shuffle_partitions(self._spark) - 1).bit_length()
             layout["buckets"] = min(buckets, _MAX_BUCKETS)
-            # Rebalancing splits the bucket of a hot key over several tasks.
             rows = rows.withColumn("bucket", _bucket(self._cluster_by[0], layout["buckets"]))
-            rows = rows.hint("rebalance", "bucket")
+            if not grouped:
+                # Rebalancing splits the bucket of a hot key over several tasks.
+                rows = rows.hint("rebalance", "bucket")
             rows = rows.sortWithinPartitions("bucket", *self._cluster_by)
-            rows.write.partitionBy("bucket").parquet(path)
+            rows.write.partitionBy("bucket").parquet(path, compression="zstd")
         else:
             rows.write.parquet(path)
         files.write_bytes(self._spark, f"{path}/{_LAYOUT_FILE}", json.dumps(layout).encode())

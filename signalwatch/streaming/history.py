@@ -38,8 +38,8 @@ class History:
         self._rows = ChangeTable(spark, f"{folder}/rows", merge, cluster_by=self._place)
         self._index = ChangeTable(spark, f"{folder}/index", cluster_by=self._place)
 
-    def add(self, batch_no: int, rows: DataFrame) -> None:
-        self._rows.write(batch_no, rows.withColumns(formulas(**self._cell)))
+    def add(self, batch_no: int, rows: DataFrame, grouped: bool = False) -> None:
+        self._rows.write(batch_no, rows.withColumns(formulas(**self._cell)), grouped)
 
     def read(self) -> DataFrame:
         return self._rows.read().drop(BATCH, *self._cell)

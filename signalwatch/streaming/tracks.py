@@ -44,7 +44,7 @@ class TrackFeatures(StreamJob):
         self._tracks.add(batch_no, clean(batch).withColumn("track", track))
         nearby = self._tracks.around(batch_no, reach(self._rolling_rows)).drop("track")
         revised = revised_track_features(nearby, IS_NEW, self._rolling_rows)
-        self.features.add(batch_no, revised.drop(IS_NEW))
+        self.features.add(batch_no, revised.drop(IS_NEW), grouped=True)
 
     def read(self) -> DataFrame:
         return self.features.read()

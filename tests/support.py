@@ -67,6 +67,21 @@ def session_settings(spark, settings: dict[str, str]):
             spark.conf.unset(name)
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns that each planned shuffle moves."""
+
+    def below(node) -> list[set[str]]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        children = (node.children().apply(n) for n in range(node.children().size()))
+        found = [columns for child in children for columns in below(child)]
+        if node.nodeName() == "Exchange":
+            found.append(set(node.schema().fieldNames()))
+        return found
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def blocks_of(spark, rows: int):
     """Make every group longer than ``rows`` count as hot, so that small tables get cut."""
     return session_settings(spark, {BLOCK_ROWS_SETTING: str(rows)})
