@@ -50,10 +50,26 @@ class History:
             rows = self._rows.read()
         else:
             cells = materialize(self._cells_around(batch_no, depth))
-            batches = [row[0] for row in cells.select(F.explode("batches")).distinct().collect()]
-            rows = self._rows.read(Selection(cells.drop("batches")), batches)
+            rows = self._rows.read(Selection(cells.drop("batches")), _writers(cells))
         return rows.withColumn(IS_NEW, F.col(BATCH) == batch_no).drop(BATCH, *self._cell)
 
+    def with_peers(self, batch_no: int, shared: Sequence[str], key: Sequence[str]) -> DataFrame:
+        """The last batch's rows, and the others of their cells that agree with one in ``shared``.
+
+        For tables in which the newest row of a ``key`` replaces the others. Only the earlier peers
+        are merged, so neither the batch nor the rest of the history is shuffled.
+        """
+        rows = self._rows.changes_since(batch_no)
+        if self._rows.newest_share() > _WORTH_READING_ALL:
+            earlier = range(batch_no)
+        else:
+            earlier = _writers(self._cells_around(batch_no, depth=0)) - {batch_no}
+        if earlier:
+            touched = rows.select(*dict.fromkeys([*self._place, *shared])).distinct()
+            peers = self._rows.read(Selection(touched), earlier)
+            rows = rows.unionByName(peers.join(rows.select(*key), list(key), "left_anti"))
+        return rows.drop(BATCH, *self._cell)
+
     def update_index(self, batch_no: int) -> None:
         """Index the batches up to the last one, whose number this is, unless that was done."""
         if (indexed := self._index.next_batch()) <= batch_no:
@@ -90,3 +106,7 @@ class History:
         rows_between = "least(stop - last_stop, stop_back - last_stop_back) - least_rows"
         placed = backwards.with_running_maxima(backwards.rows, ahead)
         return placed.where(f"{rows_between} < {depth}")
+
+
+def _writers(cells: DataFrame) -> set[int]:
+    return {row[0] for row in cells.select(F.explode("batches")).distinct().collect()}

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalwatch.columns import EPOCH_KEY, LABEL, RECEIVER
+from signalwatch.columns import EPOCH_KEY, LABEL, RECEIVER, ROW_KEY
 from signalwatch.defaults import WINDOW_EPOCHS
 from signalwatch.models.detector import Detector
 from signalwatch.operators.blending import ErrorBounds, blend, is_flagged
-from signalwatch.operators.cross_sections import section_features
+from signalwatch.operators.blocks import Blocks
+from signalwatch.operators.cross_sections import across_satellites
 from signalwatch.operators.features import roll_up, with_row_features
+from signalwatch.operators.tracks import TRACK_ORDER
 from signalwatch.runtime import materialize
 from signalwatch.sources.changes import BATCH, ChangeTable, keep_latest
 from signalwatch.streaming.history import IS_NEW, History
@@ -42,10 +44,11 @@ class EpochScoring(StreamJob):
         return self._predictions.read().drop(BATCH)
 
     def _revised_epochs(self, batch_no: int) -> DataFrame:
-        nearby = self._tracks.features.around(batch_no, depth=0)
-        revised = nearby.where(IS_NEW).select(*EPOCH_KEY).distinct()
-        rows = materialize(nearby.join(revised, list(EPOCH_KEY), "left_semi"))
-        return roll_up(with_row_features(section_features(rows, by=EPOCH_KEY)))
+        rows = materialize(self._tracks.features.with_peers(batch_no, EPOCH_KEY, ROW_KEY))
+        # One shuffle by epoch serves both the cross-sections and the roll-up.
+        epochs = Blocks(rows, EPOCH_KEY, TRACK_ORDER)
+        together = epochs.rows.repartition(epochs.tasks, *epochs.partition)
+        return roll_up(with_row_features(across_satellites(epochs, together)))
 
     def _revised_predictions(self, batch_no: int) -> DataFrame:
         sequence_model = self._detector.sequence_model
