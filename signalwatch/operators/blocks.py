@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -66,6 +67,17 @@ class Blocks:
         """The ordered window of one block, or of the subgroups ``within`` it."""
         return self._ordered(*self.partition, *within)
 
+    def whole_and_cut(self) -> list[Blocks]:
+        """The groups that stay in one piece, and apart from them any that are cut."""
+        if self._cuts is None:
+            return [self]
+        whole, cut = copy(self), copy(self)
+        cut_groups = F.broadcast(self._cuts.select(*self.keys).distinct())
+        whole.rows = self.rows.drop(BLOCK).join(cut_groups, self.keys, "left_anti")
+        whole.partition, whole._cuts = self.keys, None
+        cut.rows = self._only_cut(self.rows, self.keys)
+        return [whole, cut]
+
     def with_lead_in(self, depth: int, within: Sequence[str] = ()) -> DataFrame:
         """The rows, plus for each block a copy of the ``depth`` rows before it, flagged as such.
 

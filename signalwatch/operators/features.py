@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -35,7 +36,10 @@ def with_row_features(measurements: DataFrame) -> DataFrame:
 def _with_all_features(measurements: DataFrame, by: Sequence[str], rolling_rows: int) -> DataFrame:
     # Tracks and cross-sections both follow the receiver's clock, so one shuffle of the bare
     # measurements into stretches of that clock serves both.
-    logs = Blocks(measurements, by, TRACK_ORDER)
+    return _derived_in(Blocks(measurements, by, TRACK_ORDER), rolling_rows)
+
+
+def _derived_in(logs: Blocks, rolling_rows: int) -> DataFrame:
     return with_row_features(across_satellites(logs, along_tracks(logs, rolling_rows))).drop(BLOCK)
 
 
@@ -61,6 +65,12 @@ def epoch_vectors(
     return roll_up(_with_all_features(measurements, by, rolling_rows), by)
 
 
+def grouped_epoch_vectors(measurements: DataFrame) -> DataFrame:
+    """:func:`epoch_vectors` with each receiver in one task, except those that are too long."""
+    kinds = Blocks(measurements, RECEIVER, TRACK_ORDER).whole_and_cut()
+    return reduce(DataFrame.union, (roll_up(_derived_in(logs, ROLLING_ROWS)) for logs in kinds))
+
+
 def epoch_features(
     measurements: DataFrame, by: Sequence[str] = RECEIVER, rolling_rows: int = ROLLING_ROWS
 ) -> DataFrame:

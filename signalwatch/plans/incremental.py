@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from signalwatch.columns import EPOCH_KEY, RECEIVER, ROW_KEY
 from signalwatch.operators.blocks import Blocks
 from signalwatch.operators.cleaning import clean
-from signalwatch.operators.features import as_columns, epoch_vectors
-from signalwatch.runtime import broadcast_if_small
+from signalwatch.operators.features import as_columns, epoch_vectors, grouped_epoch_vectors
+from signalwatch.operators.membership import members_and_others
 from signalwatch.sources.changes import BATCH, ChangeTable, Selection, keep_latest
 from signalwatch.sources.logs import as_log
 
@@ -22,8 +22,8 @@ def punctual_and_late(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Divide a log's rows. A row is late if its receiver had already logged a later epoch."""
     logs = Blocks(log.select(*ROW_KEY), RECEIVER, ["row_id"])
     rows = logs.with_running_maxima(logs.rows, {"latest_time": F.col("time")})
-    late = broadcast_if_small(rows.where("time < latest_time").select("row_id"))
-    return log.join(late, "row_id", "left_anti"), log.join(late, "row_id", "left_semi")
+    late, punctual = members_and_others(log, rows.where("time < latest_time").select("row_id"))
+    return punctual, late
 
 
 class EpochStore:
@@ -36,7 +36,7 @@ class EpochStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._rows = ChangeTable(spark, f"{folder}/measurements", cluster_by=RECEIVER)
         self._epochs = ChangeTable(
-            spark, f"{folder}/epoch_features", keep_latest(*EPOCH_KEY), cluster_by=EPOCH_KEY
+            spark, f"{folder}/epoch_features", _current_epochs, cluster_by=EPOCH_KEY
         )
 
     def read(self) -> DataFrame:
@@ -59,8 +59,9 @@ class EpochStore:
             fresh = epoch_vectors(self._rows.read(matching=receivers))
             changes = _differences(fresh, self._epochs.read(matching=receivers))
         else:
-            changes = epoch_vectors(self._rows.read()).withColumn("is_inserted", F.lit(True))
-        self._epochs.write(number, changes)
+            fresh = grouped_epoch_vectors(self._rows.read())
+            changes = fresh.withColumn("is_inserted", F.lit(True))
+        self._epochs.write(number, changes, grouped=not merged)
         counts = self._epochs.changes_since(number).selectExpr(
             "count_if(is_inserted) AS inserted_epochs",
             "count_if(NOT is_inserted) AS updated_epochs",
@@ -74,11 +75,23 @@ class EpochStore:
         return Selection(rows.select(*RECEIVER).distinct())
 
 
+def _current_epochs(versions: DataFrame) -> DataFrame:
+    """Each epoch's newest row. Only keys are shuffled to find the replaced ones."""
+    batches = versions.groupBy(*EPOCH_KEY).agg(F.collect_list(BATCH).alias("batches"))
+    replaced = f"explode(array_remove(batches, array_max(batches))) AS {BATCH}"
+    _, current = members_and_others(versions, batches.selectExpr(replaced, *EPOCH_KEY))
+    # A join matches no null, so epochs with an incomplete key are merged by grouping.
+    has_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in EPOCH_KEY))
+    return current.where(has_key).unionByName(keep_latest(*EPOCH_KEY)(versions.where(~has_key)))
+
+
 def _differences(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """The fresh epochs that aren't stored as they are. Stored ones travel as 128-bit hashes."""
     content = f"struct({', '.join(name for name in fresh.columns if name not in EPOCH_KEY)})"
+    digest = f"struct(xxhash64(0, {content}), xxhash64(1, {content}))"
     return (
-        fresh.join(stored.selectExpr(*EPOCH_KEY, f"{content} AS stored"), list(EPOCH_KEY), "left")
-        .where(f"NOT {content} <=> stored")
+        fresh.join(stored.selectExpr(*EPOCH_KEY, f"{digest} AS stored"), list(EPOCH_KEY), "left")
+        .where(f"NOT {digest} <=> stored")
         .withColumn("is_inserted", F.isnull("stored"))
         .drop("stored")
     )
