@@ -46,7 +46,7 @@ def map_text_blocks(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """:func:`map_batches` over blocks of whole rows, bounded by the size of their ``text``."""
-    return map_batches(rows, function, schema, lambda batch: _blocks(batch["text"], block_bytes))
+    return map_batches(rows, function, schema, lambda own: text_blocks(own["text"], block_bytes))
 
 
 def map_groups(
@@ -67,13 +67,14 @@ def text_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Cal
 
     @F.arrow_udf(returns)
     def over_texts(texts: pa.Array) -> pa.Array:
-        parts = [function(texts[block]).cast(kind) for block in _blocks(texts, BLOCK_BYTES)]
+        parts = [function(texts[block]).cast(kind) for block in text_blocks(texts, BLOCK_BYTES)]
         return pa.chunked_array(parts, kind).combine_chunks()
 
     return over_texts
 
 
-def _blocks(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
+def text_blocks(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
+    """Consecutive slices of whole texts, each with about ``block_bytes`` bytes."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW
     edges = run_bounds(np.cumsum(sizes, dtype=np.int64) // block_bytes)
     return (slice(start, stop) for start, stop in pairwise(edges.tolist()))

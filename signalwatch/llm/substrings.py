@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from signalwatch.functions.scramble import GOLDEN, mix
 from signalwatch.llm import arrays
-from signalwatch.llm.frames import map_text_blocks, one_per_id, summary_by
+from signalwatch.llm.frames import BLOCK_BYTES, map_text_blocks, one_per_id, summary_by, text_blocks
 from signalwatch.llm.words import Words
 from signalwatch.runtime import materialize, scratch_tables
 
@@ -159,10 +159,19 @@ def _span_words(block: pa.RecordBatch, words: Words) -> list[np.ndarray]:
 
 
 def _extend(block: pa.RecordBatch, min_words: int) -> list:
-    """Lay each excerpt along its diagonal, and grow every seed to the nearest differences."""
+    """Take the chains a few at a time, as a text's excerpts can be many times its own size."""
     doc = arrays.owners_of(block["chains"].value_lengths().to_numpy())
-    source_ids, source_starts, shifts, seeds, excerpts = block["chains"].flatten().flatten()
-    own, other = Words(block["text"]), Words(excerpts)
+    own, chains = Words(block["text"]), block["chains"].flatten()
+    parts = text_blocks(chains.field("excerpt"), BLOCK_BYTES)
+    found = [_extend_chains(own, doc[part], chains[part], min_words) for part in parts]
+    doc, *repeats = map(np.concatenate, zip(*found))
+    return [block["doc_id"].take(doc), *repeats]
+
+
+def _extend_chains(own: Words, doc: np.ndarray, chains: pa.StructArray, min_words: int) -> list:
+    """Lay each excerpt along its diagonal, and grow every seed to the nearest differences."""
+    source_ids, source_starts, shifts, seeds, excerpts = chains.flatten()
+    other = Words(excerpts)
     to_source = source_starts.to_numpy() - other.bounds[:-1]
     to_own = to_source + shifts.to_numpy()
 
@@ -179,8 +188,8 @@ def _extend(block: pa.RecordBatch, min_words: int) -> list:
     kept = np.unique(left, return_index=True)[1]
     kept = kept[right[kept] - left[kept] >= min_words]
     chain, left, right = chain[kept], left[kept], right[kept]
-    ids, shift = block["doc_id"].take(doc[chain]), to_own[chain]
-    return [ids, left + shift, right + shift, source_ids.take(chain), left + to_source[chain]]
+    sources, shift = source_ids.to_numpy()[chain], to_own[chain]
+    return [doc[chain], left + shift, right + shift, sources, left + to_source[chain]]
 
 
 def _cut(block: pa.RecordBatch) -> list:

@@ -2,12 +2,15 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from signalwatch.llm import queries
+from signalwatch.llm import queries, substrings
 from signalwatch.llm.definitions import REPEATED_PASSAGE_REMOVAL_SQL
+from signalwatch.llm.frames import BLOCK_BYTES
 from signalwatch.llm.substrings import find_repeats, remove_repeats
+from signalwatch.llm.words import Words
 from tests.llm.support import (
     ODD_TEXTS,
     by_id,
@@ -71,6 +74,18 @@ def test_a_very_long_quotation_is_one_maximal_repeat(spark):
     assert find_repeats(docs).collect() == [(1, 1, 200_000 - 15, 0, 7)]
 
 
+def test_the_many_excerpts_of_one_text_are_compared_a_few_at_a_time(monkeypatch):
+    text, sizes = " ".join(prose(random.Random(9), 500)), []
+    chain = {"source_start": 0, "shift": 0, "seeds": [7], "excerpt": text.encode()}
+    rows = pa.RecordBatch.from_pylist([{"source_id": number, **chain} for number in range(1000)])
+    chains = pa.ListArray.from_arrays([0, 1000], rows.to_struct_array())
+    block = pa.record_batch({"doc_id": [1000], "text": [text], "chains": chains})
+    monkeypatch.setattr(substrings, "Words", lambda own: sizes.append(own.nbytes) or Words(own))
+    _, starts, stops, sources, _ = substrings._extend(block, min_words=50)
+    assert list(zip(starts, stops, sources)) == [(0, 500, number) for number in range(1000)]
+    assert max(sizes) < 2 * BLOCK_BYTES < sum(sizes)
+
+
 def test_layout_stays_and_odd_rows_are_defined(spark):
     texts = ["a b c", "a b c", " x\n\na b c  y\tz ", "", "q r s", None]
     found = remove_repeats(documents(spark, texts, [1, 1, 2, 2, None, 3]), min_words=3).collect()
