@@ -42,3 +42,9 @@ def test_scores_and_folds_add_one_copy_of_the_features(spark, epochs, new_folder
     folded = train.with_folds(train.isolate(epochs, TINY)[1], TINY)
     assert folded.where("iso_score < 0 AND fold IN (1, 2)").count() == EPOCHS
     assert sum(files.size_in_bytes(spark, path) for path in new_folders()) < 1.5 * COPY_BYTES
+
+
+def test_cross_validation_keeps_its_scores_but_no_features(spark, epochs, new_folders):
+    _, scores = train.cross_validate(epochs, 1.0, TINY)
+    assert scores.where("probability BETWEEN 0 AND 1").count() == EPOCHS
+    assert sum(files.size_in_bytes(spark, path) for path in new_folders()) < COPY_BYTES / 4
