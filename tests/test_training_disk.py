@@ -7,8 +7,10 @@ from collections.abc import Callable
 import numpy as np
 import pytest
 
+from signalwatch.models.autoencoders import LinearFit
 from signalwatch.models.boosting import BoostingSettings
 from signalwatch.models.isolation import ForestSettings
+from signalwatch.models.sequence import fit_sequence_model
 from signalwatch.plans import train
 from signalwatch.runtime import shared_folder
 from signalwatch.sources import files
@@ -48,3 +50,9 @@ def test_cross_validation_keeps_its_scores_but_no_features(spark, epochs, new_fo
     _, scores = train.cross_validate(epochs, 1.0, TINY)
     assert scores.where("probability BETWEEN 0 AND 1").count() == EPOCHS
     assert sum(files.size_in_bytes(spark, path) for path in new_folders()) < COPY_BYTES / 4
+
+
+def test_the_sequence_fit_leaves_no_features_behind(spark, epochs, new_folders):
+    model, _ = fit_sequence_model(epochs, list(map(str, range(WIDTH))), LinearFit(passes=1))
+    assert 0 < model.alarm_level < np.inf
+    assert sum(files.size_in_bytes(spark, path) for path in new_folders()) < COPY_BYTES / 4
