@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from signalwatch.models.autoencoders import LinearFit
 from signalwatch.models.boosting import BoostingSettings
 from signalwatch.models.isolation import ForestSettings
 from signalwatch.models.sequence import fit_sequence_model
-from signalwatch.plans import train
+from signalwatch.plans import backtest, train
 from signalwatch.runtime import shared_folder
 from signalwatch.sources import files
 from tests.test_models import epochs_of
@@ -40,6 +43,11 @@ def new_folders(spark) -> Callable[[], list[str]]:
     ]
 
 
+def feature_files(folders: list[str]) -> list[Path]:
+    found = (file for path in folders for file in Path(urlparse(path).path).rglob("*.parquet"))
+    return [file for file in found if "features" in pq.read_schema(file).names]
+
+
 def test_scores_and_folds_add_one_copy_of_the_features(spark, epochs, new_folders):
     folded = train.with_folds(train.isolate(epochs, TINY)[1], TINY)
     assert folded.where("iso_score < 0 AND fold IN (1, 2)").count() == EPOCHS
@@ -56,3 +64,9 @@ def test_the_sequence_fit_leaves_no_features_behind(spark, epochs, new_folders):
     model, _ = fit_sequence_model(epochs, list(map(str, range(WIDTH))), LinearFit(passes=1))
     assert 0 < model.alarm_level < np.inf
     assert sum(files.size_in_bytes(spark, path) for path in new_folders()) < COPY_BYTES / 4
+
+
+def test_a_backtest_keeps_no_training_epochs_of_its_periods(odd_log, tmp_path, new_folders):
+    run = backtest.walk_forward(odd_log, str(tmp_path), TINY, periods=3)
+    assert "validation_f1" in run.report["periods"][-1]
+    assert not any("split" in pq.read_schema(file).names for file in feature_files(new_folders()))
