@@ -70,3 +70,9 @@ def test_a_backtest_keeps_no_training_epochs_of_its_periods(odd_log, tmp_path, n
     run = backtest.walk_forward(odd_log, str(tmp_path), TINY, periods=3)
     assert "validation_f1" in run.report["periods"][-1]
     assert not any("split" in pq.read_schema(file).names for file in feature_files(new_folders()))
+
+
+def test_scoring_a_log_keeps_its_scores_but_no_features(detector, odd_log, new_folders):
+    scores = detector.score(odd_log)
+    assert not feature_files(new_folders())
+    assert scores.where("confidence BETWEEN 0 AND 1").count() == scores.count() > 0
